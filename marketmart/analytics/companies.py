@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.analytics.news import current_attributes
-from marketmart.analytics.prices import daily_returns, series
+from marketmart.analytics.prices import daily_returns
 from marketmart.functions import columns as C
 
 
@@ -93,13 +93,15 @@ def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close
     """
     positions = holdings.dropDuplicates().where(F.col("shares").isNotNull())
     days = staged_bars.select("day_key").distinct()
-    # One row: the first and last trading day, to bound positions opened
-    # before the span or still open.
-    span = days.agg(C.key_to_date(F.min("day_key")).alias("_first"), C.key_to_date(F.max("day_key")).alias("_last"))
-    bounded = positions.join(F.broadcast(span), how="inner")
-    start = F.greatest(F.col("opened_on"), F.col("_first"))
-    end = F.least(F.date_sub(F.coalesce("closed_on", F.date_add("_last", 1)), 1), F.col("_last"))
-    held = bounded.where(start <= end).select(
+    # The first and last trading day bound positions opened before the span
+    # or still open (two scalars).
+    first_key, last_key = days.agg(F.min("day_key"), F.max("day_key")).first()
+    if first_key is None:
+        first_key = last_key = 19700101
+    first, last = C.key_to_date(F.lit(first_key)), C.key_to_date(F.lit(last_key))
+    start = F.greatest(F.col("opened_on"), first)
+    end = F.least(F.date_sub(F.coalesce("closed_on", F.date_add(last, 1)), 1), last)
+    held = positions.where(start <= end).select(
         "portfolio_id", "ticker", "shares", F.explode(F.sequence(start, end)).alias("_d")
     )
     held = held.withColumn("day_key", C.date_to_key("_d")).drop("_d").join(days, "day_key", "left_semi")
