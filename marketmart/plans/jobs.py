@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketmart.analytics import approx as AX
 from marketmart.analytics import companies as AC
+from marketmart.analytics import graph as AG
+from marketmart.analytics import models as AM
 from marketmart.analytics import news as AN
 from marketmart.analytics import prices as AP
 from marketmart.operators import quality as Q
@@ -352,3 +355,58 @@ def sector_peer_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Return correlation of company pairs within each sector."""
     w = Warehouse(spark, root)
     return AC.sector_peer_correlation(w.fact_stock_price, w.dim_companies)
+
+
+# --------------------------------------------------------------------------- approximate aggregates
+
+
+def approx_distinct_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct tickers mentioned per month."""
+    return AX.approx_distinct_mentions(Warehouse(spark, root).mentions)
+
+
+def approx_daily_article_count(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct articles per publish day over all raw rows."""
+    return AX.approx_daily_article_count(Warehouse(spark, root).raw("news_articles"))
+
+
+def approx_close_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile close per company."""
+    return AX.approx_close_quantiles(Warehouse(spark, root).fact_stock_price)
+
+
+def approx_heavy_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers with at least one percent of a month's mentions."""
+    return AX.approx_heavy_mentions(Warehouse(spark, root).mentions)
+
+
+# --------------------------------------------------------------------------- co-mention graph
+
+
+def comention_components(spark: SparkSession, root: str) -> DataFrame:
+    """Connected clusters of tickers mentioned together in at least three articles."""
+    return AG.comention_components(Warehouse(spark, root).article_winners)
+
+
+def ticker_rank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of tickers on the weighted co-mention graph."""
+    return AG.ticker_rank(Warehouse(spark, root).article_winners)
+
+
+# --------------------------------------------------------------------------- models
+
+
+def sentiment_label_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of each article's sentiment label from its text."""
+    return AM.sentiment_label_model(Warehouse(spark, root).staged_news)
+
+
+def next_day_direction_model(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of whether each company's next close rises."""
+    w = Warehouse(spark, root)
+    return AM.next_day_direction_model(w.fact_stock_price, w.fact_company_sentiment)
+
+
+def topic_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """K-means clusters of articles by topic relevance with their leading topics."""
+    return AM.topic_clusters(Warehouse(spark, root).fact_news_topic)
