@@ -410,3 +410,13 @@ def next_day_direction_model(spark: SparkSession, root: str) -> DataFrame:
 def topic_clusters(spark: SparkSession, root: str) -> DataFrame:
     """K-means clusters of articles by topic relevance with their leading topics."""
     return AM.topic_clusters(Warehouse(spark, root).fact_news_topic)
+
+
+# --------------------------------------------------------------------------- whole load
+
+
+def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Load all six warehouse tables into a fresh warehouse folder and report their row counts."""
+    from marketmart.plans.warehouse import refresh_warehouse as refresh
+
+    return refresh(spark, root, new_run_folder(spark, "warehouse"))
