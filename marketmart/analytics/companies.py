@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from marketmart.analytics.news import current_attributes
 from marketmart.analytics.prices import daily_returns
 from marketmart.functions import columns as C
+from marketmart.operators.dimensions import DIM_COMPANIES_SQL
+from marketmart.operators.facts import FACT_COMPANY_SENTIMENT_SQL, FACT_STOCK_PRICE_SQL
 
 
 def exchange_region_summary(dim_companies: DataFrame) -> DataFrame:
@@ -224,3 +226,34 @@ def sector_peer_correlation(
         .groupBy("sector", "_bi", "_bj")
         .applyInPandas(_block_pairs(min_days), schema=_pair_stats_schema())
     )
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (as views) stating each analysis.
+
+EXCHANGE_REGION_SUMMARY_SQL = f"""
+SELECT company_region_name AS region, company_exchange_name AS exchange, company_sic_sector AS sector,
+       CAST(3 - grouping(company_region_name) - grouping(company_exchange_name) - grouping(company_sic_sector) AS INTEGER) AS level,
+       count(DISTINCT company_id) AS companies,
+       count(DISTINCT CASE WHEN company_is_delisted THEN company_id END) AS delisted
+FROM ({DIM_COMPANIES_SQL}) d
+WHERE is_current
+GROUP BY ROLLUP (company_region_name, company_exchange_name, company_sic_sector)
+"""
+
+DELISTED_ACTIVITY_SQL = f"""
+WITH d AS (
+    SELECT company_id, CAST(min(effective_date) AS DATE) AS delisted_on,
+           CAST(strftime(min(effective_date), '%Y%m%d') AS INTEGER) AS from_key
+    FROM ({DIM_COMPANIES_SQL}) x WHERE company_is_delisted GROUP BY 1
+), b AS (
+    SELECT d.company_id, count(*) FILTER (WHERE f.day_key >= d.from_key) AS bars_after, max(f.day_key) AS last_bar_day
+    FROM d JOIN ({FACT_STOCK_PRICE_SQL}) f USING (company_id) GROUP BY 1
+), m AS (
+    SELECT d.company_id, count(*) AS mentions_after
+    FROM d JOIN ({FACT_COMPANY_SENTIMENT_SQL}) f USING (company_id) WHERE f.day_key >= d.from_key GROUP BY 1
+)
+SELECT d.company_id, d.delisted_on, coalesce(b.bars_after, 0) AS bars_after,
+       coalesce(m.mentions_after, 0) AS mentions_after, CAST(b.last_bar_day AS INTEGER) AS last_bar_day
+FROM d LEFT JOIN b USING (company_id) LEFT JOIN m USING (company_id)
+"""

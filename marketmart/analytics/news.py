@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from marketmart.analytics.prices import series
 from marketmart.functions import columns as C
+from marketmart.operators.dimensions import DIM_COMPANIES_SQL, DIM_NEWS_SQL
+from marketmart.operators.facts import FACT_COMPANY_SENTIMENT_SQL, FACT_NEWS_TOPIC_SQL
 
 # Labels counted as bullish or bearish in per-company sentiment.
 BULLISH_LABELS = ("Bullish", "Somewhat-Bullish")
@@ -209,3 +211,71 @@ def news_price_impact(fact_company_sentiment: DataFrame, prices: DataFrame, h: i
         (C.safe_ratio(F.col("_last._fwd"), F.col("_last._close")) - 1).alias("forward_return"),
     )
     return out.withColumn("correlation", pearson("sentiment", "forward_return", Window.partitionBy("company_id")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (as views) stating each analysis.
+
+MARKET_SENTIMENT_SQL = f"""
+SELECT CAST(strftime(news_time_published, '%Y%m%d') AS INTEGER) AS day_key, count(*) AS articles,
+       avg(news_overall_sentiment_score) AS mean_score,
+       CASE WHEN avg(news_overall_sentiment_score) >= 0.15 THEN 'bullish'
+            WHEN avg(news_overall_sentiment_score) <= -0.15 THEN 'bearish' ELSE 'neutral' END AS label,
+       count(*) FILTER (WHERE news_overall_sentiment_score >= 0.15) AS bullish_articles,
+       count(*) FILTER (WHERE news_overall_sentiment_score <= -0.15) AS bearish_articles,
+       count(*) FILTER (WHERE news_overall_sentiment_score > -0.15 AND news_overall_sentiment_score < 0.15) AS neutral_articles
+FROM ({DIM_NEWS_SQL}) d
+GROUP BY 1
+"""
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+SELECT news_source AS source, news_overall_sentiment_label AS label, count(*) AS articles,
+       count(*) / sum(count(*)) OVER (PARTITION BY news_source) AS share
+FROM ({DIM_NEWS_SQL}) d
+GROUP BY 1, 2
+"""
+
+TOP_TOPICS_SQL = f"""
+WITH m AS (
+    SELECT CAST(date_trunc('month', strptime(CAST(t.day_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month_start,
+           topic_name, sum(topic_relevance_score) AS total_relevance, count(*) AS articles,
+           sum(topic_relevance_score * news_overall_sentiment_score) / nullif(sum(topic_relevance_score), 0) AS weighted_sentiment
+    FROM ({FACT_NEWS_TOPIC_SQL}) t JOIN ({DIM_NEWS_SQL}) d USING (news_id)
+    GROUP BY 1, 2
+)
+SELECT month_start,
+       CAST(row_number() OVER (PARTITION BY month_start ORDER BY total_relevance DESC, topic_name ASC) AS INTEGER) AS rank,
+       topic_name, total_relevance, articles, weighted_sentiment
+FROM m QUALIFY rank <= 5
+"""
+
+DAILY_COMPANY_SENTIMENT_SQL = f"""
+SELECT company_id, day_key, count(*) AS mentions, avg(sentiment_score) AS mean_score,
+       sum(relevance_score * sentiment_score) / nullif(sum(relevance_score), 0) AS weighted_score,
+       count(*) FILTER (WHERE sentiment_label IN ('Bullish', 'Somewhat-Bullish')) AS bullish,
+       count(*) FILTER (WHERE sentiment_label IN ('Bearish', 'Somewhat-Bearish')) AS bearish
+FROM ({FACT_COMPANY_SENTIMENT_SQL}) f
+GROUP BY 1, 2
+"""
+
+SECTOR_SENTIMENT_SQL = f"""
+WITH v AS (
+    SELECT company_id, effective_date, company_sic_sector AS sector
+    FROM ({DIM_COMPANIES_SQL}) d
+    QUALIFY row_number() OVER (PARTITION BY company_id, effective_date ORDER BY company_region_name) = 1
+)
+SELECT sector, CAST(date_trunc('month', strptime(CAST(day_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month_start,
+       count(*) AS mentions, count(DISTINCT company_id) AS companies, avg(sentiment_score) AS mean_score
+FROM ({FACT_COMPANY_SENTIMENT_SQL}) f LEFT JOIN v USING (company_id, effective_date)
+GROUP BY 1, 2
+"""
+
+TOPIC_SENTIMENT_TREND_SQL = f"""
+WITH w AS (
+    SELECT topic_name, CAST(date_trunc('week', strptime(CAST(t.day_key AS VARCHAR), '%Y%m%d')) AS DATE) AS week_start,
+           count(*) AS articles, avg(news_overall_sentiment_score) AS mean_score
+    FROM ({FACT_NEWS_TOPIC_SQL}) t JOIN ({DIM_NEWS_SQL}) d USING (news_id)
+    GROUP BY 1, 2
+)
+SELECT *, mean_score - lag(mean_score) OVER (PARTITION BY topic_name ORDER BY week_start) AS delta FROM w
+"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from marketmart.functions import columns as C
 from marketmart.operators.common import keep_first, null_safe_changed, plain_changed
 from marketmart.operators.keys import assign_keys
+from marketmart.operators.staging import STAGED_COMPANIES_SQL, STAGED_NEWS_SQL
 
 COMPANY_BUSINESS_KEY = ["company_id", "company_region_name"]
 
@@ -276,3 +277,49 @@ def insert_if_absent(dim: DataFrame | None, batch: DataFrame, key: str, dedupe_o
     if dim is None:
         return batch
     return batch.join(dim.select(key), key, "left_anti")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating the whole-history dimensions (raw tables as views).
+
+DIM_COMPANIES_SQL = f"""
+WITH ok AS (
+    SELECT * FROM ({STAGED_COMPANIES_SQL}) s
+    WHERE company_name IS NOT NULL AND company_ticker IS NOT NULL AND company_is_delisted IS NOT NULL
+      AND company_currency IS NOT NULL AND company_region_name IS NOT NULL
+), flagged AS (
+    SELECT *,
+           lag(snapshot_date) OVER w IS NULL
+           OR company_name IS DISTINCT FROM lag(company_name) OVER w
+           OR company_ticker IS DISTINCT FROM lag(company_ticker) OVER w
+           OR company_is_delisted IS DISTINCT FROM lag(company_is_delisted) OVER w
+           OR company_category IS DISTINCT FROM lag(company_category) OVER w
+           OR company_currency IS DISTINCT FROM lag(company_currency) OVER w
+           OR company_location IS DISTINCT FROM lag(company_location) OVER w
+           OR company_exchange_name IS DISTINCT FROM lag(company_exchange_name) OVER w
+           OR company_industry_name IS DISTINCT FROM lag(company_industry_name) OVER w
+           OR company_sic_industry IS DISTINCT FROM lag(company_sic_industry) OVER w
+           OR company_sic_sector IS DISTINCT FROM lag(company_sic_sector) OVER w AS opens
+    FROM ok
+    WINDOW w AS (PARTITION BY company_id, company_region_name ORDER BY snapshot_date)
+), versions AS (
+    SELECT *, CAST(snapshot_date AS TIMESTAMP) AS effective_date,
+           lead(CAST(snapshot_date AS TIMESTAMP)) OVER (
+               PARTITION BY company_id, company_region_name ORDER BY snapshot_date) AS end_date
+    FROM flagged WHERE opens
+)
+SELECT row_number() OVER (ORDER BY effective_date, company_id, company_region_name) AS company_key,
+       company_id, company_name, company_ticker, company_is_delisted, company_category, company_currency,
+       company_location, company_exchange_name, company_region_name, company_industry_name,
+       company_sic_industry, company_sic_sector, effective_date, end_date, end_date IS NULL AS is_current
+FROM versions
+"""
+
+DIM_NEWS_SQL = f"""
+SELECT row_number() OVER (ORDER BY batch_date, news_id) AS news_key, news_id, news_title, news_url,
+       CAST(strptime(CAST(news_day_key AS VARCHAR), '%Y%m%d') AS TIMESTAMP) AS news_time_published,
+       news_authors, news_summary, news_source, news_overall_sentiment_score, news_overall_sentiment_label,
+       CAST(batch_date AS TIMESTAMP) AS update_at
+FROM ({STAGED_NEWS_SQL}) s
+WHERE news_day_key IS NOT NULL
+"""

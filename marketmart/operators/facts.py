@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from marketmart.functions import columns as C
 from marketmart.operators.common import keep_first
+from marketmart.operators.dimensions import DIM_COMPANIES_SQL, DIM_NEWS_SQL
+from marketmart.operators.staging import MENTIONS_SQL, STAGED_BARS_SQL, TOPICS_SQL
 
 FACT_STOCK_PRICE_COLUMNS = [
     "company_id",
@@ -204,3 +206,81 @@ def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame) -
 def build_fact_news_topic(topics: DataFrame, dim_news: DataFrame) -> DataFrame:
     """Topic facts: one row per article and topic."""
     return build_fact_news_topic_with_rejects(topics, dim_news)[0]
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements stating the facts (raw tables as views).
+
+COMPANY_VALIDITY_SQL = f"""
+SELECT *,
+       CASE WHEN effective_date = min(effective_date) OVER (PARTITION BY company_id, company_region_name) THEN 0
+            ELSE CAST(strftime(effective_date, '%Y%m%d') AS INTEGER) END AS valid_from,
+       CAST(strftime(end_date, '%Y%m%d') AS INTEGER) AS valid_to
+FROM ({DIM_COMPANIES_SQL}) d
+"""
+
+COMPANY_AS_OF_SQL = f"""
+SELECT b.ticker, b.day_key, v.company_id, v.effective_date, v.company_name, v.company_exchange_name,
+       v.company_region_name, v.company_is_delisted
+FROM ({STAGED_BARS_SQL}) b
+JOIN ({COMPANY_VALIDITY_SQL}) v
+  ON v.company_ticker = b.ticker AND b.day_key >= v.valid_from AND (v.valid_to IS NULL OR b.day_key < v.valid_to)
+QUALIFY row_number() OVER (
+    PARTITION BY b.ticker, b.day_key
+    ORDER BY v.company_is_delisted ASC NULLS LAST, v.effective_date DESC, v.company_id, v.company_region_name) = 1
+"""
+
+FACT_STOCK_PRICE_SQL = f"""
+WITH resolved AS (
+    SELECT b.*, v.company_id, v.effective_date
+    FROM ({STAGED_BARS_SQL}) b
+    JOIN ({COMPANY_VALIDITY_SQL}) v
+      ON v.company_ticker = b.ticker AND b.day_key >= v.valid_from AND (v.valid_to IS NULL OR b.day_key < v.valid_to)
+    QUALIFY row_number() OVER (
+        PARTITION BY b.ticker, b.day_key
+        ORDER BY v.company_is_delisted ASC NULLS LAST, v.effective_date DESC, v.company_id, v.company_region_name) = 1
+), conformed AS (
+    SELECT company_id, effective_date, day_key,
+           TRY_CAST(round(TRY_CAST(open_price AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS open_price,
+           TRY_CAST(round(TRY_CAST(high_price AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS high_price,
+           TRY_CAST(round(TRY_CAST(low_price AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS low_price,
+           TRY_CAST(round(TRY_CAST(close_price AS DECIMAL(38,10)), 2) AS DECIMAL(10,2)) AS close_price,
+           TRY_CAST(round(TRY_CAST(coalesce(volume, 0) AS DECIMAL(38,6)), 0) AS BIGINT) AS volume,
+           TRY_CAST(round(TRY_CAST(coalesce(vwap, 0) AS DECIMAL(38,10)), 6) AS DECIMAL(12,6)) AS vwap,
+           coalesce(num_transaction, 0) AS num_transaction,
+           coalesce(is_otc, false) AS is_otc
+    FROM resolved
+)
+SELECT * FROM conformed
+WHERE open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL
+  AND volume IS NOT NULL AND vwap IS NOT NULL
+"""
+
+FACT_COMPANY_SENTIMENT_SQL = f"""
+WITH known AS (
+    SELECT m.* FROM ({MENTIONS_SQL}) m
+    WHERE m.news_id IN (SELECT news_id FROM ({DIM_NEWS_SQL}) d)
+      AND relevance_score IS NOT NULL AND sentiment_score IS NOT NULL AND sentiment_label IS NOT NULL
+      AND news_day_key IS NOT NULL
+), resolved AS (
+    SELECT k.*, v.company_id, v.effective_date
+    FROM known k
+    JOIN ({COMPANY_VALIDITY_SQL}) v
+      ON v.company_ticker = k.ticker AND k.news_day_key >= v.valid_from
+     AND (v.valid_to IS NULL OR k.news_day_key < v.valid_to)
+    QUALIFY row_number() OVER (
+        PARTITION BY k.news_id, k.position
+        ORDER BY v.company_is_delisted ASC NULLS LAST, v.effective_date DESC, v.company_id, v.company_region_name) = 1
+)
+SELECT company_id, effective_date, news_day_key AS day_key, news_id, sentiment_score, sentiment_label, relevance_score
+FROM resolved
+QUALIFY row_number() OVER (PARTITION BY company_id, news_id ORDER BY position) = 1
+"""
+
+FACT_NEWS_TOPIC_SQL = f"""
+SELECT news_id, news_day_key AS day_key, topic_name, topic_relevance_score
+FROM ({TOPICS_SQL}) t
+WHERE news_id IN (SELECT news_id FROM ({DIM_NEWS_SQL}) d)
+  AND topic_name IS NOT NULL AND topic_relevance_score IS NOT NULL AND news_day_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY news_id, topic_name ORDER BY position) = 1
+"""

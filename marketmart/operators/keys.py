@@ -5,12 +5,18 @@ rows are range-partitioned on the sort order, numbered inside each partition,
 and shifted by the row counts of all earlier partitions.  The result equals
 ``offset + row_number() over (order by ...)`` whatever the partitioning, as
 long as the order is total (end it with the business key).
+
+The numbered rows feed two plans (the per-partition counts and the final
+join), and range boundaries come from sampling the input, so the numbered
+rows are persisted once: both plans then read the same partitions.  A lost
+cached block is rebuilt from the same partitioner, not re-sampled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +47,7 @@ def assign_keys(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_mid", _ROW_BITS))
         .withColumn("_row", F.col("_mid").bitwiseAND(F.lit(_ROW_MASK)))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     # One row per partition: the table is bounded by the partition count.
     counts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -327,3 +327,127 @@ def build_calendar(spark: SparkSession, start: str, days: int = DEFAULT_CALENDAR
     """The calendar dimension: day key, date and its attributes."""
     spine = date_spine(spark, start, days)
     return spine.select(C.date_to_key("full_date").alias("day_key"), "full_date", *C.calendar_attributes("full_date"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (views named after them) that state
+# what each staging step returns; tests compare the Spark results with them.
+
+STAGED_BARS_SQL = """
+SELECT ticker, day_key, bar_time, open_price, high_price, low_price, close_price,
+       volume, vwap, num_transaction, is_otc, batch_date
+FROM (
+    SELECT ticker,
+           CAST(strftime(timezone('America/New_York', make_timestamp(t * 1000)::TIMESTAMPTZ), '%Y%m%d') AS INTEGER) AS day_key,
+           make_timestamp(t * 1000)::TIMESTAMPTZ AS bar_time,
+           o AS open_price, h AS high_price, l AS low_price, c AS close_price,
+           v AS volume, vw AS vwap, n AS num_transaction, otc AS is_otc, batch_date,
+           t
+    FROM daily_bars
+) b
+QUALIFY row_number() OVER (
+    PARTITION BY ticker, day_key
+    ORDER BY batch_date DESC, close_price DESC, volume DESC NULLS LAST, t DESC, open_price DESC,
+             high_price DESC, low_price DESC, vwap DESC NULLS LAST, num_transaction DESC NULLS LAST,
+             is_otc DESC NULLS LAST
+) = 1
+"""
+
+STAGED_COMPANIES_SQL = """
+WITH months AS (
+    SELECT date_trunc('month', snapshot_date) AS m, max(snapshot_date) AS snapshot_date
+    FROM company_listings GROUP BY 1
+), market_months AS (
+    SELECT date_trunc('month', snapshot_date) AS m, max(snapshot_date) AS snapshot_date
+    FROM market_status GROUP BY 1
+), listings AS (
+    SELECT DISTINCT l.snapshot_date, id, name, ticker, isDelisted, category, currency, location,
+           exchange, industry, sicIndustry, sicSector
+    FROM company_listings l JOIN months USING (snapshot_date)
+), winners AS (
+    SELECT * FROM listings
+    QUALIFY row_number() OVER (
+        PARTITION BY snapshot_date, id
+        ORDER BY name ASC NULLS FIRST, ticker ASC NULLS FIRST, location ASC NULLS FIRST,
+                 isDelisted ASC NULLS FIRST, category ASC NULLS FIRST, currency ASC NULLS FIRST,
+                 exchange ASC NULLS FIRST, industry ASC NULLS FIRST, sicIndustry ASC NULLS FIRST,
+                 sicSector ASC NULLS FIRST
+    ) = 1
+), exchanges AS (
+    SELECT DISTINCT date_trunc('month', s.snapshot_date) AS m, region, trim(e) AS exchange
+    FROM (SELECT s.snapshot_date, region, unnest(string_split(primary_exchanges, ',')) AS e
+          FROM market_status s JOIN market_months USING (snapshot_date)) s
+    WHERE trim(e) <> ''
+)
+SELECT w.snapshot_date, id AS company_id, name AS company_name, ticker AS company_ticker,
+       isDelisted AS company_is_delisted, category AS company_category, currency AS company_currency,
+       location AS company_location, x.exchange AS company_exchange_name, x.region AS company_region_name,
+       industry AS company_industry_name, sicIndustry AS company_sic_industry, sicSector AS company_sic_sector
+FROM (
+    SELECT *, CASE WHEN exchange LIKE 'NYSE%' THEN 'NYSE' WHEN exchange LIKE 'NASDAQ%' THEN 'NASDAQ' ELSE 'OTHER' END AS norm
+    FROM winners
+) w
+JOIN exchanges x ON x.m = date_trunc('month', w.snapshot_date) AND x.exchange = w.norm
+"""
+
+ATTACH_REGION_SQL = """
+WITH seen AS (
+    SELECT DISTINCT CASE WHEN exchange LIKE 'NYSE%' THEN 'NYSE' WHEN exchange LIKE 'NASDAQ%' THEN 'NASDAQ'
+                         ELSE 'OTHER' END AS exchange
+    FROM company_listings
+)
+SELECT DISTINCT snapshot_date, trim(e) AS exchange, region
+FROM (SELECT snapshot_date, region, unnest(string_split(primary_exchanges, ',')) AS e FROM market_status)
+WHERE trim(e) IN (SELECT exchange FROM seen)
+"""
+
+ARTICLE_WINNERS_SQL = """
+SELECT *
+FROM (
+    SELECT *,
+           sha256(concat_ws('||', time_published, title, url, summary)) AS news_id,
+           CASE WHEN regexp_full_match(substr(time_published, 1, 8), '[0-9]{8}')
+                THEN CAST(strftime(try_strptime(substr(time_published, 1, 8), '%Y%m%d'), '%Y%m%d') AS INTEGER)
+           END AS news_day_key
+    FROM news_articles
+) a
+QUALIFY row_number() OVER (
+    PARTITION BY news_id
+    ORDER BY batch_date ASC NULLS LAST, overall_sentiment_score ASC NULLS LAST, title ASC NULLS LAST,
+             url ASC NULLS LAST, summary ASC NULLS LAST, source ASC NULLS LAST,
+             overall_sentiment_label ASC NULLS LAST, source_domain ASC NULLS LAST,
+             category_within_source ASC NULLS LAST
+) = 1
+"""
+
+STAGED_NEWS_SQL = f"""
+SELECT news_id, title AS news_title, url AS news_url, time_published AS news_time_published,
+       coalesce(array_to_string(list_filter(authors, lambda x: x IS NOT NULL), ', '), '') AS news_authors,
+       summary AS news_summary, source AS news_source,
+       overall_sentiment_score AS news_overall_sentiment_score,
+       overall_sentiment_label AS news_overall_sentiment_label, news_day_key, batch_date
+FROM ({ARTICLE_WINNERS_SQL}) w
+"""
+
+MENTIONS_SQL = f"""
+SELECT news_id, news_day_key, CAST(pos - 1 AS INTEGER) AS position, m.ticker AS ticker,
+       TRY_CAST(trim(m.relevance_score) AS DOUBLE) AS relevance_score,
+       TRY_CAST(trim(m.ticker_sentiment_score) AS DOUBLE) AS sentiment_score,
+       m.ticker_sentiment_label AS sentiment_label
+FROM (
+    SELECT news_id, news_day_key, unnest(ticker_sentiment) AS m,
+           unnest(range(1, len(ticker_sentiment) + 1)) AS pos
+    FROM ({ARTICLE_WINNERS_SQL}) w
+)
+WHERE m IS NOT NULL
+"""
+
+TOPICS_SQL = f"""
+SELECT news_id, news_day_key, CAST(pos - 1 AS INTEGER) AS position, tp.topic AS topic_name,
+       TRY_CAST(trim(tp.relevance_score) AS DOUBLE) AS topic_relevance_score
+FROM (
+    SELECT news_id, news_day_key, unnest(topics) AS tp, unnest(range(1, len(topics) + 1)) AS pos
+    FROM ({ARTICLE_WINNERS_SQL}) w
+)
+WHERE tp IS NOT NULL
+"""
