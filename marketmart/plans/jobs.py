@@ -27,31 +27,37 @@ from marketmart.sources import responses as R
 # --------------------------------------------------------------------------- staging
 
 
+def write_by(df: DataFrame, path: str, *cols: str) -> None:
+    """Write ``df`` partitioned by ``cols``, clustering rows by those columns first so each
+    partition folder gets one file per task that holds it, not one per input task."""
+    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+
+
 def stage_companies(spark: SparkSession, root: str) -> DataFrame:
     """Monthly company staging, written partitioned by year and month; counts rows dropped
     for an exchange no region lists."""
     w = Warehouse(spark, root)
     staged, dropped = S.stage_companies_with_drops(w.raw("company_listings"), w.raw("market_status"))
     out = new_run_folder(spark, "staged_companies")
-    (
-        staged.withColumn("year", F.year("snapshot_date"))
-        .withColumn("month", F.month("snapshot_date"))
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .parquet(f"{out}/companies")
-    )
+    staged = staged.checkpoint()
+    write_by(staged.withColumn("year", F.year("snapshot_date")).withColumn("month", F.month("snapshot_date")), f"{out}/companies", "year", "month")
     dropped.groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("dropped_no_region")).write.mode("overwrite").parquet(
         f"{out}/dropped"
     )
-    return spark.read.parquet(f"{out}/companies").select(*S.STAGED_COMPANY_COLUMNS)
+    return staged
 
 
 def stage_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Daily bar staging, written partitioned by batch date."""
+    """Daily bar staging, written partitioned by batch date.
+
+    The staged rows are checkpointed once (cutting the lineage to the raw
+    scan) and both the partitioned write and the returned table read that copy.
+    """
     w = Warehouse(spark, root)
     out = new_run_folder(spark, "staged_bars")
-    w.staged_bars.write.mode("overwrite").partitionBy("batch_date").parquet(out)
-    return spark.read.parquet(out).select(*S.STAGED_BAR_COLUMNS)
+    staged = w.staged_bars.checkpoint()
+    write_by(staged, out, "batch_date")
+    return staged
 
 
 def stage_news(spark: SparkSession, root: str) -> DataFrame:
@@ -63,10 +69,11 @@ def stage_news(spark: SparkSession, root: str) -> DataFrame:
     w = Warehouse(spark, root)
     out = new_run_folder(spark, "staged_news")
     winners = w.article_winners.checkpoint()
-    S.project_news(winners).write.mode("overwrite").partitionBy("batch_date").parquet(f"{out}/articles")
+    articles = S.project_news(winners)
+    write_by(articles, f"{out}/articles", "batch_date")
     S.explode_mentions(winners).write.mode("overwrite").parquet(f"{out}/mentions")
     S.explode_topics(winners).write.mode("overwrite").parquet(f"{out}/topics")
-    return spark.read.parquet(f"{out}/articles").select(*S.STAGED_NEWS_COLUMNS)
+    return articles
 
 
 def explode_mentions(spark: SparkSession, root: str) -> DataFrame:
