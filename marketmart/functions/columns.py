@@ -106,8 +106,8 @@ def epoch_millis_local(c: str | Column, tz: str = MARKET_TIME_ZONE) -> Column:
 def epoch_day_key(c: str | Column, tz: str = MARKET_TIME_ZONE, shift_days: int = 0) -> Column:
     """Epoch milliseconds to the integer yyyyMMdd of its date in ``tz``, shifted by ``shift_days``.
 
-    ``tz="UTC", shift_days=-1`` reproduces the original loader, which took the
-    date in an unset session zone and subtracted a day.
+    ``tz="UTC", shift_days=-1`` gives the UTC date minus one day, a convention
+    some loaders used for late-evening bars.
     """
     day = F.to_date(epoch_millis_local(c, tz))
     if shift_days:

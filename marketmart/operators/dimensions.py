@@ -269,8 +269,7 @@ def insert_if_absent(dim: DataFrame | None, batch: DataFrame, key: str, dedupe_o
     """Rows of ``batch`` whose business key is not yet in ``dim`` (one per key).
 
     Seen keys are never updated.  With ``dedupe_order`` the batch keeps one row
-    per key first; without it, repeats inside the batch all pass, as the
-    original loader allowed.
+    per key first; without it, repeats inside the batch all pass.
     """
     if dedupe_order is not None:
         batch = keep_first(batch, [key], dedupe_order)

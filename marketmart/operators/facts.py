@@ -104,7 +104,7 @@ def lookup_as_of(df: DataFrame, dim: DataFrame, ticker: str = "ticker", day: str
 
 
 def lookup_all_versions(df: DataFrame, dim: DataFrame, ticker: str = "ticker") -> DataFrame:
-    """Join every company version carrying the ticker, ignoring validity, as the original loader did."""
+    """Join every company version carrying the ticker, ignoring validity (one fact per version)."""
     versions = dim.select(
         F.col("company_ticker").alias("_ticker"), "company_id", "effective_date", *RESOLVED_ATTRIBUTES
     )

@@ -155,8 +155,8 @@ def stage_companies_with_drops(
 def stage_companies(listings: DataFrame, markets: DataFrame, latest_only: bool = True) -> DataFrame:
     """Monthly company staging: one row per company id, month and region.
 
-    ``latest_only=False`` reads every snapshot of a month, as the original
-    monthly job did, which repeats a company once per market snapshot.
+    ``latest_only=False`` reads every snapshot of a month together, which
+    repeats a company once per market snapshot of that month.
     """
     return stage_companies_with_drops(listings, markets, latest_only)[0]
 
@@ -314,7 +314,7 @@ CALENDAR_COLUMNS = [
     "day_name",
 ]
 
-# "Three years" of calendar, as the original loader counts it (one short across a leap day).
+# "Three years" of calendar counted as 1,095 days (one short across a leap day).
 DEFAULT_CALENDAR_DAYS = 1095
 
 

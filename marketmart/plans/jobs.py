@@ -427,3 +427,14 @@ def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     from marketmart.plans.warehouse import refresh_warehouse as refresh
 
     return refresh(spark, root, new_run_folder(spark, "warehouse"))
+
+
+def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension from the start of the feeds' span: 1,095 days of attributes.
+
+    The start is the first day of the earliest price batch's year, so the
+    calendar follows the data it serves.
+    """
+    first = Warehouse(spark, root).raw("daily_bars").agg(F.min("batch_date")).first()[0]
+    start = f"{first.year}-01-01" if first is not None else "2024-01-01"
+    return S.build_calendar(spark, start)
