@@ -159,10 +159,15 @@ def _mention_required():
 
 
 def build_fact_company_sentiment_with_rejects(
-    mentions: DataFrame, dim_news: DataFrame, dim_companies: DataFrame
+    mentions: DataFrame, dim_news: DataFrame | None, dim_companies: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Company sentiment facts and the loadable-article mentions quarantined for NULL values."""
-    known = mentions.join(dim_news.select("news_id"), "news_id", "left_semi")
+    """Company sentiment facts and the loadable-article mentions quarantined for NULL values.
+
+    ``dim_news=None`` means the mentions come from the same staged articles the
+    news dimension is built from, so every mention with a publish day belongs
+    to a loaded article and the membership join is skipped.
+    """
+    known = mentions if dim_news is None else mentions.join(dim_news.select("news_id"), "news_id", "left_semi")
     ok = _mention_required()
     rejects = known.where(~ok)
     resolved = lookup_as_of(known.where(ok), dim_companies, day="news_day_key")
@@ -179,16 +184,21 @@ def build_fact_company_sentiment_with_rejects(
     return facts, rejects
 
 
-def build_fact_company_sentiment(mentions: DataFrame, dim_news: DataFrame, dim_companies: DataFrame) -> DataFrame:
+def build_fact_company_sentiment(mentions: DataFrame, dim_news: DataFrame | None, dim_companies: DataFrame) -> DataFrame:
     """Per-company sentiment facts from article mentions, one per company and article."""
     return build_fact_company_sentiment_with_rejects(mentions, dim_news, dim_companies)[0]
 
 
-def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Topic facts and the topic rows quarantined (orphan article, NULL name, relevance or day)."""
-    flagged = topics.join(
-        dim_news.select("news_id", F.lit(True).alias("_known")), "news_id", "left"
-    )
+def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Topic facts and the topic rows quarantined (orphan article, NULL name, relevance or day).
+
+    ``dim_news=None``: the topics come from the articles the dimension is built
+    from, so an article is loaded exactly when it has a publish day.
+    """
+    if dim_news is None:
+        flagged = topics.withColumn("_known", F.when(F.col("news_day_key").isNotNull(), F.lit(True)))
+    else:
+        flagged = topics.join(dim_news.select("news_id", F.lit(True).alias("_known")), "news_id", "left")
     ok = (
         F.col("_known").isNotNull()
         & F.col("topic_name").isNotNull()
@@ -203,7 +213,7 @@ def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame) -
     return facts, rejects
 
 
-def build_fact_news_topic(topics: DataFrame, dim_news: DataFrame) -> DataFrame:
+def build_fact_news_topic(topics: DataFrame, dim_news: DataFrame | None) -> DataFrame:
     """Topic facts: one row per article and topic."""
     return build_fact_news_topic_with_rejects(topics, dim_news)[0]
 

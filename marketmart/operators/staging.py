@@ -231,6 +231,8 @@ def article_winners(raw: DataFrame) -> DataFrame:
     The earliest batch wins, then the lowest overall score, then the smallest
     (title, url, summary, source) with NULLs last.
     """
+    # Scalar columns only: the nested lists stay out of the sort so a query that
+    # needs mentions never reads topics (and the other way round).
     order = [
         F.col("batch_date").asc_nulls_last(),
         F.col("overall_sentiment_score").asc_nulls_last(),
@@ -241,9 +243,6 @@ def article_winners(raw: DataFrame) -> DataFrame:
         F.col("overall_sentiment_label").asc_nulls_last(),
         F.col("source_domain").asc_nulls_last(),
         F.col("category_within_source").asc_nulls_last(),
-        F.col("authors").asc_nulls_last(),
-        F.col("topics").asc_nulls_last(),
-        F.col("ticker_sentiment").asc_nulls_last(),
     ]
     return keep_first(identify_articles(raw), ["news_id"], order)
 

@@ -69,13 +69,15 @@ class Warehouse:
     def dim_news(self) -> DataFrame:
         return D.build_dim_news(self.staged_news)
 
+    # Mentions and topics come from the same staged articles as the news
+    # dimension, so the facts need no membership join against it.
     @cached_property
     def fact_company_sentiment(self) -> DataFrame:
-        return FX.build_fact_company_sentiment(self.mentions, self.dim_news, self.dim_companies)
+        return FX.build_fact_company_sentiment(self.mentions, None, self.dim_companies)
 
     @cached_property
     def fact_news_topic(self) -> DataFrame:
-        return FX.build_fact_news_topic(self.topics, self.dim_news)
+        return FX.build_fact_news_topic(self.topics, None)
 
     # ---------------------------------------------------------------- calendar
     def dim_date(self, start: str = DEFAULT_CALENDAR_START) -> DataFrame:
