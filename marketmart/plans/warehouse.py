@@ -20,7 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,11 +52,16 @@ LOG_SCHEMA = T.StructType(
 
 
 class WarehouseStore:
-    """Versioned table states and their load log under one root folder."""
+    """Versioned table states and their load log under one root folder.
+
+    The log is read once per store and kept in step with every publish, so a
+    refresh lists the log folder once, not once per table.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._latest = None
 
     @property
     def log_path(self) -> str:
@@ -66,15 +71,21 @@ class WarehouseStore:
         """All load records (empty when nothing was loaded yet)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-        except Exception as exc:  # a missing log folder means an empty warehouse
+        except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
+    def _records(self) -> dict:
+        if self._latest is None:
+            # One row per table: the load log holds one record per published state.
+            latest = self.log().groupBy("table_name").agg(F.max_by(F.struct(*LOG_SCHEMA.names), "loaded_at").alias("r"))
+            self._latest = {row["table_name"]: row["r"].asDict() for row in latest.collect()}
+        return self._latest
+
     def latest(self, table: str):
         """The latest load record of a table, or None."""
-        rows = self.log().where(F.col("table_name") == table).orderBy(F.col("loaded_at").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        return self._records().get(table)
 
     def read(self, table: str) -> DataFrame:
         record = self.latest(table)
@@ -83,20 +94,38 @@ class WarehouseStore:
         return self.spark.read.parquet(f"{self.root}/{table}/v={record['version']}")
 
     def publish(
-        self, table: str, df: DataFrame, batches: list[str], quarantined: int, partition_by: list[str] | None = None
+        self,
+        table: str,
+        df: DataFrame,
+        batches: list[str],
+        quarantined: int = 0,
+        rejected: Column | None = None,
+        columns: list[str] | None = None,
+        partition_by: list[str] | None = None,
     ) -> int:
-        """Write a whole table state to a new folder, then record it in the log."""
+        """Write a whole table state to a new folder, then record it in the log.
+
+        ``rejected`` marks rows set aside: they are counted in the same pass as
+        the write (``observe``) and not written; ``quarantined`` adds rows set
+        aside earlier.  ``columns`` are the columns written.
+        """
         version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
         counted = Observation(f"rows_{table}_{version}")
-        writer = df.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists")
+        flag = rejected if rejected is not None else F.lit(False)
+        kept = df.observe(
+            counted, F.count(F.when(~flag, 1)).alias("rows"), F.count(F.when(flag, 1)).alias("rejected")
+        ).where(~flag)
+        if columns:
+            kept = kept.select(*columns)
+        writer = kept.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.root}/{table}/v={version}")
-        rows = int(counted.get["n"])
-        record = self.spark.createDataFrame(
-            [(table, version, sorted(batches), rows, int(quarantined), dt.datetime.now())], LOG_SCHEMA
-        )
-        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        metrics = counted.get
+        rows = int(metrics["rows"])
+        record = (table, version, sorted(batches), rows, int(metrics["rejected"]) + int(quarantined), dt.datetime.now())
+        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._records()[table] = dict(zip(LOG_SCHEMA.names, record))
         return rows
 
 
@@ -116,6 +145,8 @@ def refresh_warehouse(
 
     A table is reloaded only when its input holds batches its last load did
     not; company snapshots older than the latest one loaded are refused.
+    Shared inputs (staged companies, deduplicated articles) are checkpointed
+    once and feed every table built from them.
     Returns one row per table: table_name, row_count, quarantined.
     """
     store = WarehouseStore(spark, warehouse_root)
@@ -130,7 +161,7 @@ def refresh_warehouse(
 
     # Calendar: one batch, its start date.
     if calendar_start not in loaded("dim_date"):
-        store.publish("dim_date", S.build_calendar(spark, calendar_start), [calendar_start], 0)
+        store.publish("dim_date", S.build_calendar(spark, calendar_start), [calendar_start])
 
     # Company history: one batch per applied monthly snapshot.
     snapshots = _dates(S.latest_snapshot_per_month(listings).select("snapshot_date").distinct(), "snapshot_date")
@@ -139,32 +170,41 @@ def refresh_warehouse(
     if fresh:
         if done and min(fresh) < max(done):
             raise ValueError(f"refusing company snapshot {min(fresh)}: older than the latest loaded {max(done)}")
-        staged = S.stage_companies(listings, markets)
-        _, rejected = D.quarantine_companies(staged)
-        store.publish("dim_companies", D.build_dim_companies(staged), snapshots, rejected.count())
+        staged = S.stage_companies(listings, markets).checkpoint()
+        quarantined = D.quarantine_companies(staged)[1].count()
+        store.publish("dim_companies", D.build_dim_companies(staged), snapshots, quarantined)
     dim_companies = store.read("dim_companies")
 
-    # News dimension: one batch per delivery day.
+    # News: one batch per delivery day; the deduplicated articles feed three tables.
     news_batches = _dates(news, "batch_date")
-    winners = S.article_winners(news)
-    news_changed = set(news_batches) - loaded("dim_news")
+    news_changed = bool(set(news_batches) - loaded("dim_news"))
+    need_sentiment = news_changed or bool(fresh) or not loaded("fact_company_sentiment")
+    need_topics = news_changed or not loaded("fact_news_topic")
+    winners = S.article_winners(news).checkpoint() if (news_changed or need_sentiment or need_topics) else None
     if news_changed:
         staged_news = S.project_news(winners)
-        _, rejected = D.quarantine_news(staged_news)
-        store.publish("dim_news", D.build_dim_news(staged_news), news_batches, rejected.count())
+        quarantined = D.quarantine_news(staged_news)[1].count()
+        store.publish("dim_news", D.build_dim_news(staged_news), news_batches, quarantined)
     dim_news = store.read("dim_news")
 
     # Facts: reloaded when their input batches changed or a dimension they use was reloaded.
     bar_batches = _dates(bars, "batch_date")
     if set(bar_batches) - loaded("fact_stock_price") or fresh:
-        facts, rejects = FX.build_fact_stock_price_with_rejects(S.stage_bars(bars), dim_companies)
-        store.publish("fact_stock_price", _with_year(facts), bar_batches, rejects.count(), ["year"])
-    if news_changed or fresh or not loaded("fact_company_sentiment"):
+        conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(bars), dim_companies, unique=True))
+        store.publish(
+            "fact_stock_price",
+            _with_year(conformed),
+            bar_batches,
+            rejected=~F.col("_fits"),
+            columns=[*FX.FACT_STOCK_PRICE_COLUMNS, "year"],
+            partition_by=["year"],
+        )
+    if need_sentiment:
         facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(winners), dim_news, dim_companies)
-        store.publish("fact_company_sentiment", _with_year(facts), news_batches, rejects.count(), ["year"])
-    if news_changed or not loaded("fact_news_topic"):
+        store.publish("fact_company_sentiment", _with_year(facts), news_batches, rejects.count(), partition_by=["year"])
+    if need_topics:
         facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(winners), dim_news)
-        store.publish("fact_news_topic", _with_year(facts), news_batches, rejects.count(), ["year"])
+        store.publish("fact_news_topic", _with_year(facts), news_batches, rejects.count(), partition_by=["year"])
 
     return load_counts(store)
 
