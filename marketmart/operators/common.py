@@ -39,3 +39,18 @@ def plain_changed(current: Sequence[Column], previous: Sequence[Column]) -> Colu
 def empty_like(df: DataFrame) -> DataFrame:
     """A typed, empty DataFrame with the schema of ``df``."""
     return df.sparkSession.createDataFrame([], df.schema)
+
+
+def restrict_to_keys(df: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``batch`` (a semi join; nothing is collected)."""
+    return df.join(batch.select(*key), list(key), "left_semi")
+
+
+def distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct business keys of a batch."""
+    return df.select(*key).distinct()
+
+
+def split_matched(joined: DataFrame, probe: str) -> tuple[DataFrame, DataFrame]:
+    """After an outer join, (rows that matched, rows that did not) by a column of the other side."""
+    return joined.where(F.col(probe).isNotNull()), joined.where(F.col(probe).isNull())

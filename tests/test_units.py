@@ -274,3 +274,36 @@ def test_as_of_lookup_prefers_listed_then_latest(spark):
     got = {r["day_key"]: r["company_key"] for r in FX.lookup_as_of(bars, alone).collect()}
     # A day equal to an end date belongs to the next version.
     assert got == {20241201: 1, 20250110: 1, 20250203: 2}
+
+
+def test_read_feed_keeps_case_distinct_fields(spark, tmp_path):
+    # Made-up raw bar files: one with two records, one empty array, one for another day.
+    folder = tmp_path / "ohlc" / "year=2025" / "month=04"
+    folder.mkdir(parents=True)
+    (folder / "crawl_ohlc_2025_04_17.json").write_text('[\n  {"T": "AA", "t": 1744920000000, "c": 1.5},\n  {"T": "BB", "t": 1744920000000}\n]')
+    (folder / "crawl_ohlc_2025_04_19.json").write_text("[]")
+    (folder / "crawl_ohlc_2025_04_18.json").write_text('[{"T": "CC", "t": 1}]')
+    from marketmart.sources import files
+
+    day = files.read_feed_batch(spark, str(tmp_path / "ohlc"), "bars", "2025-04-17").orderBy("position").collect()
+    assert [(r["ticker"], r["t"], r["c"]) for r in day] == [("AA", 1744920000000, 1.5), ("BB", 1744920000000, None)]
+    assert files.read_feed_batch(spark, str(tmp_path / "ohlc"), "bars", "2025-04-19").count() == 0
+    assert files.read_feed_batch(spark, str(tmp_path / "missing"), "bars", "2025-04-19").count() == 0
+
+
+def test_check_table_rows_null_and_length(spark):
+    df = spark.createDataFrame(
+        [("A", "x" * 11, "USD"), ("B", "TT", None), ("C", "TT", "USD")], "company_id string, company_ticker string, company_currency string"
+    )
+    _, rejected = Q.check_table_rows(df, "dim_companies")
+    got = {r["company_id"]: r["reasons"] for r in rejected.collect()}
+    assert got == {"A": ["too_long:company_ticker"], "B": ["null:company_currency"]}
+
+
+def test_star_schema_ddl(spark, tmp_path):
+    from marketmart.sources.catalog import create_star_schema
+
+    names = create_star_schema(spark, "mart_test", str(tmp_path / "wh"))
+    assert set(names) <= {t.name for t in spark.catalog.listTables("mart_test")}
+    create_star_schema(spark, "mart_test", str(tmp_path / "wh"), reset=True)
+    assert spark.table("mart_test.fact_stock_price").columns[-1] == "year"
