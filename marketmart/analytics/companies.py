@@ -11,7 +11,8 @@ from marketmart.analytics.news import current_attributes
 from marketmart.analytics.prices import daily_returns
 from marketmart.functions import columns as C
 from marketmart.operators.dimensions import DIM_COMPANIES_SQL
-from marketmart.operators.facts import FACT_COMPANY_SENTIMENT_SQL, FACT_STOCK_PRICE_SQL
+from marketmart.operators.facts import COMPANY_VALIDITY_SQL, FACT_COMPANY_SENTIMENT_SQL, FACT_STOCK_PRICE_SQL
+from marketmart.operators.staging import STAGED_BARS_SQL
 
 
 def exchange_region_summary(dim_companies: DataFrame) -> DataFrame:
@@ -257,3 +258,68 @@ SELECT d.company_id, d.delisted_on, coalesce(b.bars_after, 0) AS bars_after,
        coalesce(m.mentions_after, 0) AS mentions_after, CAST(b.last_bar_day AS INTEGER) AS last_bar_day
 FROM d LEFT JOIN b USING (company_id) LEFT JOIN m USING (company_id)
 """
+
+PORTFOLIO_PERFORMANCE_SQL = f"""
+WITH bars AS ({STAGED_BARS_SQL}),
+days AS (SELECT DISTINCT day_key FROM bars),
+pos AS (SELECT DISTINCT * FROM portfolio_holdings WHERE shares IS NOT NULL),
+held AS (
+    SELECT p.portfolio_id, p.ticker, p.shares, d.day_key
+    FROM pos p JOIN days d
+      ON d.day_key >= CAST(strftime(p.opened_on, '%Y%m%d') AS INTEGER)
+     AND (p.closed_on IS NULL OR d.day_key < CAST(strftime(p.closed_on, '%Y%m%d') AS INTEGER))
+),
+priced AS (
+    SELECT h.portfolio_id, h.day_key, h.shares * b.close_price AS v
+    FROM held h ASOF JOIN (SELECT ticker, day_key, close_price FROM bars WHERE close_price < 1e8) b
+      ON h.ticker = b.ticker AND h.day_key >= b.day_key
+),
+vals AS (SELECT portfolio_id, day_key, sum(v) AS value FROM priced GROUP BY 1, 2)
+SELECT portfolio_id, day_key, value,
+       value / nullif(lag(value) OVER w, 0) - 1 AS daily_return,
+       value / nullif(max(value) OVER (PARTITION BY portfolio_id ORDER BY day_key ROWS UNBOUNDED PRECEDING), 0) - 1 AS drawdown
+FROM vals
+WINDOW w AS (PARTITION BY portfolio_id ORDER BY day_key)
+"""
+
+SECTOR_PERFORMANCE_SQL = f"""
+WITH f AS ({FACT_STOCK_PRICE_SQL}),
+m AS (
+    SELECT company_id, CAST(date_trunc('month', strptime(CAST(day_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month_start,
+           arg_max(close_price, day_key) AS close_price, sum(volume) AS volume
+    FROM f GROUP BY 1, 2
+),
+r AS (
+    SELECT *, CAST(close_price AS DOUBLE) / nullif(CAST(lag(close_price) OVER (PARTITION BY company_id ORDER BY month_start) AS DOUBLE), 0) - 1 AS monthly_return
+    FROM m
+),
+cur AS (
+    SELECT company_id, company_sic_sector AS sector, company_industry_name AS industry
+    FROM ({DIM_COMPANIES_SQL}) d WHERE is_current
+    QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY company_region_name) = 1
+)
+SELECT month_start, sector, industry, CAST(2 - grouping(sector) - grouping(industry) AS INTEGER) AS level,
+       count(DISTINCT CASE WHEN monthly_return IS NOT NULL THEN company_id END) AS companies,
+       avg(monthly_return) AS mean_return, CAST(sum(volume) AS BIGINT) AS total_volume
+FROM r LEFT JOIN cur USING (company_id)
+GROUP BY month_start, ROLLUP (sector, industry)
+"""
+
+BAR_GAPS_SQL = f"""
+WITH f AS ({FACT_STOCK_PRICE_SQL}),
+days AS (SELECT DISTINCT day_key FROM ({STAGED_BARS_SQL}) b),
+span AS (SELECT company_id, min(day_key) AS lo, max(day_key) AS hi FROM f GROUP BY 1),
+missing AS (
+    SELECT s.company_id, d.day_key FROM span s JOIN days d ON d.day_key BETWEEN s.lo AND s.hi
+    WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.company_id = s.company_id AND f.day_key = d.day_key)
+),
+on_day AS (
+    SELECT m.company_id, m.day_key, v.company_exchange_name
+    FROM missing m JOIN ({COMPANY_VALIDITY_SQL}) v
+      ON v.company_id = m.company_id AND m.day_key >= v.valid_from AND (v.valid_to IS NULL OR m.day_key < v.valid_to)
+    QUALIFY row_number() OVER (
+        PARTITION BY m.company_id, m.day_key
+        ORDER BY v.company_is_delisted ASC NULLS LAST, v.effective_date DESC, v.company_region_name) = 1
+)
+SELECT company_id, day_key FROM on_day WHERE company_exchange_name <> 'OTHER'
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from marketmart.analytics.prices import series
 from marketmart.functions import columns as C
 from marketmart.operators.dimensions import DIM_COMPANIES_SQL, DIM_NEWS_SQL
-from marketmart.operators.facts import FACT_COMPANY_SENTIMENT_SQL, FACT_NEWS_TOPIC_SQL
+from marketmart.operators.facts import FACT_COMPANY_SENTIMENT_SQL, FACT_NEWS_TOPIC_SQL, FACT_STOCK_PRICE_SQL
+from marketmart.operators.staging import MENTIONS_SQL
 
 # Labels counted as bullish or bearish in per-company sentiment.
 BULLISH_LABELS = ("Bullish", "Somewhat-Bullish")
@@ -180,7 +181,9 @@ def news_price_impact(fact_company_sentiment: DataFrame, prices: DataFrame, h: i
     sentiment = (
         fact_company_sentiment.groupBy("company_id", "day_key")
         .agg(
-            (F.sum(F.col("relevance_score") * F.col("sentiment_score")) / F.sum("relevance_score")).alias("sentiment"),
+            C.safe_ratio(F.sum(F.col("relevance_score") * F.col("sentiment_score")), F.sum("relevance_score")).alias(
+                "sentiment"
+            ),
             F.count(F.lit(1)).alias("mentions"),
         )
     )
@@ -279,3 +282,41 @@ WITH w AS (
 )
 SELECT *, mean_score - lag(mean_score) OVER (PARTITION BY topic_name ORDER BY week_start) AS delta FROM w
 """
+
+NEWS_PRICE_IMPACT_SQL = f"""
+WITH s AS (
+    SELECT company_id, day_key,
+           sum(relevance_score * sentiment_score) / nullif(sum(relevance_score), 0) AS sentiment, count(*) AS mentions
+    FROM ({FACT_COMPANY_SENTIMENT_SQL}) f GROUP BY 1, 2
+), px AS (
+    SELECT company_id, day_key, CAST(close_price AS DOUBLE) AS close,
+           CAST(lead(close_price, 1) OVER (PARTITION BY company_id ORDER BY day_key) AS DOUBLE) AS fwd
+    FROM ({FACT_STOCK_PRICE_SQL}) p
+), r AS (
+    SELECT s.company_id, s.day_key, s.sentiment, s.mentions, px.fwd / nullif(px.close, 0) - 1 AS forward_return
+    FROM s ASOF LEFT JOIN px ON s.company_id = px.company_id AND s.day_key >= px.day_key
+)
+SELECT company_id, day_key, sentiment, mentions, forward_return,
+       CASE WHEN count(CASE WHEN sentiment IS NOT NULL AND forward_return IS NOT NULL THEN 1 END) OVER c >= 3
+             AND stddev_pop(CASE WHEN forward_return IS NOT NULL THEN sentiment END) OVER c > 0
+             AND stddev_pop(CASE WHEN sentiment IS NOT NULL THEN forward_return END) OVER c > 0
+            THEN covar_pop(CASE WHEN forward_return IS NOT NULL THEN sentiment END,
+                           CASE WHEN sentiment IS NOT NULL THEN forward_return END) OVER c
+                 / (stddev_pop(CASE WHEN forward_return IS NOT NULL THEN sentiment END) OVER c
+                    * stddev_pop(CASE WHEN sentiment IS NOT NULL THEN forward_return END) OVER c)
+       END AS correlation
+FROM r
+WINDOW c AS (PARTITION BY company_id)
+"""
+
+APPROX_HEAVY_MENTIONS_SQL = f"""
+WITH c AS (
+    SELECT CAST(date_trunc('month', strptime(CAST(news_day_key AS VARCHAR), '%Y%m%d')) AS DATE) AS month_start,
+           ticker, count(*) AS mentions
+    FROM ({MENTIONS_SQL}) m
+    WHERE ticker IS NOT NULL AND news_day_key IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT month_start, ticker, mentions FROM c
+QUALIFY mentions >= 0.01 * sum(mentions) OVER (PARTITION BY month_start)
+"""
