@@ -229,6 +229,32 @@ def sector_peer_correlation(
     )
 
 
+def ticker_history(dim_companies: DataFrame) -> DataFrame:
+    """Who held each ticker when: one row per ticker and holder with the day range it held it.
+
+    Tickers are reused after a company vanishes, so a ticker maps to a
+    company only together with a date.  Consecutive versions of one company
+    with the same ticker are merged into one holding (gaps-and-islands over the
+    company's versions).
+    """
+    w = Window.partitionBy("company_id", "company_region_name").orderBy("effective_date")
+    marked = dim_companies.withColumn(
+        "_new", F.coalesce(F.lag("company_ticker").over(w) != F.col("company_ticker"), F.lit(True)).cast("int")
+    ).withColumn("_run", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    held = marked.groupBy("company_ticker", "company_id", "company_region_name", "_run").agg(
+        F.min("effective_date").alias("held_from"),
+        F.max("end_date").alias("_last_end"),
+        F.max(F.col("end_date").isNull().cast("int")).alias("_open"),
+    )
+    return held.select(
+        F.col("company_ticker").alias("ticker"),
+        "company_id",
+        "company_region_name",
+        "held_from",
+        F.when(F.col("_open") == 1, F.lit(None).cast("timestamp")).otherwise(F.col("_last_end")).alias("held_until"),
+    )
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (as views) stating each analysis.
 
@@ -323,3 +349,20 @@ on_day AS (
 )
 SELECT company_id, day_key FROM on_day WHERE company_exchange_name <> 'OTHER'
 """
+
+TICKER_HISTORY_SQL = f"""
+WITH d AS ({DIM_COMPANIES_SQL}),
+f AS (
+    SELECT *, CASE WHEN lag(company_ticker) OVER w = company_ticker THEN 0 ELSE 1 END AS new_run
+    FROM d
+    WINDOW w AS (PARTITION BY company_id, company_region_name ORDER BY effective_date)
+),
+m AS (
+    SELECT *, sum(new_run) OVER (PARTITION BY company_id, company_region_name ORDER BY effective_date
+                                 ROWS UNBOUNDED PRECEDING) AS run
+    FROM f
+)
+SELECT company_ticker AS ticker, company_id, company_region_name, min(effective_date) AS held_from,
+       CASE WHEN bool_or(end_date IS NULL) THEN NULL ELSE max(end_date) END AS held_until
+FROM m GROUP BY company_ticker, company_id, company_region_name, run
+"""

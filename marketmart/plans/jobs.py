@@ -438,3 +438,13 @@ def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
     first = Warehouse(spark, root).raw("daily_bars").agg(F.min("batch_date")).first()[0]
     start = f"{first.year}-01-01" if first is not None else "2024-01-01"
     return S.build_calendar(spark, start)
+
+
+def yearly_ohlc(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly OHLC, volume and VWAP per company (the quarterly results rolled up)."""
+    return AP.resample_ohlc(Warehouse(spark, root).fact_stock_price, "year")
+
+
+def ticker_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's holders over time, from the company history."""
+    return AC.ticker_history(Warehouse(spark, root).dim_companies)

@@ -307,3 +307,33 @@ def test_star_schema_ddl(spark, tmp_path):
     assert set(names) <= {t.name for t in spark.catalog.listTables("mart_test")}
     create_star_schema(spark, "mart_test", str(tmp_path / "wh"), reset=True)
     assert spark.table("mart_test.fact_stock_price").columns[-1] == "year"
+
+
+def test_landing_a_batch_twice_replaces_it(spark, tmp_path):
+    bodies = [
+        (1, "bars", dt.date(2025, 4, 18), '{"results": [{"T": "AA", "t": 1, "c": 1.5}, {"T": "BB", "t": 2}]}', 200),
+        (2, "bars", dt.date(2025, 4, 19), '{"results": []}', 200),
+    ]
+    df = spark.createDataFrame(
+        [(i, f, d, dt.datetime(2025, 4, 18, 1), s, b) for i, f, d, b, s in bodies],
+        "response_id bigint, feed string, request_date date, requested_at timestamp, http_status int, body string",
+    )
+    out = str(tmp_path / "landed")
+    R.land_feed(df, "bars", out)
+    R.land_feed(df, "bars", out)
+    R.land_empty_batch(spark, "bars", "2025-04-19", out)
+    landed = R.read_landed(spark, out, "bars")
+    assert landed.count() == 2
+    records = sorted(r["record"] for r in R.serialise_records(landed, "bars").collect())
+    assert records[0].startswith('{"T":"AA","t":1')
+
+
+def test_yearly_equals_quarterly_rolled_up(spark, sf001):
+    from marketmart.plans import jobs
+
+    q = jobs.quarterly_ohlc(spark, sf001).groupBy("company_id", F.trunc("period_start", "year").alias("y")).agg(
+        F.sum("volume").alias("v"), F.sum("trading_days").alias("d"), F.max("high_price").alias("h")
+    )
+    y = jobs.yearly_ohlc(spark, sf001).select("company_id", F.col("period_start").alias("y"), F.col("volume").alias("v"),
+                                               F.col("trading_days").alias("d"), F.col("high_price").alias("h"))
+    assert sorted(map(tuple, q.collect())) == sorted(map(tuple, y.collect()))
