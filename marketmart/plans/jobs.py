@@ -28,9 +28,14 @@ from marketmart.sources import responses as R
 
 
 def write_by(df: DataFrame, path: str, *cols: str) -> None:
-    """Write ``df`` partitioned by ``cols``, clustering rows by those columns first so each
-    partition folder gets one file per task that holds it, not one per input task."""
-    df.repartition(*cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
+    """Write ``df`` partitioned by ``cols``.
+
+    The ``rebalance`` hint clusters rows by those columns, so a partition folder
+    gets few files instead of one per input task, while adaptive execution
+    still splits a partition value that holds a large share of the rows (a
+    backfilled day) over several tasks and merges small ones.
+    """
+    df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols).parquet(path)
 
 
 def stage_companies(spark: SparkSession, root: str) -> DataFrame:
