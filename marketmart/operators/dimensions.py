@@ -116,19 +116,29 @@ def company_version_starts(staged: DataFrame, null_safe: bool = True) -> DataFra
     return ok.withColumn("_opens", first | changed).where("_opens").drop("_opens")
 
 
-def build_dim_companies(staged: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Type-2 company history from every staged month, applied in date order.
+def company_versions(staged: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Type-2 company history without surrogate keys (what lookups and analyses need).
 
     Each version is effective from its month's snapshot date (midnight) until
-    the next version's, the last one open and current.  Keys follow
-    (effective_date, company_id, region), so they are unique and never reused.
+    the next version's, the last one open and current.
     """
     starts = company_version_starts(staged, null_safe).withColumn("effective_date", C.midnight("snapshot_date"))
     w = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("effective_date")
     versions = starts.withColumn("end_date", F.lead("effective_date").over(w)).withColumn(
         "is_current", F.col("end_date").isNull()
     )
-    keyed = assign_keys(versions, ["effective_date", "company_id", "company_region_name"], "company_key")
+    return versions.select(*[c for c in DIM_COMPANY_COLUMNS if c != "company_key"])
+
+
+def build_dim_companies(staged: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Type-2 company history from every staged month, applied in date order, with keys.
+
+    Keys follow (effective_date, company_id, region), so they are unique, never
+    reused, and the same as a month-by-month load would issue.
+    """
+    keyed = assign_keys(
+        company_versions(staged, null_safe), ["effective_date", "company_id", "company_region_name"], "company_key"
+    )
     return keyed.select(*DIM_COMPANY_COLUMNS)
 
 
@@ -260,11 +270,15 @@ def build_dim_news(staged: DataFrame) -> DataFrame:
     articles were first loaded.
     """
     ok, _ = quarantine_news(staged)
-    rows = news_dimension_rows(ok)
-    keyed = assign_keys(rows, ["update_at", "news_id"], "news_key")
+    keyed = assign_keys(news_dimension_rows(ok), ["update_at", "news_id"], "news_key")
     return keyed.select(*DIM_NEWS_COLUMNS)
 
 
+def loaded_news(staged: DataFrame) -> DataFrame:
+    """The news dimension's rows without keys (what analyses need)."""
+    return news_dimension_rows(quarantine_news(staged)[0])
+
+
 def insert_if_absent(dim: DataFrame | None, batch: DataFrame, key: str, dedupe_order: list[Column] | None = None) -> DataFrame:
     """Rows of ``batch`` whose business key is not yet in ``dim`` (one per key).
 

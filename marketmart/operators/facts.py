@@ -56,13 +56,17 @@ RESOLVED_ATTRIBUTES = [
 
 
 def company_validity(dim: DataFrame) -> DataFrame:
-    """Company versions with their validity as day keys: [valid_from, valid_to)."""
+    """Company versions with their validity as day keys: [valid_from, valid_to).
+
+    Works on the keyed dimension or on key-free versions; the key is carried
+    when present.
+    """
     first = F.min("effective_date").over(Window.partitionBy("company_id", "company_region_name"))
     return dim.select(
         F.col("company_ticker").alias("_ticker"),
         "company_id",
         "effective_date",
-        *RESOLVED_ATTRIBUTES,
+        *_attributes(dim),
         F.when(F.col("effective_date") == first, F.lit(0))
         .otherwise(C.date_to_key(F.to_date("effective_date")))
         .alias("_valid_from"),
@@ -70,6 +74,10 @@ def company_validity(dim: DataFrame) -> DataFrame:
     )
 
 
+def _attributes(dim: DataFrame) -> list[str]:
+    return [c for c in RESOLVED_ATTRIBUTES if c in dim.columns]
+
+
 def _preference():
     return [
         F.col("company_is_delisted").asc_nulls_last(),
@@ -89,7 +97,7 @@ def lookup_as_of(df: DataFrame, dim: DataFrame, ticker: str = "ticker", day: str
     """
     versions = company_validity(dim)
     in_range = (F.col(day) >= F.col("_valid_from")) & (F.col("_valid_to").isNull() | (F.col(day) < F.col("_valid_to")))
-    keep = ["company_id", "effective_date", *RESOLVED_ATTRIBUTES]
+    keep = ["company_id", "effective_date", *_attributes(dim)]
     if unique:
         matched = df.join(versions, F.col(ticker) == F.col("_ticker"), "inner").where(in_range)
         resolved = keep_first(matched, [ticker, day], _preference())
@@ -105,9 +113,7 @@ def lookup_as_of(df: DataFrame, dim: DataFrame, ticker: str = "ticker", day: str
 
 def lookup_all_versions(df: DataFrame, dim: DataFrame, ticker: str = "ticker") -> DataFrame:
     """Join every company version carrying the ticker, ignoring validity (one fact per version)."""
-    versions = dim.select(
-        F.col("company_ticker").alias("_ticker"), "company_id", "effective_date", *RESOLVED_ATTRIBUTES
-    )
+    versions = dim.select(F.col("company_ticker").alias("_ticker"), "company_id", "effective_date", *_attributes(dim))
     return df.join(versions, F.col(ticker) == F.col("_ticker"), "inner").drop("_ticker")
 
 

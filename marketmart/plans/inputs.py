@@ -37,8 +37,14 @@ class Warehouse:
 
     @cached_property
     def dim_companies(self) -> DataFrame:
+        """The company dimension with surrogate keys."""
         return D.build_dim_companies(self.staged_companies)
 
+    @cached_property
+    def company_versions(self) -> DataFrame:
+        """The same history without keys: lookups and analyses use this, so no key is built."""
+        return D.company_versions(self.staged_companies)
+
     # ---------------------------------------------------------------- bars
     @cached_property
     def staged_bars(self) -> DataFrame:
@@ -46,7 +52,7 @@ class Warehouse:
 
     @cached_property
     def fact_stock_price(self) -> DataFrame:
-        return FX.build_fact_stock_price(self.staged_bars, self.dim_companies)
+        return FX.build_fact_stock_price(self.staged_bars, self.company_versions)
 
     # ---------------------------------------------------------------- news
     @cached_property
@@ -67,13 +73,19 @@ class Warehouse:
 
     @cached_property
     def dim_news(self) -> DataFrame:
+        """The news dimension with surrogate keys."""
         return D.build_dim_news(self.staged_news)
 
+    @cached_property
+    def news_rows(self) -> DataFrame:
+        """The news dimension's rows without keys: analyses use this, so no key is built."""
+        return D.loaded_news(self.staged_news)
+
     # Mentions and topics come from the same staged articles as the news
     # dimension, so the facts need no membership join against it.
     @cached_property
     def fact_company_sentiment(self) -> DataFrame:
-        return FX.build_fact_company_sentiment(self.mentions, None, self.dim_companies)
+        return FX.build_fact_company_sentiment(self.mentions, None, self.company_versions)
 
     @cached_property
     def fact_news_topic(self) -> DataFrame:

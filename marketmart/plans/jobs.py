@@ -166,7 +166,7 @@ def company_as_of(spark: SparkSession, root: str) -> DataFrame:
     from marketmart.operators.facts import lookup_as_of
 
     w = Warehouse(spark, root)
-    return lookup_as_of(w.staged_bars, w.dim_companies, unique=True).select(
+    return lookup_as_of(w.staged_bars, w.company_versions, unique=True).select(
         "ticker",
         "day_key",
         "company_id",
@@ -233,13 +233,13 @@ def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def company_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Which tracked attributes changed with each company version."""
-    return Q.company_change_log(Warehouse(spark, root).dim_companies)
+    return Q.company_change_log(Warehouse(spark, root).company_versions)
 
 
 def bar_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Trading days on which a listed company inside its trading span had no bar."""
     w = Warehouse(spark, root)
-    return Q.bar_gaps(w.fact_stock_price, w.staged_bars, w.dim_companies)
+    return Q.bar_gaps(w.fact_stock_price, w.staged_bars, w.company_versions)
 
 
 # --------------------------------------------------------------------------- price analyses
@@ -300,18 +300,18 @@ def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
 
 def market_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Daily market mood from article sentiment."""
-    return AN.market_sentiment(Warehouse(spark, root).dim_news)
+    return AN.market_sentiment(Warehouse(spark, root).news_rows)
 
 
 def top_topics(spark: SparkSession, root: str) -> DataFrame:
     """Top topics per month with relevance-weighted sentiment."""
     w = Warehouse(spark, root)
-    return AN.top_topics(w.fact_news_topic, w.dim_news)
+    return AN.top_topics(w.fact_news_topic, w.news_rows)
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Articles by source and sentiment label."""
-    return AN.sentiment_distribution(Warehouse(spark, root).dim_news)
+    return AN.sentiment_distribution(Warehouse(spark, root).news_rows)
 
 
 def daily_company_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -322,13 +322,13 @@ def daily_company_sentiment(spark: SparkSession, root: str) -> DataFrame:
 def sector_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Monthly mention sentiment by sector."""
     w = Warehouse(spark, root)
-    return AN.sector_sentiment(w.fact_company_sentiment, w.dim_companies)
+    return AN.sector_sentiment(w.fact_company_sentiment, w.company_versions)
 
 
 def topic_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly articles and sentiment per topic with week-over-week change."""
     w = Warehouse(spark, root)
-    return AN.topic_sentiment_trend(w.fact_news_topic, w.dim_news)
+    return AN.topic_sentiment_trend(w.fact_news_topic, w.news_rows)
 
 
 def news_price_impact(spark: SparkSession, root: str) -> DataFrame:
@@ -342,19 +342,19 @@ def news_price_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def exchange_region_summary(spark: SparkSession, root: str) -> DataFrame:
     """Current companies by region, exchange and sector with subtotals."""
-    return AC.exchange_region_summary(Warehouse(spark, root).dim_companies)
+    return AC.exchange_region_summary(Warehouse(spark, root).company_versions)
 
 
 def delisted_activity(spark: SparkSession, root: str) -> DataFrame:
     """Bars and mentions of companies after they were delisted."""
     w = Warehouse(spark, root)
-    return AC.delisted_activity(w.dim_companies, w.fact_stock_price, w.fact_company_sentiment)
+    return AC.delisted_activity(w.company_versions, w.fact_stock_price, w.fact_company_sentiment)
 
 
 def sector_performance(spark: SparkSession, root: str) -> DataFrame:
     """Monthly returns and volume by sector and industry with subtotals."""
     w = Warehouse(spark, root)
-    return AC.sector_performance(AP.resample_ohlc(w.fact_stock_price, "month"), w.dim_companies)
+    return AC.sector_performance(AP.resample_ohlc(w.fact_stock_price, "month"), w.company_versions)
 
 
 def portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -366,7 +366,7 @@ def portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
 def sector_peer_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Return correlation of company pairs within each sector."""
     w = Warehouse(spark, root)
-    return AC.sector_peer_correlation(w.fact_stock_price, w.dim_companies)
+    return AC.sector_peer_correlation(w.fact_stock_price, w.company_versions)
 
 
 # --------------------------------------------------------------------------- approximate aggregates
@@ -452,4 +452,4 @@ def yearly_ohlc(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_history(spark: SparkSession, root: str) -> DataFrame:
     """Each ticker's holders over time, from the company history."""
-    return AC.ticker_history(Warehouse(spark, root).dim_companies)
+    return AC.ticker_history(Warehouse(spark, root).company_versions)
