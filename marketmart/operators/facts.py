@@ -117,6 +117,32 @@ def lookup_all_versions(df: DataFrame, dim: DataFrame, ticker: str = "ticker") -
     return df.join(versions, F.col(ticker) == F.col("_ticker"), "inner").drop("_ticker")
 
 
+def lookup_news(rows: DataFrame, dim_news: DataFrame) -> DataFrame:
+    """Attach ``news_key`` by content id; an article missing from the dimension keeps a NULL key."""
+    return rows.join(dim_news.select("news_id", "news_key"), "news_id", "left")
+
+
+def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
+    """Fill the columns a warehouse table defaults when a load omits them.
+
+    Company versions get ``effective_date`` (the load date), an open
+    ``end_date`` and ``is_current``; articles get ``update_at``; price facts
+    get ``is_otc`` false.
+    """
+    load_time = as_of if as_of is not None else F.current_timestamp()
+    if table == "dim_companies":
+        defaults = {"effective_date": load_time, "end_date": F.lit(None).cast("timestamp"), "is_current": F.lit(True)}
+    elif table == "dim_news":
+        defaults = {"update_at": load_time}
+    elif table == "fact_stock_price":
+        defaults = {"is_otc": F.lit(False)}
+    else:
+        defaults = {}
+    for name, value in defaults.items():
+        df = df.withColumn(name, F.coalesce(F.col(name), value) if name in df.columns else value)
+    return df
+
+
 def conform_bars(resolved: DataFrame, fill_otc: bool = True) -> DataFrame:
     """Warehouse types for resolved bars, plus ``_fits`` telling whether every value fits its type."""
     measures = [

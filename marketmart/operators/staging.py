@@ -91,6 +91,13 @@ def latest_snapshot_per_month(df: DataFrame, date_col: str = "snapshot_date") ->
     return df.join(F.broadcast(latest.select(date_col)), date_col, "left_semi")
 
 
+def read_month(df: DataFrame, year: int, month: int, latest_only: bool = True, date_col: str = "snapshot_date") -> DataFrame:
+    """The snapshots of one calendar month; with ``latest_only`` just its latest snapshot."""
+    start = F.make_date(F.lit(year), F.lit(month), F.lit(1))
+    rows = df.where((F.col(date_col) >= start) & (F.col(date_col) < F.add_months(start, 1)))
+    return latest_snapshot_per_month(rows, date_col) if latest_only else rows
+
+
 def market_exchanges(markets: DataFrame, latest_only: bool = True) -> DataFrame:
     """One row per market snapshot, region and listed exchange (each exchange once)."""
     if latest_only:

@@ -165,3 +165,36 @@ def test_odd_tables_keep_keys_unique(spark):
     dim = jobs.build_dim_companies(spark, root)
     assert dim.where("is_current").groupBy("company_id", "company_region_name").count().where("count > 1").count() == 0
     assert dim.select("company_key").distinct().count() == dim.count()
+
+
+def test_sector_peer_correlation_matches_pairwise_pearson(spark):
+
+
+    from marketmart.analytics import companies as AC
+    from marketmart.analytics.prices import daily_returns
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    w = Warehouse(spark, root)
+    prices, versions = w.fact_stock_price.cache(), w.company_versions.cache()
+    returns = daily_returns(prices).where("daily_return IS NOT NULL").toPandas()
+    current = versions.where("is_current").toPandas().sort_values("company_region_name").drop_duplicates("company_id")
+    sector = dict(zip(current["company_id"], current["company_sic_sector"]))
+    wide = returns.pivot(index="day_key", columns="company_id", values="daily_return")
+    expected = {}
+    companies = sorted(c for c in wide.columns if sector.get(c) is not None)
+    for i, a in enumerate(companies):
+        for b in companies[i + 1 :]:
+            if sector[a] != sector[b]:
+                continue
+            both = wide[[a, b]].dropna()
+            if len(both) >= 20 and both[a].nunique() > 1 and both[b].nunique() > 1:
+                expected[(a, b)] = (len(both), float(np.corrcoef(both[a], both[b])[0, 1]))
+    for block in (64, 1):
+        got = {
+            (r["company_a"], r["company_b"]): (r["common_days"], r["correlation"])
+            for r in AC.sector_peer_correlation(prices, versions, block=block).collect()
+        }
+        assert got.keys() == expected.keys()
+        for k, (n, c) in expected.items():
+            assert got[k][0] == n and math.isclose(got[k][1], c, rel_tol=1e-9, abs_tol=1e-12)
+
