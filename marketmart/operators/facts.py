@@ -199,7 +199,10 @@ def build_fact_company_sentiment_with_rejects(
     news dimension is built from, so every mention with a publish day belongs
     to a loaded article and the membership join is skipped.
     """
-    known = mentions if dim_news is None else mentions.join(dim_news.select("news_id"), "news_id", "left_semi")
+    if dim_news is None:
+        known = mentions.where(F.col("news_day_key").isNotNull())
+    else:
+        known = mentions.join(dim_news.select("news_id"), "news_id", "left_semi")
     ok = _mention_required()
     rejects = known.where(~ok)
     resolved = lookup_as_of(known.where(ok), dim_companies, day="news_day_key")

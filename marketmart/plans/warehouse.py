@@ -1,32 +1,52 @@
-"""The published warehouse: six tables loaded in order, with a load log.
-
-Each table state is written whole to a new folder and only then recorded in
-the load log, so readers always see complete states, a stopped run leaves
-nothing half-applied, and a rerun finds what is already loaded in the log.
+"""The published warehouse: six tables loaded in order, incrementally, with a load log.
 
 Layout under the warehouse root::
 
-    _loads/                      load log (append-only Parquet)
-    dim_date/v=<id>/             one folder per published state
-    dim_companies/v=<id>/
-    dim_news/v=<id>/
-    fact_stock_price/v=<id>/year=YYYY/
-    fact_company_sentiment/v=<id>/year=YYYY/
-    fact_news_topic/v=<id>/year=YYYY/
+    _loads/                                   load log (append-only Parquet)
+    dim_date/v=<version>/
+    dim_companies/v=<version>/
+    dim_news/v=<version>/load=<load>/         one folder per load of new articles
+    fact_company_sentiment/v=<version>/load=<load>/year=YYYY/
+    fact_news_topic/v=<version>/load=<load>/year=YYYY/
+    fact_stock_price/v=<version>/year=YYYY/month=MM/
+    _quarantine/<table>/v=<version>/...       rows set aside, same layout
+
+How each table grows:
+
+* The calendar and the company history are small and are rebuilt whole, into
+  a new version folder, when their input changes.  A company snapshot older
+  than the latest loaded one is refused.
+* News is insert-only: a load reads only the raw rows of delivery days not
+  loaded yet (a pushed-down ``batch_date`` filter), keeps the articles whose
+  content id the dimension does not hold, and writes them with their mention
+  and topic facts to a folder named after the load's batches.  Rerunning the
+  same load overwrites that folder and ignores it in the uniqueness check, so
+  a stop at any point is repaired by running again.
+* Price facts are partitioned by year and month.  A load recomputes only the
+  months its bars fall in, from the raw bars of those months (a pushed-down
+  range on ``t``), and replaces exactly those partitions.
+* A new company snapshot can change which company a ticker means on any day,
+  so it triggers a full rebuild of the company-keyed facts into new versions.
+
+Readers use the version recorded last in the log; a version is only recorded
+after its data is written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmart.functions import columns as C
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
 from marketmart.operators import staging as S
+from marketmart.operators.keys import assign_keys
 from marketmart.plans.inputs import DEFAULT_CALENDAR_START
 from marketmart.tables import read_table
 
@@ -39,22 +59,34 @@ WAREHOUSE_TABLES = [
     "fact_news_topic",
 ]
 
+TABLE_COLUMNS = {
+    "dim_date": S.CALENDAR_COLUMNS,
+    "dim_companies": D.DIM_COMPANY_COLUMNS,
+    "dim_news": D.DIM_NEWS_COLUMNS,
+    "fact_stock_price": FX.FACT_STOCK_PRICE_COLUMNS,
+    "fact_company_sentiment": FX.FACT_COMPANY_SENTIMENT_COLUMNS,
+    "fact_news_topic": FX.FACT_NEWS_TOPIC_COLUMNS,
+}
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("batches", T.ArrayType(T.StringType())),
-        T.StructField("row_count", T.LongType()),
-        T.StructField("quarantined", T.LongType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
 
 
+def _missing(exc: Exception) -> bool:
+    text = str(exc)
+    return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
+
+
 class WarehouseStore:
-    """Versioned table states and their load log under one root folder.
+    """Table versions and the load log under one root folder.
 
-    The log is read once per store and kept in step with every publish, so a
+    The log is read once per store and kept in step with every record, so a
     refresh lists the log folder once, not once per table.
     """
 
@@ -72,147 +104,254 @@ class WarehouseStore:
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            if _missing(exc):
                 return self.spark.createDataFrame([], LOG_SCHEMA)
             raise
 
     def _records(self) -> dict:
         if self._latest is None:
-            # One row per table: the load log holds one record per published state.
+            # One row per table: the latest of its load records.
             latest = self.log().groupBy("table_name").agg(F.max_by(F.struct(*LOG_SCHEMA.names), "loaded_at").alias("r"))
             self._latest = {row["table_name"]: row["r"].asDict() for row in latest.collect()}
         return self._latest
 
-    def latest(self, table: str):
-        """The latest load record of a table, or None."""
+    def latest(self, table: str) -> dict | None:
         return self._records().get(table)
 
-    def read(self, table: str) -> DataFrame:
+    def loaded(self, table: str) -> set[str]:
+        record = self.latest(table)
+        return set(record["batches"]) if record is not None else set()
+
+    def path(self, table: str, version: str) -> str:
+        return f"{self.root}/{table}/v={version}"
+
+    def quarantine_path(self, table: str, version: str) -> str:
+        return f"{self.root}/_quarantine/{table}/v={version}"
+
+    def current_version(self, table: str) -> str | None:
         record = self.latest(table)
-        if record is None:
+        return record["version"] if record is not None else None
+
+    def read(self, table: str) -> DataFrame:
+        version = self.current_version(table)
+        if version is None:
             raise LookupError(f"{table} has not been loaded")
-        return self.spark.read.parquet(f"{self.root}/{table}/v={record['version']}")
-
-    def publish(
-        self,
-        table: str,
-        df: DataFrame,
-        batches: list[str],
-        quarantined: int = 0,
-        rejected: Column | None = None,
-        columns: list[str] | None = None,
-        partition_by: list[str] | None = None,
-    ) -> int:
-        """Write a whole table state to a new folder, then record it in the log.
-
-        ``rejected`` marks rows set aside: they are counted in the same pass as
-        the write (``observe``) and not written; ``quarantined`` adds rows set
-        aside earlier.  ``columns`` are the columns written.
-        """
-        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
-        counted = Observation(f"rows_{table}_{version}")
-        flag = rejected if rejected is not None else F.lit(False)
-        kept = df.observe(
-            counted, F.count(F.when(~flag, 1)).alias("rows"), F.count(F.when(flag, 1)).alias("rejected")
-        ).where(~flag)
-        if columns:
-            kept = kept.select(*columns)
-        writer = kept.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{self.root}/{table}/v={version}")
-        metrics = counted.get
-        rows = int(metrics["rows"])
-        record = (table, version, sorted(batches), rows, int(metrics["rejected"]) + int(quarantined), dt.datetime.now())
-        self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._records()[table] = dict(zip(LOG_SCHEMA.names, record))
-        return rows
-
-
-def _dates(df: DataFrame, col: str) -> list[str]:
+        return self.spark.read.parquet(self.path(table, version)).select(*TABLE_COLUMNS[table])
+
+    def count_quarantined(self, table: str) -> int:
+        version = self.current_version(table)
+        try:
+            return self.spark.read.parquet(self.quarantine_path(table, version)).count()
+        except Exception as exc:
+            if _missing(exc):
+                return 0
+            raise
+
+    def record(self, table: str, version: str, batches: set[str]) -> None:
+        """Record a loaded version (after its data is written)."""
+        row = (table, version, sorted(batches), dt.datetime.now())
+        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        self._records()[table] = dict(zip(LOG_SCHEMA.names, row))
+
+
+def new_version() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
+
+
+def load_id(batches: set[str]) -> str:
+    """A name for a load that depends only on its batches, so a rerun writes the same folder."""
+    return hashlib.sha256(",".join(sorted(batches)).encode()).hexdigest()[:16]
+
+
+def _dates(df: DataFrame, col: str) -> set[str]:
     """Distinct dates of a column as ISO strings (one per batch: bounded by the time span)."""
-    return sorted(r[0].isoformat() for r in df.select(col).distinct().collect() if r[0] is not None)
+    return {r[0].isoformat() for r in df.select(col).distinct().collect() if r[0] is not None}
+
+
+def _as_dates(batches: set[str]) -> list[dt.date]:
+    return [dt.date.fromisoformat(d) for d in sorted(batches)]
 
 
-def _with_year(df: DataFrame) -> DataFrame:
+def _year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", (F.col("day_key") / 10000).cast("int"))
 
 
+def _year_month(df: DataFrame) -> DataFrame:
+    return _year(df).withColumn("month", (F.col("day_key") / 100 % 100).cast("int"))
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+    writer = df.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def refresh_warehouse(
     spark: SparkSession, raw_root: str, warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START
 ) -> DataFrame:
-    """Load the calendar, company history, news and the three facts, dimensions first.
+    """Load the raw tables under ``raw_root`` into the warehouse; returns row counts per table."""
+    tables = {
+        name: read_table(spark, raw_root, name)
+        for name in ("company_listings", "market_status", "daily_bars", "news_articles")
+    }
+    return load_warehouse(spark, tables, warehouse_root, calendar_start)
+
+
+def load_warehouse(
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START
+) -> DataFrame:
+    """Load calendar, company history, news and the three facts, dimensions first, loading
+    only what the log does not hold yet.
 
-    A table is reloaded only when its input holds batches its last load did
-    not; company snapshots older than the latest one loaded are refused.
-    Shared inputs (staged companies, deduplicated articles) are checkpointed
-    once and feed every table built from them.
     Returns one row per table: table_name, row_count, quarantined.
     """
     store = WarehouseStore(spark, warehouse_root)
-    listings = read_table(spark, raw_root, "company_listings")
-    markets = read_table(spark, raw_root, "market_status")
-    bars = read_table(spark, raw_root, "daily_bars")
-    news = read_table(spark, raw_root, "news_articles")
-
-    def loaded(table: str) -> set[str]:
-        record = store.latest(table)
-        return set(record["batches"]) if record is not None else set()
+    listings, markets = raw["company_listings"], raw["market_status"]
+    bars, news = raw["daily_bars"], raw["news_articles"]
 
     # Calendar: one batch, its start date.
-    if calendar_start not in loaded("dim_date"):
-        store.publish("dim_date", S.build_calendar(spark, calendar_start), [calendar_start])
-
-    # Company history: one batch per applied monthly snapshot.
-    snapshots = _dates(S.latest_snapshot_per_month(listings).select("snapshot_date").distinct(), "snapshot_date")
-    done = loaded("dim_companies")
-    fresh = [d for d in snapshots if d not in done]
-    if fresh:
-        if done and min(fresh) < max(done):
-            raise ValueError(f"refusing company snapshot {min(fresh)}: older than the latest loaded {max(done)}")
-        staged = S.stage_companies(listings, markets).checkpoint()
-        quarantined = D.quarantine_companies(staged)[1].count()
-        store.publish("dim_companies", D.build_dim_companies(staged), snapshots, quarantined)
+    if calendar_start not in store.loaded("dim_date"):
+        version = new_version()
+        _write(S.build_calendar(spark, calendar_start), store.path("dim_date", version))
+        store.record("dim_date", version, {calendar_start})
+
+    companies_changed = _load_companies(store, listings, markets)
     dim_companies = store.read("dim_companies")
+    _load_news(spark, store, news, dim_companies, companies_changed)
+    _load_prices(store, bars, dim_companies, companies_changed)
+    return load_counts(store)
 
-    # News: one batch per delivery day; the deduplicated articles feed three tables.
-    news_batches = _dates(news, "batch_date")
-    news_changed = bool(set(news_batches) - loaded("dim_news"))
-    need_sentiment = news_changed or bool(fresh) or not loaded("fact_company_sentiment")
-    need_topics = news_changed or not loaded("fact_news_topic")
-    winners = S.article_winners(news).checkpoint() if (news_changed or need_sentiment or need_topics) else None
-    if news_changed:
-        staged_news = S.project_news(winners)
-        quarantined = D.quarantine_news(staged_news)[1].count()
-        store.publish("dim_news", D.build_dim_news(staged_news), news_batches, quarantined)
-    dim_news = store.read("dim_news")
-
-    # Facts: reloaded when their input batches changed or a dimension they use was reloaded.
-    bar_batches = _dates(bars, "batch_date")
-    if set(bar_batches) - loaded("fact_stock_price") or fresh:
-        conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(bars), dim_companies, unique=True))
-        store.publish(
-            "fact_stock_price",
-            _with_year(conformed),
-            bar_batches,
-            rejected=~F.col("_fits"),
-            columns=[*FX.FACT_STOCK_PRICE_COLUMNS, "year"],
-            partition_by=["year"],
-        )
-    if need_sentiment:
-        facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(winners), dim_news, dim_companies)
-        store.publish("fact_company_sentiment", _with_year(facts), news_batches, rejects.count(), partition_by=["year"])
-    if need_topics:
-        facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(winners), dim_news)
-        store.publish("fact_news_topic", _with_year(facts), news_batches, rejects.count(), partition_by=["year"])
 
-    return load_counts(store)
+def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFrame) -> bool:
+    """Rebuild the company history when new monthly snapshots arrived; True when it changed."""
+    snapshots = _dates(S.latest_snapshot_per_month(listings).select("snapshot_date"), "snapshot_date")
+    done = store.loaded("dim_companies")
+    fresh = snapshots - done
+    if not fresh:
+        return False
+    if done and min(fresh) < max(done):
+        raise ValueError(f"refusing company snapshot {min(fresh)}: older than the latest loaded {max(done)}")
+    version = new_version()
+    staged = S.stage_companies(listings, markets).checkpoint()
+    _write(D.quarantine_companies(staged)[1], store.quarantine_path("dim_companies", version))
+    _write(D.build_dim_companies(staged), store.path("dim_companies", version))
+    store.record("dim_companies", version, snapshots)
+    return True
+
+
+def _load_news(
+    spark: SparkSession, store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, companies_changed: bool
+) -> None:
+    """Insert unseen articles with their mention and topic facts, one load folder per new batch set."""
+    new_batches = _dates(news, "batch_date") - store.loaded("dim_news")
+    if new_batches:
+        dim_version = store.current_version("dim_news") or new_version()
+        load = load_id(new_batches)
+        winners = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(new_batches)))).checkpoint()
+        ok, rejected = D.quarantine_news(S.project_news(winners))
+        dim_path = store.path("dim_news", dim_version)
+        offset = 0
+        try:
+            # Earlier loads only: this load's own folder is ignored, so a rerun rewrites it.
+            seen = spark.read.parquet(dim_path).where(F.col("load") != load)
+            ok = ok.join(seen.select("news_id"), "news_id", "left_anti")
+            offset = int(seen.agg(F.max("news_key")).first()[0] or 0)
+        except Exception as exc:
+            if not _missing(exc):
+                raise
+        keyed = assign_keys(D.news_dimension_rows(ok), ["update_at", "news_id"], "news_key", offset)
+        _write(keyed.select(*D.DIM_NEWS_COLUMNS), f"{dim_path}/load={load}")
+        _write(rejected, f"{store.quarantine_path('dim_news', dim_version)}/load={load}")
+        store.record("dim_news", dim_version, store.loaded("dim_news") | new_batches)
+        inserted = spark.read.parquet(f"{dim_path}/load={load}").select("news_id")
+        articles = winners.join(inserted, "news_id", "left_semi")
+        sentiment_version = store.current_version("fact_company_sentiment")
+        if sentiment_version and not companies_changed:
+            _write_sentiment(store, sentiment_version, load, articles, dim_companies)
+            store.record("fact_company_sentiment", sentiment_version, store.loaded("fact_company_sentiment") | new_batches)
+        topic_version = store.current_version("fact_news_topic")
+        if topic_version:
+            # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
+            orphans = rejected.select("news_id")
+            _write_topics(store, topic_version, load, winners.join(inserted.unionByName(orphans), "news_id", "left_semi"))
+            store.record("fact_news_topic", topic_version, store.loaded("fact_news_topic") | new_batches)
+
+    if companies_changed or store.current_version("fact_company_sentiment") is None:
+        _rebuild_news_facts(store, news, dim_companies, "fact_company_sentiment")
+    if store.current_version("fact_news_topic") is None:
+        _rebuild_news_facts(store, news, dim_companies, "fact_news_topic")
+
+
+def _rebuild_news_facts(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, table: str) -> None:
+    """All facts of one news table, from the winning rows of every article the dimension holds."""
+    batches = store.loaded("dim_news")
+    # The winning rows of the loaded batches are exactly the dimension's first versions;
+    # those without a publish day are the articles it refused.
+    articles = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches))))
+    version, load = new_version(), load_id(batches)
+    if table == "fact_company_sentiment":
+        _write_sentiment(store, version, load, articles, dim_companies)
+    else:
+        _write_topics(store, version, load, articles)
+    store.record(table, version, batches)
+
+
+def _write_sentiment(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_companies: DataFrame) -> None:
+    facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(articles), None, dim_companies)
+    _write(_year(facts), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
+    _write(rejects, f"{store.quarantine_path('fact_company_sentiment', version)}/load={load}")
+
+
+def _write_topics(store: WarehouseStore, version: str, load: str, articles: DataFrame) -> None:
+    facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(articles), None)
+    _write(_year(facts), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
+    _write(rejects, f"{store.quarantine_path('fact_news_topic', version)}/load={load}")
+
+
+def month_range_ms(months: list[str]) -> tuple[int, int]:
+    """Epoch-millisecond bounds, with a day of margin on each side, around the given yyyy-MM months."""
+    epoch = dt.datetime(1970, 1, 1)
+    first = dt.datetime.strptime(min(months), "%Y-%m") - dt.timedelta(days=1)
+    last = dt.datetime.strptime(max(months), "%Y-%m")
+    after = (last.replace(day=28) + dt.timedelta(days=4)).replace(day=1) + dt.timedelta(days=1)
+    return int((first - epoch).total_seconds() * 1000), int((after - epoch).total_seconds() * 1000)
+
+
+def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFrame, companies_changed: bool) -> None:
+    """Replace the price-fact months touched by new bar batches (every month after a company change)."""
+    batches = _dates(bars, "batch_date")
+    new_batches = batches - store.loaded("fact_stock_price")
+    version = store.current_version("fact_stock_price")
+    if companies_changed or version is None:
+        version, scope = new_version(), bars
+    elif new_batches:
+        fresh = bars.where(F.col("batch_date").isin(*_as_dates(new_batches)))
+        month = F.date_format(C.epoch_day("t"), "yyyy-MM")
+        months = sorted({r[0] for r in fresh.select(month).distinct().collect() if r[0] is not None})
+        if months:
+            low, high = month_range_ms(months)
+            # The range on t reaches the Parquet scan; the month test is exact.
+            scope = bars.where((F.col("t") >= low) & (F.col("t") < high)).where(month.isin(*months))
+        else:
+            scope = None
+    else:
+        return
+    if scope is not None:
+        conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
+        facts = conformed.where("_fits").select(*FX.FACT_STOCK_PRICE_COLUMNS, "year", "month")
+        _write(facts, store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
+        rejects = conformed.where(~F.col("_fits")).drop("_fits")
+        _write(rejects, store.quarantine_path("fact_stock_price", version), ["year", "month"], dynamic=True)
+    store.record("fact_stock_price", version, batches)
 
 
 def load_counts(store: WarehouseStore) -> DataFrame:
-    """Rows and quarantined rows of the latest load of each warehouse table."""
-    log = store.log()
-    latest = log.groupBy("table_name").agg(F.max_by(F.struct("row_count", "quarantined"), "loaded_at").alias("_l"))
-    return latest.select(
-        "table_name", F.col("_l.row_count").alias("row_count"), F.col("_l.quarantined").alias("quarantined")
-    ).where(F.col("table_name").isin(*WAREHOUSE_TABLES))
+    """Rows and quarantined rows of the current version of each warehouse table."""
+    rows = []
+    for table in WAREHOUSE_TABLES:
+        if store.current_version(table) is not None:
+            rows.append((table, store.read(table).count(), store.count_quarantined(table)))
+    return store.spark.createDataFrame(rows, "table_name string, row_count bigint, quarantined bigint")
