@@ -38,6 +38,7 @@ import datetime as dt
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -245,7 +246,14 @@ def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFra
 def _load_news(
     spark: SparkSession, store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, companies_changed: bool
 ) -> None:
-    """Insert unseen articles with their mention and topic facts, one load folder per new batch set."""
+    """Insert unseen articles with their mention and topic facts, one load folder per new batch set.
+
+    Sentiment facts resolved against an earlier company history are rebuilt
+    whole; facts this run creates already use the current history.
+    """
+    sentiment_version = store.current_version("fact_company_sentiment")
+    topic_version = store.current_version("fact_news_topic")
+    stale_sentiment = companies_changed and sentiment_version is not None
     new_batches = _dates(news, "batch_date") - store.loaded("dim_news")
     if new_batches:
         dim_version = store.current_version("dim_news") or new_version()
@@ -267,22 +275,18 @@ def _load_news(
         _write(rejected, f"{store.quarantine_path('dim_news', dim_version)}/load={load}")
         store.record("dim_news", dim_version, store.loaded("dim_news") | new_batches)
         inserted = spark.read.parquet(f"{dim_path}/load={load}").select("news_id")
-        articles = winners.join(inserted, "news_id", "left_semi")
-        sentiment_version = store.current_version("fact_company_sentiment")
-        if sentiment_version and not companies_changed:
+        if not stale_sentiment:
+            sentiment_version = sentiment_version or new_version()
+            articles = winners.join(inserted, "news_id", "left_semi")
             _write_sentiment(store, sentiment_version, load, articles, dim_companies)
             store.record("fact_company_sentiment", sentiment_version, store.loaded("fact_company_sentiment") | new_batches)
-        topic_version = store.current_version("fact_news_topic")
-        if topic_version:
-            # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
-            orphans = rejected.select("news_id")
-            _write_topics(store, topic_version, load, winners.join(inserted.unionByName(orphans), "news_id", "left_semi"))
-            store.record("fact_news_topic", topic_version, store.loaded("fact_news_topic") | new_batches)
-
-    if companies_changed or store.current_version("fact_company_sentiment") is None:
+        topic_version = topic_version or new_version()
+        # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
+        topic_articles = winners.join(inserted.unionByName(rejected.select("news_id")), "news_id", "left_semi")
+        _write_topics(store, topic_version, load, topic_articles)
+        store.record("fact_news_topic", topic_version, store.loaded("fact_news_topic") | new_batches)
+    if stale_sentiment:
         _rebuild_news_facts(store, news, dim_companies, "fact_company_sentiment")
-    if store.current_version("fact_news_topic") is None:
-        _rebuild_news_facts(store, news, dim_companies, "fact_news_topic")
 
 
 def _rebuild_news_facts(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, table: str) -> None:
@@ -340,11 +344,14 @@ def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFram
     else:
         return
     if scope is not None:
+        # Persisted so the fact and quarantine writes share one pass over the bars.
         conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
+        conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
         facts = conformed.where("_fits").select(*FX.FACT_STOCK_PRICE_COLUMNS, "year", "month")
         _write(facts, store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
         rejects = conformed.where(~F.col("_fits")).drop("_fits")
         _write(rejects, store.quarantine_path("fact_stock_price", version), ["year", "month"], dynamic=True)
+        conformed.unpersist()
     store.record("fact_stock_price", version, batches)
 
 
