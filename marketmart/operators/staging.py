@@ -238,8 +238,8 @@ def article_winners(raw: DataFrame) -> DataFrame:
     The earliest batch wins, then the lowest overall score, then the smallest
     (title, url, summary, source) with NULLs last.
     """
-    # Scalar columns only: the nested lists stay out of the sort so a query that
-    # needs mentions never reads topics (and the other way round).
+    # The nested lists end the order only to break ties between copies that agree
+    # on every scalar column, so the same input always keeps the same article.
     order = [
         F.col("batch_date").asc_nulls_last(),
         F.col("overall_sentiment_score").asc_nulls_last(),
@@ -250,6 +250,9 @@ def article_winners(raw: DataFrame) -> DataFrame:
         F.col("overall_sentiment_label").asc_nulls_last(),
         F.col("source_domain").asc_nulls_last(),
         F.col("category_within_source").asc_nulls_last(),
+        F.col("authors").asc_nulls_last(),
+        F.col("topics").asc_nulls_last(),
+        F.col("ticker_sentiment").asc_nulls_last(),
     ]
     return keep_first(identify_articles(raw), ["news_id"], order)
 
@@ -422,7 +425,8 @@ QUALIFY row_number() OVER (
     ORDER BY batch_date ASC NULLS LAST, overall_sentiment_score ASC NULLS LAST, title ASC NULLS LAST,
              url ASC NULLS LAST, summary ASC NULLS LAST, source ASC NULLS LAST,
              overall_sentiment_label ASC NULLS LAST, source_domain ASC NULLS LAST,
-             category_within_source ASC NULLS LAST
+             category_within_source ASC NULLS LAST, authors ASC NULLS LAST, topics ASC NULLS LAST,
+             ticker_sentiment ASC NULLS LAST
 ) = 1
 """
 
@@ -457,3 +461,14 @@ FROM (
 )
 WHERE tp IS NOT NULL
 """
+
+CALENDAR_FROM_BARS_SQL = """
+WITH s AS (SELECT make_date(CAST(year(min(batch_date)) AS BIGINT), 1, 1) AS start FROM daily_bars),
+d AS (SELECT CAST(start + CAST(i AS INTEGER) AS DATE) AS full_date FROM s, range(1095) AS t(i))
+SELECT CAST(strftime(full_date, '%Y%m%d') AS INTEGER) AS day_key, full_date,
+       CAST(day(full_date) AS INTEGER) AS day, CAST(month(full_date) AS INTEGER) AS month,
+       CAST(year(full_date) AS INTEGER) AS year, CAST(quarter(full_date) AS INTEGER) AS quarter,
+       CAST(weekofyear(full_date) AS INTEGER) AS week_of_year, CAST(dayofweek(full_date) + 1 AS INTEGER) AS day_of_week,
+       dayname(full_date) AS day_name
+FROM d
+"""
