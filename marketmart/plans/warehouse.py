@@ -8,8 +8,8 @@ Layout under the warehouse root::
     dim_news/v=<version>/load=<load>/         one folder per load of new articles
     fact_company_sentiment/v=<version>/load=<load>/year=YYYY/
     fact_news_topic/v=<version>/load=<load>/year=YYYY/
-    fact_stock_price/v=<version>/year=YYYY/month=MM/
-    _quarantine/<table>/v=<version>/...       rows set aside, same layout
+    fact_stock_price/v=<version>/year=YYYY/month=MM/   rows set aside flagged ``quarantined``
+    _quarantine/<table>/v=<version>/...       rows set aside by the other tables
 
 How each table grows:
 
@@ -38,7 +38,6 @@ import datetime as dt
 import hashlib
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,6 +68,9 @@ TABLE_COLUMNS = {
     "fact_news_topic": FX.FACT_NEWS_TOPIC_COLUMNS,
 }
 
+# Tables whose rejected rows live beside the loaded ones, flagged ``quarantined``.
+FLAGGED_TABLES = {"fact_stock_price"}
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -133,13 +135,21 @@ class WarehouseStore:
         record = self.latest(table)
         return record["version"] if record is not None else None
 
-    def read(self, table: str) -> DataFrame:
+    def _version_rows(self, table: str) -> DataFrame:
         version = self.current_version(table)
         if version is None:
             raise LookupError(f"{table} has not been loaded")
-        return self.spark.read.parquet(self.path(table, version)).select(*TABLE_COLUMNS[table])
+        return self.spark.read.parquet(self.path(table, version))
+
+    def read(self, table: str) -> DataFrame:
+        rows = self._version_rows(table)
+        if table in FLAGGED_TABLES:
+            rows = rows.where(~F.col("quarantined"))
+        return rows.select(*TABLE_COLUMNS[table])
 
     def count_quarantined(self, table: str) -> int:
+        if table in FLAGGED_TABLES:
+            return self._version_rows(table).where(F.col("quarantined")).count()
         version = self.current_version(table)
         try:
             return self.spark.read.parquet(self.quarantine_path(table, version)).count()
@@ -344,14 +354,11 @@ def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFram
     else:
         return
     if scope is not None:
-        # Persisted so the fact and quarantine writes share one pass over the bars.
+        # Facts and the rows set aside share each month partition, told apart by
+        # ``quarantined``, so replacing a month replaces both together.
         conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
-        conformed = conformed.persist(StorageLevel.MEMORY_AND_DISK)
-        facts = conformed.where("_fits").select(*FX.FACT_STOCK_PRICE_COLUMNS, "year", "month")
-        _write(facts, store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
-        rejects = conformed.where(~F.col("_fits")).drop("_fits")
-        _write(rejects, store.quarantine_path("fact_stock_price", version), ["year", "month"], dynamic=True)
-        conformed.unpersist()
+        rows = conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, (~F.col("_fits")).alias("quarantined"), "year", "month")
+        _write(rows, store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
     store.record("fact_stock_price", version, batches)
 
 
