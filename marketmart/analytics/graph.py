@@ -45,7 +45,14 @@ def _both_directions(edges: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node with the smallest node of its component (min-label propagation)."""
+    """Label every node with the smallest node of its component.
+
+    Each round takes the smallest label among a node's neighbours, then jumps
+    pointers (a node adopts its label's own label).  Labels are always nodes
+    of the same component and only decrease, so the result is exact; the jump
+    makes long chains converge in about log(diameter) rounds instead of one
+    round per hop.
+    """
     spark = edges.sparkSession
     work_root(spark)
     directed = _both_directions(edges).select("src", "dst").checkpoint()
@@ -55,9 +62,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             F.col("dst").alias("node"), F.col("label").alias("proposal")
         )
         best = proposals.groupBy("node").agg(F.min("proposal").alias("proposal"))
-        updated = labels.join(best, "node", "left").select(
+        spread = labels.join(best, "node", "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("proposal"), F.col("label"))).alias("label")
         )
+        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        updated = spread.join(parents, "label", "left").select(
+            "node", F.least(F.col("label"), F.coalesce(F.col("_grand"), F.col("label"))).alias("label")
+        )
         updated = updated.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else updated.cache()
         changed = (
             updated.join(labels.withColumnRenamed("label", "_old"), "node")

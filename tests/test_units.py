@@ -337,3 +337,16 @@ def test_yearly_equals_quarterly_rolled_up(spark, sf001):
     y = jobs.yearly_ohlc(spark, sf001).select("company_id", F.col("period_start").alias("y"), F.col("volume").alias("v"),
                                                F.col("trading_days").alias("d"), F.col("high_price").alias("h"))
     assert sorted(map(tuple, q.collect())) == sorted(map(tuple, y.collect()))
+
+
+def test_connected_components_long_chain(spark):
+    from marketmart.analytics.graph import connected_components
+
+    # A made-up 60-node chain (in shuffled order) and a separate triangle.
+    chain = [(f"n{i:03d}", f"n{i + 1:03d}") for i in range(59)]
+    chain = chain[30:] + chain[:30]
+    triangle = [("x1", "x2"), ("x2", "x3"), ("x1", "x3")]
+    edges = spark.createDataFrame([(a, b, 1) for a, b in chain + triangle], "a string, b string, weight int")
+    labels = {r["node"]: r["label"] for r in connected_components(edges).collect()}
+    assert all(labels[f"n{i:03d}"] == "n000" for i in range(60))
+    assert {labels["x1"], labels["x2"], labels["x3"]} == {"x1"}
