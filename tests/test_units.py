@@ -223,6 +223,12 @@ def test_unwrap_responses_shapes(spark):
     out = R.unwrap_responses(df).orderBy("response_id", "position").collect()
     assert [(r["response_id"], r["position"]) for r in out] == [(1, 0), (1, 1), (4, 0)]
     assert out[0]["record"] == '{"T":"AA","t":1,"c":1.5}'
+    odd = spark.createDataFrame(
+        [(9, "companies", dt.date(2025, 4, 18), dt.datetime(2025, 4, 18, 1), 200, '[{"b": 1, "a": 2}, "x", null, 3]')],
+        "response_id bigint, feed string, request_date date, requested_at timestamp, http_status int, body string",
+    )
+    got = [r["record"] for r in R.unwrap_responses(odd).orderBy("position").collect()]
+    assert got == ['{"b":1,"a":2}', '"x"', "null", "3"]
     typed = R.typed_records(R.unwrap_responses(df), "bars").orderBy("position").collect()
     assert [(r["ticker"], r["t"]) for r in typed] == [("AA", 1), ("BB", 2)]
 
