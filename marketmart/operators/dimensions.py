@@ -220,6 +220,51 @@ def scd2_merge(dim: DataFrame | None, batch: DataFrame, offset: int, null_safe:
     return expired.unionByName(keyed.select(*DIM_COMPANY_COLUMNS)), classified
 
 
+def scd2_merge_months(dim: DataFrame | None, staged: DataFrame, offset: int, null_safe: bool = True) -> DataFrame:
+    """Apply several staged months at once; equal to applying them one by one with ``scd2_merge``.
+
+    Every month in ``staged`` must be later than the versions in ``dim``.  The
+    current version of each company and region seeds the comparison, so the
+    first new month is compared with what the dimension holds, and later months
+    with the month before them, as in the whole-history build.
+    """
+    ok, _ = quarantine_companies(staged)
+    attrs = [c for c in DIM_COMPANY_COLUMNS if c not in ("company_key", "effective_date", "end_date", "is_current")]
+    rows = ok.select(*attrs, "snapshot_date", F.lit(False).alias("_seed"))
+    if dim is not None:
+        seed = current_rows(dim).select(*attrs, F.to_date("effective_date").alias("snapshot_date"), F.lit(True).alias("_seed"))
+        rows = seed.unionByName(rows)
+    w = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("snapshot_date")
+    current = [F.col(c) for c in TRACKED_COMPANY_ATTRIBUTES]
+    previous = [F.lag(c).over(w) for c in TRACKED_COMPANY_ATTRIBUTES]
+    changed = null_safe_changed(current, previous) if null_safe else plain_changed(current, previous)
+    opens = F.lag(F.lit(1)).over(w).isNull() | changed
+    starts = rows.withColumn("_opens", opens).where(F.col("_opens") & ~F.col("_seed"))
+    starts = starts.withColumn("effective_date", C.midnight("snapshot_date"))
+    v = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("effective_date")
+    versions = starts.withColumn("end_date", F.lead("effective_date").over(v)).withColumn(
+        "is_current", F.col("end_date").isNull()
+    )
+    keyed = assign_keys(versions, ["effective_date", "company_id", "company_region_name"], "company_key", offset)
+    new_rows = keyed.select(*DIM_COMPANY_COLUMNS)
+    if dim is None:
+        return new_rows
+    first_new = versions.groupBy(*COMPANY_BUSINESS_KEY).agg(F.min("effective_date").alias("_next"))
+    flagged = dim.join(first_new, COMPANY_BUSINESS_KEY, "left")
+    expire = F.col("is_current") & F.col("_next").isNotNull()
+    expired = flagged.select(
+        *[
+            F.when(expire, F.col("_next")).otherwise(F.col("end_date")).alias("end_date")
+            if c == "end_date"
+            else F.when(expire, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
+            if c == "is_current"
+            else F.col(c)
+            for c in DIM_COMPANY_COLUMNS
+        ]
+    )
+    return expired.unionByName(new_rows)
+
+
 def _dim_company_schema(batch: DataFrame):
     from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 

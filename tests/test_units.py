@@ -356,3 +356,17 @@ def test_connected_components_long_chain(spark):
     labels = {r["node"]: r["label"] for r in connected_components(edges).collect()}
     assert all(labels[f"n{i:03d}"] == "n000" for i in range(60))
     assert {labels["x1"], labels["x2"], labels["x3"]} == {"x1"}
+
+
+def test_scd2_merge_months_equals_whole_history(spark, sf001):
+    from marketmart.plans.inputs import Warehouse
+
+    staged = Warehouse(spark, sf001).staged_companies.checkpoint()
+    whole = D.build_dim_companies(staged)
+    early = staged.where(F.col("snapshot_date") < F.lit(dt.date(2024, 9, 1)))
+    late = staged.where(F.col("snapshot_date") >= F.lit(dt.date(2024, 9, 1)))
+    first = D.scd2_merge_months(None, early, 0).checkpoint()
+    offset = int(first.agg(F.max("company_key")).first()[0] or 0)
+    both = D.scd2_merge_months(first, late, offset)
+    cols = D.DIM_COMPANY_COLUMNS
+    assert sorted(tuple(r[c] for c in cols) for r in both.collect()) == sorted(tuple(r[c] for c in cols) for r in whole.collect())
