@@ -194,7 +194,7 @@ def scd2_merge(dim: DataFrame | None, batch: DataFrame, offset: int, null_safe:
     ok, _ = quarantine_companies(batch)
     spark = batch.sparkSession
     if dim is None:
-        dim = spark.createDataFrame([], _dim_company_schema(batch))
+        dim = spark.createDataFrame([], dim_company_schema(batch))
     classified = scd2_classify(ok, dim, null_safe)
     as_of = C.midnight("snapshot_date")
     inserts = classified.where(F.col("change") != "unchanged").select(
@@ -265,7 +265,8 @@ def scd2_merge_months(dim: DataFrame | None, staged: DataFrame, offset: int, nul
     return expired.unionByName(new_rows)
 
 
-def _dim_company_schema(batch: DataFrame):
+def dim_company_schema(batch: DataFrame):
+    """The company dimension's schema, with attribute types taken from staged companies."""
     from pyspark.sql.types import BooleanType, LongType, StructField, StructType, TimestampType
 
     fields = {f.name: f.dataType for f in batch.schema.fields}
