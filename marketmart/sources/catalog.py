@@ -39,7 +39,7 @@ RESET_TABLES = ("fact_stock_price", "fact_company_sentiment", "fact_news_topic",
 
 def create_star_schema(spark: SparkSession, database: str, location: str, reset: bool = False) -> list[str]:
     """Create the warehouse tables that do not exist yet; returns the table names."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/_database'")
     if reset:
         for table in RESET_TABLES:
             spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
