@@ -80,7 +80,7 @@ def sentiment_distribution(dim_news: DataFrame) -> DataFrame:
         F.col("news_source").alias("source"), F.col("news_overall_sentiment_label").alias("label")
     ).agg(F.count(F.lit(1)).alias("articles"))
     per_source = Window.partitionBy("source")
-    return counts.withColumn("share", F.col("articles") / F.sum("articles").over(per_source))
+    return counts.withColumn("share", F.try_divide(F.col("articles"), F.sum("articles").over(per_source)))
 
 
 def daily_company_sentiment(fact_company_sentiment: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def pearson(x: str, y: str, w: Window):
     n = F.count(xs).over(w)
     sx, sy = F.stddev_pop(xs).over(w), F.stddev_pop(ys).over(w)
     cov = F.covar_pop(xs, ys).over(w)
-    return F.when((n >= 3) & (sx > 0) & (sy > 0), cov / (sx * sy))
+    return F.when((n >= 3) & (sx > 0) & (sy > 0), F.try_divide(cov, sx * sy))
 
 
 def news_price_impact(fact_company_sentiment: DataFrame, prices: DataFrame, h: int = 1) -> DataFrame:
