@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import digest, language, mixing, packing, secret_scan, simhash
+from marketmart.llm import digest, katz, language, mixing, packing, repeats, secret_scan, simhash, spherical, toxicity
 from marketmart.llm.common import fold, table
 
 
@@ -43,3 +43,29 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
     return packing.pack_documents(table(spark, folder, "documents"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages of 400 bytes or more that repeat anywhere in the documents."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Link all embeddings of one label whose cosine is at least 0.93, and group them."""
+    return spherical.near_duplicates(table(spark, folder, "embeddings"))
+
+
+def score_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model of six sevenths of them."""
+    held_out = fold("doc_id", 7) == 2
+    scores = katz.score(table(spark, folder, "documents"), ~held_out)
+    return scores.select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by its nearest neighbours among four fifths of the labelled ones."""
+    docs, held_out = table(spark, folder, "documents"), fold("doc_id", 5) == 0
+    index = toxicity.build_index(docs, table(spark, folder, "labels").filter(~held_out))
+    return toxicity.score_documents(docs.select("doc_id", held_out.alias("held_out"), "text"), index).drop("text")
