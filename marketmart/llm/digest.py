@@ -72,7 +72,7 @@ def with_following(docs: DataFrame, order: str) -> DataFrame:
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = docs.approxQuantile(order, [k / ranges for k in range(1, ranges)], 0.1 / ranges)
-    splits = [-math.inf, *sorted(set(found)), math.inf]
+    splits = [-math.inf, *(sorted(set(found)) or [0.0]), math.inf]
     dealt = (
         Bucketizer(splits=splits, inputCol="order_value", outputCol="range_value", handleInvalid="keep")
         .transform(docs.withColumn("order_value", F.col(order).cast("double")))

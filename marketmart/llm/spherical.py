@@ -22,7 +22,7 @@ from marketmart.llm.common import saved
 from marketmart.llm.components import components
 
 COSINE = 0.93
-FILTERS = 48  # that a vector passes on average
+FILTERS = 64  # that a vector passes on average
 _MEETING = 1500  # vectors compared in one piece
 
 
