@@ -9,6 +9,8 @@ recomputes the last few rounds.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round takes the smallest label among a node's neighbours, then jumps
@@ -57,7 +59,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     work_root(spark)
     directed = _both_directions(edges).select("src", "dst").checkpoint()
     labels = directed.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         proposals = directed.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("proposal")
         )
@@ -90,12 +92,12 @@ def comention_components(article_winners: DataFrame, min_articles: int = 3) -> D
     return labels.join(sizes, "label").select(F.col("node").alias("ticker"), F.col("label").alias("component"), "component_size")
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, max_rounds: int = 1000) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Weighted PageRank on an undirected weighted graph; ranks sum to 1.
 
     Each node splits its rank over its neighbours in proportion to edge
     weight; the teleport share is uniform.  Iterates until the L1 change
-    falls below ``tolerance``.
+    falls below ``tolerance``, which it always does: each round shrinks it by ``damping``.
     """
     spark = edges.sparkSession
     work_root(spark)
@@ -110,7 +112,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9, m
         return spark.createDataFrame([], "ticker string, rank double")
     ranks = nodes.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     teleport = (1.0 - damping) / n
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         flow = transitions.join(ranks.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.sum(F.col("p") * F.col("rank")).alias("_in")
         )

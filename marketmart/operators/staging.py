@@ -232,11 +232,16 @@ def identify_articles(raw: DataFrame) -> DataFrame:
     return raw.withColumn("news_id", C.article_id()).withColumn("news_day_key", C.publish_day_key("time_published"))
 
 
-def article_winners(raw: DataFrame) -> DataFrame:
+NESTED_ARTICLE_COLUMNS = ["authors", "topics", "ticker_sentiment"]
+
+
+def article_winners(raw: DataFrame, nested: bool = True) -> DataFrame:
     """One raw article row per content id, nested lists kept.
 
     The earliest batch wins, then the lowest overall score, then the smallest
-    (title, url, summary, source) with NULLs last.
+    (title, url, summary, source) with NULLs last.  Callers that use none of the
+    nested lists pass ``nested=False``: the lists then take no part in the order, so
+    neither the scan nor the shuffle carries them, and all other columns stay the same.
     """
     # The nested lists end the order only to break ties between copies that agree
     # on every scalar column, so the same input always keeps the same article.
@@ -250,9 +255,7 @@ def article_winners(raw: DataFrame) -> DataFrame:
         F.col("overall_sentiment_label").asc_nulls_last(),
         F.col("source_domain").asc_nulls_last(),
         F.col("category_within_source").asc_nulls_last(),
-        F.col("authors").asc_nulls_last(),
-        F.col("topics").asc_nulls_last(),
-        F.col("ticker_sentiment").asc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in NESTED_ARTICLE_COLUMNS if nested],
     ]
     return keep_first(identify_articles(raw), ["news_id"], order)
 

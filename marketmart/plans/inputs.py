@@ -78,8 +78,8 @@ class Warehouse:
 
     @cached_property
     def news_rows(self) -> DataFrame:
-        """The news dimension's rows without keys: analyses use this, so no key is built."""
-        return D.loaded_news(self.staged_news)
+        """The news dimension's rows for analyses: without keys, and not to be used for its authors."""
+        return D.loaded_news(S.project_news(S.article_winners(self.raw("news_articles"), nested=False))).drop("news_authors")
 
     # Mentions and topics come from the same staged articles as the news
     # dimension, so the facts need no membership join against it.

@@ -226,6 +226,11 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     return Q.late_arrivals(w.raw("daily_bars"), w.raw("news_articles"))
 
 
+def calendar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays, trading days and silent weekdays per month."""
+    return Q.calendar_coverage(Warehouse(spark, root).raw("daily_bars"))
+
+
 def duplicate_articles(spark: SparkSession, root: str) -> DataFrame:
     """Articles delivered more than once."""
     return Q.duplicate_articles(Warehouse(spark, root).raw("news_articles"))

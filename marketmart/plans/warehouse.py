@@ -20,16 +20,20 @@ How each table grows:
   loaded yet (a pushed-down ``batch_date`` filter), keeps the articles whose
   content id the dimension does not hold, and writes them with their mention
   and topic facts to a folder named after the load's batches.  Rerunning the
-  same load overwrites that folder and ignores it in the uniqueness check, so
-  a stop at any point is repaired by running again.
+  same load overwrites that folder.  Only load folders that the log names are
+  read, so what a stopped load left behind never counts.
 * Price facts are partitioned by year and month.  A load recomputes only the
   months its bars fall in, from the raw bars of those months (a pushed-down
   range on ``t``), and replaces exactly those partitions.
-* A new company snapshot can change which company a ticker means on any day,
-  so it triggers a full rebuild of the company-keyed facts into new versions.
-
-Readers use the version recorded last in the log; a version is only recorded
-after its data is written.
+* A new company snapshot can change which company a ticker means on any day.
+  Company-keyed facts record the company version they were built with and are
+  rebuilt into a new version when it is no longer the current one.
+* A company snapshot older than the latest loaded one comes too late for the
+  history: its rows are set aside and the load carries on without it.
+
+Each table's work follows from its own log record, and a record is written only
+after the data it names.  So a load may stop anywhere: running it again does what
+is missing.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +81,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("batches", T.ArrayType(T.StringType())),
+        T.StructField("loads", T.ArrayType(T.StringType())),
+        T.StructField("companies", T.StringType()),
         T.StructField("loaded_at", T.TimestampType()),
     ]
 )
@@ -139,7 +146,16 @@ class WarehouseStore:
         version = self.current_version(table)
         if version is None:
             raise LookupError(f"{table} has not been loaded")
-        return self.spark.read.parquet(self.path(table, version))
+        return self._recorded_loads(table, self.spark.read.parquet(self.path(table, version)))
+
+    def loads(self, table: str) -> list[str]:
+        """The load folders that make up the current version (none for tables without them)."""
+        record = self.latest(table)
+        return list(record["loads"] or []) if record is not None else []
+
+    def _recorded_loads(self, table: str, rows: DataFrame) -> DataFrame:
+        loads = self.loads(table)
+        return rows.where(F.col("load").isin(loads)) if loads else rows
 
     def read(self, table: str) -> DataFrame:
         rows = self._version_rows(table)
@@ -152,15 +168,20 @@ class WarehouseStore:
             return self._version_rows(table).where(F.col("quarantined")).count()
         version = self.current_version(table)
         try:
-            return self.spark.read.parquet(self.quarantine_path(table, version)).count()
+            return self._recorded_loads(table, self.spark.read.parquet(self.quarantine_path(table, version))).count()
         except Exception as exc:
             if _missing(exc):
                 return 0
             raise
 
-    def record(self, table: str, version: str, batches: set[str]) -> None:
-        """Record a loaded version (after its data is written)."""
-        row = (table, version, sorted(batches), dt.datetime.now())
+    def record(
+        self, table: str, version: str, batches: set[str], loads: list[str] | None = None, companies: str | None = None
+    ) -> None:
+        """Record a loaded version (after its data is written).
+
+        ``loads`` names its load folders, ``companies`` the company version its rows refer to.
+        """
+        row = (table, version, sorted(batches), loads, companies, dt.datetime.now())
         self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
         self._records()[table] = dict(zip(LOG_SCHEMA.names, row))
 
@@ -229,99 +250,96 @@ def load_warehouse(
         _write(S.build_calendar(spark, calendar_start), store.path("dim_date", version))
         store.record("dim_date", version, {calendar_start})
 
-    companies_changed = _load_companies(store, listings, markets)
+    _load_companies(store, listings, markets)
     dim_companies = store.read("dim_companies")
-    _load_news(spark, store, news, dim_companies, companies_changed)
-    _load_prices(store, bars, dim_companies, companies_changed)
+    _load_news(store, news, dim_companies)
+    _load_prices(store, bars, dim_companies)
     return load_counts(store)
 
 
-def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFrame) -> bool:
-    """Rebuild the company history when new monthly snapshots arrived; True when it changed."""
+def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFrame) -> None:
+    """Rebuild the company history when new monthly snapshots arrived."""
     snapshots = _dates(S.latest_snapshot_per_month(listings).select("snapshot_date"), "snapshot_date")
     done = store.loaded("dim_companies")
-    fresh = snapshots - done
-    if not fresh:
-        return False
-    if done and min(fresh) < max(done):
-        raise ValueError(f"refusing company snapshot {min(fresh)}: older than the latest loaded {max(done)}")
+    late = {day for day in snapshots - done if done and day < max(done)}
+    if late:
+        warnings.warn(f"company snapshots set aside, older than the latest loaded {max(done)}: {sorted(late)}", stacklevel=2)
+        aside = listings.where(F.col("snapshot_date").isin(*_as_dates(late)))
+        _write(aside, f"{store.root}/_quarantine/late_company_snapshots")
+        listings = listings.where(~F.coalesce(F.col("snapshot_date").isin(*_as_dates(late)), F.lit(False)))
+    if not snapshots - done - late:
+        return
     version = new_version()
     staged = S.stage_companies(listings, markets).checkpoint()
     _write(D.quarantine_companies(staged)[1], store.quarantine_path("dim_companies", version))
     _write(D.build_dim_companies(staged), store.path("dim_companies", version))
-    store.record("dim_companies", version, snapshots)
-    return True
+    store.record("dim_companies", version, snapshots - late)
 
 
-def _load_news(
-    spark: SparkSession, store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, companies_changed: bool
-) -> None:
-    """Insert unseen articles with their mention and topic facts, one load folder per new batch set.
+def _load_news(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame) -> None:
+    """Insert unseen articles, then bring the mention and topic facts up to the same batches.
 
-    Sentiment facts resolved against an earlier company history are rebuilt
-    whole; facts this run creates already use the current history.
+    Facts that stood level with the dimension and refer to the current companies only get
+    the new articles.  All others (never loaded, left behind by a stopped load, or built with
+    an earlier company history) are rebuilt from every loaded batch.
     """
-    sentiment_version = store.current_version("fact_company_sentiment")
-    topic_version = store.current_version("fact_news_topic")
-    stale_sentiment = companies_changed and sentiment_version is not None
-    new_batches = _dates(news, "batch_date") - store.loaded("dim_news")
+    before = store.loaded("dim_news")
+    new_batches = _dates(news, "batch_date") - before
+    winners, load, articles = None, load_id(new_batches), {}
     if new_batches:
-        dim_version = store.current_version("dim_news") or new_version()
-        load = load_id(new_batches)
         winners = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(new_batches)))).checkpoint()
-        ok, rejected = D.quarantine_news(S.project_news(winners))
-        dim_path = store.path("dim_news", dim_version)
-        offset = 0
-        try:
-            # Earlier loads only: this load's own folder is ignored, so a rerun rewrites it.
-            seen = spark.read.parquet(dim_path).where(F.col("load") != load)
-            ok = ok.join(seen.select("news_id"), "news_id", "left_anti")
-            offset = int(seen.agg(F.max("news_key")).first()[0] or 0)
-        except Exception as exc:
-            if not _missing(exc):
-                raise
-        keyed = assign_keys(D.news_dimension_rows(ok), ["update_at", "news_id"], "news_key", offset)
-        _write(keyed.select(*D.DIM_NEWS_COLUMNS), f"{dim_path}/load={load}")
-        _write(rejected, f"{store.quarantine_path('dim_news', dim_version)}/load={load}")
-        store.record("dim_news", dim_version, store.loaded("dim_news") | new_batches)
-        inserted = spark.read.parquet(f"{dim_path}/load={load}").select("news_id")
-        if not stale_sentiment:
-            sentiment_version = sentiment_version or new_version()
-            articles = winners.join(inserted, "news_id", "left_semi")
-            _write_sentiment(store, sentiment_version, load, articles, dim_companies)
-            store.record("fact_company_sentiment", sentiment_version, store.loaded("fact_company_sentiment") | new_batches)
-        topic_version = topic_version or new_version()
+        inserted, rejected = _insert_news(store, winners, new_batches, load)
         # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
-        topic_articles = winners.join(inserted.unionByName(rejected.select("news_id")), "news_id", "left_semi")
-        _write_topics(store, topic_version, load, topic_articles)
-        store.record("fact_news_topic", topic_version, store.loaded("fact_news_topic") | new_batches)
-    if stale_sentiment:
-        _rebuild_news_facts(store, news, dim_companies, "fact_company_sentiment")
-
-
-def _rebuild_news_facts(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame, table: str) -> None:
-    """All facts of one news table, from the winning rows of every article the dimension holds."""
-    batches = store.loaded("dim_news")
-    # The winning rows of the loaded batches are exactly the dimension's first versions;
-    # those without a publish day are the articles it refused.
-    articles = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches))))
-    version, load = new_version(), load_id(batches)
-    if table == "fact_company_sentiment":
-        _write_sentiment(store, version, load, articles, dim_companies)
-    else:
-        _write_topics(store, version, load, articles)
-    store.record(table, version, batches)
+        articles = {
+            "fact_company_sentiment": winners.join(inserted, "news_id", "left_semi"),
+            "fact_news_topic": winners.join(inserted.unionByName(rejected.select("news_id")), "news_id", "left_semi"),
+        }
+    batches, companies = store.loaded("dim_news"), store.current_version("dim_companies")
+    for table, of_companies in (("fact_company_sentiment", companies), ("fact_news_topic", None)):
+        record = store.latest(table)
+        current = record is not None and record["companies"] == of_companies
+        if current and set(record["batches"]) == batches:
+            continue
+        if current and set(record["batches"]) == before:
+            version, loads, rows, name = record["version"], store.loads(table), articles[table], load
+        else:
+            # The winning rows of the loaded batches are exactly the dimension's first versions;
+            # those without a publish day are the articles it refused.
+            every = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches))))
+            version, loads, rows, name = new_version(), [], every, load_id(batches)
+        if table == "fact_company_sentiment":
+            _write_sentiment(store, version, name, rows, dim_companies)
+        else:
+            _write_topics(store, version, name, rows)
+        store.record(table, version, batches, [*loads, name], of_companies)
+
+
+def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str], load: str) -> tuple[DataFrame, DataFrame]:
+    """Write the articles the dimension lacks; returns their ids, and the rows it refuses."""
+    version = store.current_version("dim_news") or new_version()
+    ok, rejected = D.quarantine_news(S.project_news(winners))
+    offset = 0
+    if store.current_version("dim_news") is not None:
+        seen = store.read("dim_news")
+        ok = ok.join(seen.select("news_id"), "news_id", "left_anti")
+        offset = int(seen.agg(F.max("news_key")).first()[0] or 0)
+    keyed = assign_keys(D.news_dimension_rows(ok), ["update_at", "news_id"], "news_key", offset)
+    folder = f"{store.path('dim_news', version)}/load={load}"
+    _write(keyed.select(*D.DIM_NEWS_COLUMNS), folder)
+    _write(rejected, f"{store.quarantine_path('dim_news', version)}/load={load}")
+    store.record("dim_news", version, store.loaded("dim_news") | new_batches, [*store.loads("dim_news"), load])
+    return store.spark.read.parquet(folder).select("news_id"), rejected
 
 
 def _write_sentiment(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_companies: DataFrame) -> None:
     facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(articles), None, dim_companies)
-    _write(_year(facts), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
+    _write(_year(facts).hint("rebalance", "year"), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
     _write(rejects, f"{store.quarantine_path('fact_company_sentiment', version)}/load={load}")
 
 
 def _write_topics(store: WarehouseStore, version: str, load: str, articles: DataFrame) -> None:
     facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(articles), None)
-    _write(_year(facts), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
+    _write(_year(facts).hint("rebalance", "year"), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
     _write(rejects, f"{store.quarantine_path('fact_news_topic', version)}/load={load}")
 
 
@@ -334,12 +352,13 @@ def month_range_ms(months: list[str]) -> tuple[int, int]:
     return int((first - epoch).total_seconds() * 1000), int((after - epoch).total_seconds() * 1000)
 
 
-def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFrame, companies_changed: bool) -> None:
+def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFrame) -> None:
     """Replace the price-fact months touched by new bar batches (every month after a company change)."""
     batches = _dates(bars, "batch_date")
     new_batches = batches - store.loaded("fact_stock_price")
-    version = store.current_version("fact_stock_price")
-    if companies_changed or version is None:
+    record, companies = store.latest("fact_stock_price"), store.current_version("dim_companies")
+    version = record["version"] if record is not None else None
+    if record is None or record["companies"] != companies:
         version, scope = new_version(), bars
     elif new_batches:
         fresh = bars.where(F.col("batch_date").isin(*_as_dates(new_batches)))
@@ -358,8 +377,8 @@ def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFram
         # ``quarantined``, so replacing a month replaces both together.
         conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
         rows = conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, (~F.col("_fits")).alias("quarantined"), "year", "month")
-        _write(rows, store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
-    store.record("fact_stock_price", version, batches)
+        _write(rows.hint("rebalance", "year", "month"), store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
+    store.record("fact_stock_price", version, batches, companies=companies)
 
 
 def load_counts(store: WarehouseStore) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketmart.analytics import models
 from marketmart.functions import columns as C
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
 from marketmart.operators import quality as Q
 from marketmart.operators import staging as S
 from marketmart.operators.keys import assign_keys
+from marketmart.plans import jobs
 from marketmart.sources import responses as R
 
 
@@ -370,3 +372,35 @@ def test_scd2_merge_months_equals_whole_history(spark, sf001):
     both = D.scd2_merge_months(first, late, offset)
     cols = D.DIM_COMPANY_COLUMNS
     assert sorted(tuple(r[c] for c in cols) for r in both.collect()) == sorted(tuple(r[c] for c in cols) for r in whole.collect())
+
+
+def test_calendar_coverage_lists_silent_weekdays(spark):
+    """Bars on Friday 2025-01-03 and Tuesday 2025-03-04: February has none, and only dates between them count."""
+    noon = [1735923600000, 1735923600000, 1741107600000]  # New York noon of both days, the first twice
+    bars = spark.createDataFrame([("A", t) for t in noon], "ticker string, t long")
+    rows = {str(r["month_start"]): r for r in Q.calendar_coverage(bars).collect()}
+    assert sorted(rows) == ["2025-01-01", "2025-02-01", "2025-03-01"]
+    assert (rows["2025-01-01"]["weekdays"], rows["2025-01-01"]["trading_days"]) == (21, 1)
+    assert (rows["2025-02-01"]["weekdays"], rows["2025-02-01"]["trading_days"]) == (20, 0)
+    assert rows["2025-03-01"]["silent_weekdays"] == [20250303]
+    assert Q.calendar_coverage(bars.limit(0)).count() == 0
+
+
+def test_analyses_of_scores_read_no_nested_lists(spark, smallest):
+    """The scans behind the mood and label reports leave out the article lists they don't return."""
+    for job in (jobs.sentiment_distribution, jobs.market_sentiment):
+        plan = job(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+        schemas = [line for line in plan.splitlines() if "ReadSchema" in line]
+        assert schemas and not any(name in line for line in schemas for name in ("authors", "topics", "ticker_sentiment<"))
+
+
+def test_label_model_predicts_articles_with_an_unknown_label(spark):
+    """Made-up articles: training knows two labels, a held-out one has another."""
+    rows = [(f"t{k}", 20250101, "good gain" if k % 2 else "bad loss", "Bullish" if k % 2 else "Bearish") for k in range(20)]
+    rows += [("new", 20250801, "good gain", "Mixed"), ("none", 20250801, "bad loss", None)]
+    staged = spark.createDataFrame(
+        [(a, d, t, t, x) for a, d, t, x in rows],
+        "news_id string, news_day_key int, news_title string, news_summary string, news_overall_sentiment_label string",
+    )
+    found = models.sentiment_label_model(staged).collect()
+    assert [(r["news_id"], r["predicted_label"]) for r in found] == [("new", "Bullish")]

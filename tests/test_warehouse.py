@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketmart.plans import jobs
+from marketmart.plans import jobs, warehouse
 from marketmart.plans.warehouse import WAREHOUSE_TABLES, WarehouseStore, load_warehouse
 from marketmart.tables import read_table
 
@@ -41,6 +42,65 @@ def test_incremental_loads_equal_one_load(spark, sf001):
     assert _rows(a.read("dim_news")) == _rows(jobs.build_dim_news(spark, sf001))
 
 
+@pytest.fixture(scope="module")
+def clean_load(spark, smallest):
+    """What one undisturbed load of everything gives."""
+    root = tempfile.mkdtemp(prefix="wh-clean-")
+    load_warehouse(spark, _raw(spark, smallest), root)
+    store = WarehouseStore(spark, root)
+    return {table: _rows(store.read(table)) for table in WAREHOUSE_TABLES}
+
+
+class Stop(Exception):
+    """Stands for whatever ends a load."""
+
+
+@pytest.mark.parametrize("step, number", [("record", 1), ("record", 2), ("record", 3), ("write", 2), ("write", 5)])
+def test_a_stopped_load_is_repaired_by_running_it_again(spark, smallest, clean_load, monkeypatch, step, number):
+    """The second load has new companies, news and bars and stops right behind a log record or before a write."""
+    root = tempfile.mkdtemp(prefix="wh-stop-")
+    load_warehouse(spark, _raw(spark, smallest, dt.date(2025, 6, 20)), root)
+    done = []
+    record, write = WarehouseStore.record, warehouse._write
+
+    def stop_after_record(*args, **named):
+        record(*args, **named)
+        done.append(1)
+        if len(done) == number:
+            raise Stop
+
+    def stop_before_write(*args, **named):
+        done.append(1)
+        if len(done) == number:
+            raise Stop
+        write(*args, **named)
+
+    with monkeypatch.context() as patched:
+        if step == "record":
+            patched.setattr(WarehouseStore, "record", stop_after_record)
+        else:
+            patched.setattr(warehouse, "_write", stop_before_write)
+        with pytest.raises(Stop):
+            load_warehouse(spark, _raw(spark, smallest), root)
+    load_warehouse(spark, _raw(spark, smallest), root)
+    store = WarehouseStore(spark, root)
+    for table in WAREHOUSE_TABLES:
+        assert _rows(store.read(table)) == clean_load[table], table
+
+
+def test_a_late_company_snapshot_is_set_aside(spark, smallest):
+    root = tempfile.mkdtemp(prefix="wh-late-")
+    raw = _raw(spark, smallest)
+    month = F.date_format("snapshot_date", "yyyy-MM")
+    load_warehouse(spark, raw | {"company_listings": raw["company_listings"].where(month != "2024-03")}, root)
+    before = {table: _rows(WarehouseStore(spark, root).read(table)) for table in WAREHOUSE_TABLES}
+    with pytest.warns(UserWarning, match="set aside"):
+        load_warehouse(spark, raw, root)
+    store = WarehouseStore(spark, root)
+    assert {table: _rows(store.read(table)) for table in WAREHOUSE_TABLES} == before
+    assert spark.read.parquet(f"{root}/_quarantine/late_company_snapshots").count() > 0
+
+
 def test_news_and_prices_only_increment(spark, sf001):
     step = tempfile.mkdtemp(prefix="wh-news-")
     full = _raw(spark, sf001)
