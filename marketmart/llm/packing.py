@@ -26,7 +26,8 @@ from marketmart.llm.common import saved
 
 END_OF_DOCUMENT = 2
 LENGTH = 1024
-_CACHED = 400_000
+_CACHED = 150_000
+_ROWS = 1000  # pieces handed over at once
 #: How the byte-level vocabulary's text is cut before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
@@ -81,11 +82,13 @@ def tokenised_pieces(
     """
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
+    columns = [column.split()[0] for column in schema.split(", ")]
+
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(ranks_file)
         end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
         for batch in batches:
-            out = defaultdict(list)
+            out = []
             for key, body in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(body or "") + end
                 total = len(ids) // 4
@@ -93,11 +96,11 @@ def tokenised_pieces(
                 for piece, (begin, stop) in enumerate(zip(borders, borders[1:])):
                     part = ids[4 * begin : 4 * stop]
                     row = (key, piece, begin, stop - begin, zlib.crc32(part), np.frombuffer(part, "<i4"))
-                    for column, value in zip(("doc_id", "piece", "start", "length", "ids_crc32", "ids"), row):
-                        out[column].append(value)
-            if not with_ids:
-                out.pop("ids", None)
-            yield pd.DataFrame(out)
+                    out.append(row[: len(columns)])
+                    if len(out) == _ROWS:
+                        yield pd.DataFrame(out, columns=columns)
+                        out = []
+            yield pd.DataFrame(out, columns=columns)
 
     return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(encode, schema)
 
