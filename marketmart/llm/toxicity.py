@@ -80,10 +80,19 @@ class NeighbourIndex:
         # Examples with the same strongest words share blocks, which keeps the blocks' bounds tight.
         rows = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0][0][np.argsort(-r[0][1])].tolist(), r[1]))
         self.ids, self.labels = [r[1] for r in rows], np.array([r[2] for r in rows], float)
-        self.weights = np.zeros((len(idf), -(-len(rows) // _BLOCK) * _BLOCK), np.float64)
-        for k, ((terms, values), _, _) in enumerate(rows):
-            self.weights[terms, k] = values
-        self.highest = self.weights.reshape(len(idf), -1, _BLOCK).max(axis=2) if rows else self.weights
+        # Postings by word: its examples in order and their weights, and its greatest weight in each block that has it.
+        sizes = [len(terms) for (terms, _), _, _ in rows]
+        terms = np.concatenate([np.zeros(0, np.int64), *(v[0] for v, _, _ in rows)])
+        order = np.argsort(terms, kind="stable")
+        self.examples = np.repeat(np.arange(len(rows)), sizes)[order]
+        self.weights = np.concatenate([np.zeros(0), *(v[1] for v, _, _ in rows)])[order]
+        self.begins = np.searchsorted(terms[order], np.arange(len(idf) + 1))
+        self.blocks = -(-len(rows) // _BLOCK)
+        place, where = np.unique(terms[order] * max(self.blocks, 1) + self.examples // _BLOCK, return_inverse=True)
+        self.highest = np.zeros(len(place))
+        np.maximum.at(self.highest, where, self.weights)
+        self.in_block = place % max(self.blocks, 1)
+        self.block_begins = np.searchsorted(place // max(self.blocks, 1), np.arange(len(idf) + 1))
         self.seen: dict[tuple, tuple[float, str]] = {}
 
     def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray] | None:
@@ -97,14 +106,21 @@ class NeighbourIndex:
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``most`` nearest examples; of equally near ones the first."""
-        bounds = values @ self.highest[terms]
+        bounds = np.zeros(self.blocks)
+        for term, value in zip(terms.tolist(), values.tolist()):
+            own = slice(self.block_begins[term], self.block_begins[term + 1])
+            bounds[self.in_block[own]] += value * self.highest[own]
+        postings = [(v, self.begins[t], self.examples[self.begins[t] : self.begins[t + 1]]) for t, v in zip(terms.tolist(), values.tolist())]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable").tolist():
             if bounds[block] <= 0 or len(best) == most and bounds[block] < cosines[-1] - 1e-12:
                 break
-            at = np.arange(block * _BLOCK, (block + 1) * _BLOCK)
-            best = np.concatenate([best, at])
-            cosines = np.concatenate([cosines, values @ self.weights[terms, block * _BLOCK : (block + 1) * _BLOCK]])
+            found = np.zeros(_BLOCK)
+            for value, begin, examples in postings:
+                low, high = np.searchsorted(examples, (block * _BLOCK, (block + 1) * _BLOCK))
+                found[examples[low:high] - block * _BLOCK] += value * self.weights[begin + low : begin + high]
+            best = np.concatenate([best, np.arange(block * _BLOCK, (block + 1) * _BLOCK)])
+            cosines = np.concatenate([cosines, found])
             order = np.lexsort((best, -cosines.round(12)))[:most]
             best, cosines = best[order], cosines[order]
         return best[cosines > 0], cosines[cosines > 0]

@@ -295,9 +295,13 @@ def test_block_search_equals_full_search():
     names = [f"t{k}" for k in range(12)]
     vectors = [{names[k]: int(draw.integers(1, 4)) for k in draw.choice(12, draw.integers(1, 5), replace=False)} for _ in range(700)]
     index = toxicity.NeighbourIndex({n: 1 + k / 5 for k, n in enumerate(names)}, list(range(700)), [0.0] * 700, vectors)
+    dense = np.zeros((700, 12))
+    for row, vector in zip(dense, vectors):
+        terms, values = index.vector(vector)
+        row[terms] = values
     for vector in vectors[:80]:
         terms, values = index.vector(vector)
-        cosines = np.sort(values @ index.weights[terms])[::-1][:25]
+        cosines = np.sort(dense[:, terms] @ values)[::-1][:25]
         assert np.allclose(index.nearest(terms, values)[1], cosines[cosines > 0])
 
 
