@@ -29,7 +29,7 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     links = np.array([found[k]["n_links"] for k in range(len(vectors))])
     assert (links <= close.sum(axis=1)).all()
     assert links.sum() >= 0.99 * close.sum()
-    assert found[503]["component_id"] <= 3 if labels[3] is not None else True
+    assert found[621]["component_id"] <= 3  # a copy of vector 3 with the same label
     assert all(found[1000 + k]["n_links"] == 0 and found[1000 + k]["kept"] for k in range(len(odd)))
 
 
