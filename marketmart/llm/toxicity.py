@@ -26,6 +26,7 @@ NEIGHBOURS = 25
 #: Chi-squared value from which on a word counts as depending on the label: one in a hundred million by chance.
 DEPENDENT = 33.0
 _BLOCK = 64
+_FIRST_BLOCKS = 8  # read before any can be ruled out; each later step reads up to four times as many
 
 
 def words(text: str | None) -> Counter[str]:
@@ -67,6 +68,12 @@ def telling_words(examples: DataFrame, least: float = DEPENDENT) -> dict[str, fl
     return {word: float(np.log((1 + total) / (1 + n))) + 1 for word, n in zip(kept["word"], kept["n"])}
 
 
+def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places of all ranges with these begins and sizes, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class NeighbourIndex:
     """Exact search for the nearest examples, and their vote."""
 
@@ -86,11 +93,11 @@ class NeighbourIndex:
         order = np.argsort(terms, kind="stable")
         self.examples = np.repeat(np.arange(len(rows)), sizes)[order]
         self.weights = np.concatenate([np.zeros(0), *(v[1] for v, _, _ in rows)])[order]
-        self.begins = np.searchsorted(terms[order], np.arange(len(idf) + 1))
         self.blocks = -(-len(rows) // _BLOCK)
         place, where = np.unique(terms[order] * max(self.blocks, 1) + self.examples // _BLOCK, return_inverse=True)
         self.highest = np.zeros(len(place))
         np.maximum.at(self.highest, where, self.weights)
+        self.part_begins = np.append(0, np.cumsum(np.bincount(where, minlength=len(place))))  # a word's postings in one block
         self.in_block = place % max(self.blocks, 1)
         self.block_begins = np.searchsorted(place // max(self.blocks, 1), np.arange(len(idf) + 1))
         self.seen: dict[tuple, tuple[float, str]] = {}
@@ -106,24 +113,33 @@ class NeighbourIndex:
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``most`` nearest examples; of equally near ones the first."""
-        bounds = np.zeros(self.blocks)
-        for term, value in zip(terms.tolist(), values.tolist()):
-            own = slice(self.block_begins[term], self.block_begins[term + 1])
-            bounds[self.in_block[own]] += value * self.highest[own]
-        postings = [(v, self.begins[t], self.examples[self.begins[t] : self.begins[t + 1]]) for t, v in zip(terms.tolist(), values.tolist())]
+        sizes = self.block_begins[terms + 1] - self.block_begins[terms]
+        parts, shares = _spread(self.block_begins[terms], sizes), np.repeat(values, sizes)
+        blocks = self.in_block[parts]
+        bounds = np.bincount(blocks, shares * self.highest[parts], self.blocks)
+        order = np.argsort(-bounds, kind="stable")
+        order = order[: np.count_nonzero(bounds)]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] <= 0 or len(best) == most and bounds[block] < cosines[-1] - 1e-12:
+        done, step = 0, _FIRST_BLOCKS
+        while done < len(order):
+            least = cosines[-1] - 1e-12 if len(best) == most else 0.0
+            batch = order[done : done + step]
+            batch = batch[bounds[batch] >= least]
+            if not len(batch):
                 break
-            found = np.zeros(_BLOCK)
-            for value, begin, examples in postings:
-                low, high = np.searchsorted(examples, (block * _BLOCK, (block + 1) * _BLOCK))
-                found[examples[low:high] - block * _BLOCK] += value * self.weights[begin + low : begin + high]
-            best = np.concatenate([best, np.arange(block * _BLOCK, (block + 1) * _BLOCK)])
-            cosines = np.concatenate([cosines, found])
-            order = np.lexsort((best, -cosines.round(12)))[:most]
-            best, cosines = best[order], cosines[order]
-        return best[cosines > 0], cosines[cosines > 0]
+            done, step = done + step, step * 4
+            read = np.zeros(self.blocks, bool)
+            read[batch] = True
+            chosen = np.flatnonzero(read[blocks])
+            begins = self.part_begins[parts[chosen]]
+            sizes = self.part_begins[parts[chosen] + 1] - begins
+            postings = _spread(begins, sizes)
+            found = np.bincount(self.examples[postings], np.repeat(shares[chosen], sizes) * self.weights[postings])
+            near = np.flatnonzero((found >= least) & (found > 0))
+            best, cosines = np.concatenate([best, near]), np.concatenate([cosines, found[near]])
+            first = np.lexsort((best, -cosines.round(12)))[:most]
+            best, cosines = best[first], cosines[first]
+        return best, cosines
 
     def score(self, text: str | None) -> tuple[float, str]:
         """The weighted share of toxic neighbours, and the nearest ones as ``id:label:cosine``."""
