@@ -11,6 +11,8 @@ Both dimensions are available two ways that give the same rows:
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from marketmart.operators.keys import assign_keys
 from marketmart.operators.staging import STAGED_COMPANIES_SQL, STAGED_NEWS_SQL
 
 COMPANY_BUSINESS_KEY = ["company_id", "company_region_name"]
+_BEFORE_ALL = dt.date(1900, 1, 1)
 
 # The attributes whose change opens a new company version.
 TRACKED_COMPANY_ATTRIBUTES = [
@@ -100,34 +103,47 @@ def current_rows(dim: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- companies, whole history
 
 
-def company_version_starts(staged: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Staged rows that open a version: the first row of a company and region, or one
-    whose tracked attributes differ from the previous month present.
+def _with_spans(rows: DataFrame, null_safe: bool) -> DataFrame:
+    """Rows that open a version, with ``effective_date``, ``end_date`` and ``is_current``.
 
-    A company absent from a month keeps its version, so only months where the
-    company appears are compared.
+    A company's months are those that list it in any region.  A version lasts while each of
+    them lists the company in the same region with the same attributes, so a company that
+    moves closes its version in the region it left.  Months without the company change nothing.
     """
-    ok, _ = quarantine_companies(staged)
+    months = Window.partitionBy("company_id").orderBy(F.unix_date("snapshot_date"))
+    before = F.max("snapshot_date").over(months.rangeBetween(Window.unboundedPreceding, -1))
+    after = F.min("snapshot_date").over(months.rangeBetween(1, Window.unboundedFollowing))
+    rows = rows.withColumn("_before", before).withColumn("_after", after)
     w = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("snapshot_date")
     current = [F.col(c) for c in TRACKED_COMPANY_ATTRIBUTES]
     previous = [F.lag(c).over(w) for c in TRACKED_COMPANY_ATTRIBUTES]
     changed = null_safe_changed(current, previous) if null_safe else plain_changed(current, previous)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    return ok.withColumn("_opens", first | changed).where("_opens").drop("_opens")
+    last_listed = F.lag("snapshot_date").over(w)
+    opens = last_listed.isNull() | (last_listed != F.col("_before")) | changed
+    edges = (
+        rows.withColumn("_opens", opens)
+        .withColumn("_closes", F.coalesce(F.lead("_opens").over(w), F.lit(True)))
+        .where("_opens OR _closes")
+    )
+    # Only the first and the last row of each version are left.
+    ended = F.when(F.col("_closes"), F.col("_after")).otherwise(F.lead("_after").over(w))
+    return (
+        edges.withColumn("end_date", C.midnight(ended))
+        .where("_opens")
+        .withColumn("effective_date", C.midnight("snapshot_date"))
+        .withColumn("is_current", F.col("end_date").isNull())
+        .drop("_before", "_after", "_opens", "_closes")
+    )
 
 
-def company_versions(staged: DataFrame, null_safe: bool = True) -> DataFrame:
-    """Type-2 company history without surrogate keys (what lookups and analyses need).
+def company_version_starts(staged: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Staged rows that open a version, with its validity; rows breaking NOT NULL are ignored."""
+    return _with_spans(quarantine_companies(staged)[0], null_safe)
 
-    Each version is effective from its month's snapshot date (midnight) until
-    the next version's, the last one open and current.
-    """
-    starts = company_version_starts(staged, null_safe).withColumn("effective_date", C.midnight("snapshot_date"))
-    w = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("effective_date")
-    versions = starts.withColumn("end_date", F.lead("effective_date").over(w)).withColumn(
-        "is_current", F.col("end_date").isNull()
-    )
-    return versions.select(*[c for c in DIM_COMPANY_COLUMNS if c != "company_key"])
+
+def company_versions(staged: DataFrame, null_safe: bool = True) -> DataFrame:
+    """Type-2 company history without surrogate keys (what lookups and analyses need)."""
+    return company_version_starts(staged, null_safe).select(*[c for c in DIM_COMPANY_COLUMNS if c != "company_key"])
 
 
 def build_dim_companies(staged: DataFrame, null_safe: bool = True) -> DataFrame:
@@ -164,24 +180,12 @@ def scd2_classify(batch: DataFrame, dim: DataFrame, null_safe: bool = True) -> D
     return joined.withColumn("change", change).drop(*previous)
 
 
-def scd2_expire(dim: DataFrame, changed_keys: DataFrame, as_of: Column) -> DataFrame:
-    """Close the current version of each changed key at ``as_of``."""
-    flagged = dim.join(
-        changed_keys.select(*COMPANY_BUSINESS_KEY).distinct().withColumn("_chg", F.lit(True)),
-        COMPANY_BUSINESS_KEY,
-        "left",
-    )
-    expire = F.col("is_current") & F.col("_chg").isNotNull()
-    return flagged.select(
-        *[
-            F.when(expire, as_of).otherwise(F.col("end_date")).alias("end_date")
-            if c == "end_date"
-            else F.when(expire, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
-            if c == "is_current"
-            else F.col(c)
-            for c in DIM_COMPANY_COLUMNS
-        ]
-    )
+def scd2_expire(dim: DataFrame, end: Column) -> DataFrame:
+    """Close the current versions for which ``end`` is not null at that time."""
+    closes = F.col("is_current") & end.isNotNull()
+    return dim.withColumns(
+        {"end_date": F.when(closes, end).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~closes}
+    ).select(*DIM_COMPANY_COLUMNS)
 
 
 def scd2_merge(dim: DataFrame | None, batch: DataFrame, offset: int, null_safe: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -204,19 +208,11 @@ def scd2_merge(dim: DataFrame | None, batch: DataFrame, offset: int, null_safe:
         F.lit(True).alias("is_current"),
     )
     keyed = assign_keys(inserts, ["effective_date", "company_id", "company_region_name"], "company_key", offset)
-    changed = classified.where(F.col("change") == "changed").select(*COMPANY_BUSINESS_KEY, as_of.alias("_as_of"))
-    flagged = dim.join(changed, COMPANY_BUSINESS_KEY, "left")
-    expire = F.col("is_current") & F.col("_as_of").isNotNull()
-    expired = flagged.select(
-        *[
-            F.when(expire, F.col("_as_of")).otherwise(F.col("end_date")).alias("end_date")
-            if c == "end_date"
-            else F.when(expire, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
-            if c == "is_current"
-            else F.col(c)
-            for c in DIM_COMPANY_COLUMNS
-        ]
-    )
+    # Every current version of a company in the batch ends, but for those the batch repeats.
+    listed = ok.groupBy("company_id").agg(F.max(as_of).alias("_as_of"))
+    same = classified.where(F.col("change") == "unchanged").select(*COMPANY_BUSINESS_KEY, F.lit(True).alias("_same"))
+    flagged = dim.join(listed, "company_id", "left").join(same, COMPANY_BUSINESS_KEY, "left")
+    expired = scd2_expire(flagged, F.when(F.col("_same").isNull(), F.col("_as_of")))
     return expired.unionByName(keyed.select(*DIM_COMPANY_COLUMNS)), classified
 
 
@@ -232,36 +228,17 @@ def scd2_merge_months(dim: DataFrame | None, staged: DataFrame, offset: int, nul
     attrs = [c for c in DIM_COMPANY_COLUMNS if c not in ("company_key", "effective_date", "end_date", "is_current")]
     rows = ok.select(*attrs, "snapshot_date", F.lit(False).alias("_seed"))
     if dim is not None:
-        seed = current_rows(dim).select(*attrs, F.to_date("effective_date").alias("snapshot_date"), F.lit(True).alias("_seed"))
+        # All current versions stand as of one day, before any new month.
+        seed = current_rows(dim).select(*attrs, F.lit(_BEFORE_ALL).alias("snapshot_date"), F.lit(True).alias("_seed"))
         rows = seed.unionByName(rows)
-    w = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("snapshot_date")
-    current = [F.col(c) for c in TRACKED_COMPANY_ATTRIBUTES]
-    previous = [F.lag(c).over(w) for c in TRACKED_COMPANY_ATTRIBUTES]
-    changed = null_safe_changed(current, previous) if null_safe else plain_changed(current, previous)
-    opens = F.lag(F.lit(1)).over(w).isNull() | changed
-    starts = rows.withColumn("_opens", opens).where(F.col("_opens") & ~F.col("_seed"))
-    starts = starts.withColumn("effective_date", C.midnight("snapshot_date"))
-    v = Window.partitionBy(*COMPANY_BUSINESS_KEY).orderBy("effective_date")
-    versions = starts.withColumn("end_date", F.lead("effective_date").over(v)).withColumn(
-        "is_current", F.col("end_date").isNull()
-    )
+    spans = _with_spans(rows, null_safe)
+    versions = spans.where(~F.col("_seed"))
     keyed = assign_keys(versions, ["effective_date", "company_id", "company_region_name"], "company_key", offset)
     new_rows = keyed.select(*DIM_COMPANY_COLUMNS)
     if dim is None:
         return new_rows
-    first_new = versions.groupBy(*COMPANY_BUSINESS_KEY).agg(F.min("effective_date").alias("_next"))
-    flagged = dim.join(first_new, COMPANY_BUSINESS_KEY, "left")
-    expire = F.col("is_current") & F.col("_next").isNotNull()
-    expired = flagged.select(
-        *[
-            F.when(expire, F.col("_next")).otherwise(F.col("end_date")).alias("end_date")
-            if c == "end_date"
-            else F.when(expire, F.lit(False)).otherwise(F.col("is_current")).alias("is_current")
-            if c == "is_current"
-            else F.col(c)
-            for c in DIM_COMPANY_COLUMNS
-        ]
-    )
+    ended = spans.where("_seed").select(*COMPANY_BUSINESS_KEY, F.col("end_date").alias("_ended"))
+    expired = scd2_expire(dim.join(ended, COMPANY_BUSINESS_KEY, "left"), F.col("_ended"))
     return expired.unionByName(new_rows)
 
 
@@ -346,9 +323,14 @@ WITH ok AS (
     SELECT * FROM ({STAGED_COMPANIES_SQL}) s
     WHERE company_name IS NOT NULL AND company_ticker IS NOT NULL AND company_is_delisted IS NOT NULL
       AND company_currency IS NOT NULL AND company_region_name IS NOT NULL
+), months AS (
+    SELECT company_id, snapshot_date, lag(snapshot_date) OVER m AS before, lead(snapshot_date) OVER m AS after
+    FROM (SELECT DISTINCT company_id, snapshot_date FROM ok)
+    WINDOW m AS (PARTITION BY company_id ORDER BY snapshot_date)
 ), flagged AS (
     SELECT *,
            lag(snapshot_date) OVER w IS NULL
+           OR lag(snapshot_date) OVER w <> before
            OR company_name IS DISTINCT FROM lag(company_name) OVER w
            OR company_ticker IS DISTINCT FROM lag(company_ticker) OVER w
            OR company_is_delisted IS DISTINCT FROM lag(company_is_delisted) OVER w
@@ -359,13 +341,18 @@ WITH ok AS (
            OR company_industry_name IS DISTINCT FROM lag(company_industry_name) OVER w
            OR company_sic_industry IS DISTINCT FROM lag(company_sic_industry) OVER w
            OR company_sic_sector IS DISTINCT FROM lag(company_sic_sector) OVER w AS opens
-    FROM ok
+    FROM ok JOIN months USING (company_id, snapshot_date)
     WINDOW w AS (PARTITION BY company_id, company_region_name ORDER BY snapshot_date)
+), closing AS (
+    SELECT *, coalesce(lead(opens) OVER (PARTITION BY company_id, company_region_name ORDER BY snapshot_date), true) AS closes
+    FROM flagged
+), edges AS (
+    SELECT *, CASE WHEN closes THEN after
+                   ELSE lead(after) OVER (PARTITION BY company_id, company_region_name ORDER BY snapshot_date) END AS ended
+    FROM closing WHERE opens OR closes
 ), versions AS (
-    SELECT *, CAST(snapshot_date AS TIMESTAMP) AS effective_date,
-           lead(CAST(snapshot_date AS TIMESTAMP)) OVER (
-               PARTITION BY company_id, company_region_name ORDER BY snapshot_date) AS end_date
-    FROM flagged WHERE opens
+    SELECT *, CAST(snapshot_date AS TIMESTAMP) AS effective_date, CAST(ended AS TIMESTAMP) AS end_date
+    FROM edges WHERE opens
 )
 SELECT row_number() OVER (ORDER BY effective_date, company_id, company_region_name) AS company_key,
        company_id, company_name, company_ticker, company_is_delisted, company_category, company_currency,

@@ -144,6 +144,30 @@ def test_scd2_history_two_months(spark):
     assert sorted(tuple(r[c] for c in cols) for r in state.collect()) == sorted(tuple(r[c] for c in cols) for r in dim)
 
 
+def test_a_company_that_moves_closes_its_version_in_the_old_region(spark):
+    """A moves from X to Y in February, is missing in March and back in X in April; B stays in both regions."""
+    days = [dt.date(2025, m, 2) for m in (1, 2, 3, 4)]
+    places = [(0, "A", "X"), (1, "A", "Y"), (3, "A", "X"), *[(m, "B", r) for m in (0, 1, 2) for r in "XY"]]
+    same = {c: "s" for c in D.DIM_COMPANY_COLUMNS[2:13] if c not in ("company_is_delisted", "company_region_name")}
+    rows = [same | {"company_id": i, "company_region_name": r, "company_is_delisted": False, "snapshot_date": days[m]} for m, i, r in places]
+    staged = spark.createDataFrame(rows)
+    expected = {("A", "X", 1, 2), ("A", "Y", 2, 4), ("A", "X", 4, None), ("B", "X", 1, None), ("B", "Y", 1, None)}
+
+    def versions(dim):
+        return sorted(
+            ((r["company_id"], r["company_region_name"], r["effective_date"].month, r["end_date"] and r["end_date"].month) for r in dim.collect()),
+            key=str,
+        )
+
+    assert versions(D.build_dim_companies(staged)) == sorted(expected, key=str)
+    state = None
+    for day in days:
+        state = D.scd2_merge(state, staged.where(F.col("snapshot_date") == F.lit(day)), 0)[0].checkpoint()
+    assert versions(state) == sorted(expected, key=str)
+    first = D.scd2_merge_months(None, staged.where(F.col("snapshot_date") == F.lit(days[0])), 0).checkpoint()
+    assert versions(D.scd2_merge_months(first, staged.where(F.col("snapshot_date") > F.lit(days[0])), 2)) == sorted(expected, key=str)
+
+
 def test_scd2_change_to_null_is_a_change(spark):
     jan, feb = dt.date(2025, 1, 2), dt.date(2025, 2, 3)
     listings = spark.createDataFrame(
