@@ -78,6 +78,11 @@ def _attributes(dim: DataFrame) -> list[str]:
     return [c for c in RESOLVED_ATTRIBUTES if c in dim.columns]
 
 
+def _key(resolved: DataFrame) -> list[str]:
+    """The company key, if rows were resolved against the keyed dimension."""
+    return [c for c in ["company_key"] if c in resolved.columns]
+
+
 def _preference():
     return [
         F.col("company_is_delisted").asc_nulls_last(),
@@ -118,8 +123,8 @@ def lookup_all_versions(df: DataFrame, dim: DataFrame, ticker: str = "ticker") -
 
 
 def lookup_news(rows: DataFrame, dim_news: DataFrame) -> DataFrame:
-    """Attach ``news_key`` by content id; an article missing from the dimension keeps a NULL key."""
-    return rows.join(dim_news.select("news_id", "news_key"), "news_id", "left")
+    """Attach ``news_key`` by content id; rows of articles that the dimension lacks are dropped."""
+    return rows.join(dim_news.select("news_id", "news_key"), "news_id")
 
 
 def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
@@ -155,7 +160,7 @@ def conform_bars(resolved: DataFrame, fill_otc: bool = True) -> DataFrame:
         F.coalesce("num_transaction", F.lit(0).cast("bigint")).alias("num_transaction"),
         (F.coalesce("is_otc", F.lit(False)) if fill_otc else F.col("is_otc")).alias("is_otc"),
     ]
-    out = resolved.select("company_id", "effective_date", "day_key", *measures)
+    out = resolved.select("company_id", "effective_date", "day_key", *_key(resolved), *measures)
     fits = F.lit(True)
     for c in ("open_price", "high_price", "low_price", "close_price", "volume", "vwap"):
         fits = fits & F.col(c).isNotNull()
@@ -215,13 +220,15 @@ def build_fact_company_sentiment_with_rejects(
         "sentiment_score",
         "sentiment_label",
         "relevance_score",
+        *_key(first),
     )
     return facts, rejects
 
 
 def build_fact_company_sentiment(mentions: DataFrame, dim_news: DataFrame | None, dim_companies: DataFrame) -> DataFrame:
     """Per-company sentiment facts from article mentions, one per company and article."""
-    return build_fact_company_sentiment_with_rejects(mentions, dim_news, dim_companies)[0]
+    facts, _ = build_fact_company_sentiment_with_rejects(mentions, dim_news, dim_companies)
+    return facts.select(*FACT_COMPANY_SENTIMENT_COLUMNS)
 
 
 def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame | None) -> tuple[DataFrame, DataFrame]:

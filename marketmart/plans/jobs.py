@@ -18,11 +18,14 @@ from marketmart.analytics import graph as AG
 from marketmart.analytics import models as AM
 from marketmart.analytics import news as AN
 from marketmart.analytics import prices as AP
+from marketmart.analytics import mart
 from marketmart.operators import quality as Q
 from marketmart.operators import staging as S
+from marketmart.plans import warehouse
 from marketmart.plans.inputs import Warehouse
 from marketmart.session import new_run_folder
 from marketmart.sources import responses as R
+from marketmart.sources.catalog import publish_star_schema
 
 # --------------------------------------------------------------------------- staging
 
@@ -136,29 +139,42 @@ def archive_json(spark: SparkSession, root: str) -> DataFrame:
 # --------------------------------------------------------------------------- warehouse tables
 
 
+def _load_table(spark: SparkSession, root: str, table: str) -> DataFrame:
+    return warehouse.load_table(spark, warehouse.raw_tables(spark, root), new_run_folder(spark, "warehouse"), table)
+
+
 def build_dim_companies(spark: SparkSession, root: str) -> DataFrame:
-    """Type-2 company history over every staged month."""
-    return Warehouse(spark, root).dim_companies
+    """Load the type-2 company history of every staged month; rows breaking NOT NULL are set aside."""
+    return _load_table(spark, root, "dim_companies")
 
 
 def build_dim_news(spark: SparkSession, root: str) -> DataFrame:
-    """Insert-only news dimension over every batch."""
-    return Warehouse(spark, root).dim_news
+    """Load the insert-only news dimension; articles without a publish day are set aside."""
+    return _load_table(spark, root, "dim_news")
 
 
 def build_fact_stock_price(spark: SparkSession, root: str) -> DataFrame:
-    """Daily price facts keyed by the company version valid on the day."""
-    return Warehouse(spark, root).fact_stock_price
+    """Load daily price facts, keyed by the company version valid on the day; overflowing values are set aside."""
+    return _load_table(spark, root, "fact_stock_price")
 
 
 def build_fact_company_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    """Per-company sentiment facts from article mentions."""
-    return Warehouse(spark, root).fact_company_sentiment
+    """Load per-company sentiment facts from article mentions; mentions lacking a value are set aside."""
+    return _load_table(spark, root, "fact_company_sentiment")
 
 
 def build_fact_news_topic(spark: SparkSession, root: str) -> DataFrame:
-    """Topic facts: one row per article and topic."""
-    return Warehouse(spark, root).fact_news_topic
+    """Load topic facts, one row per article and topic; incomplete ones are set aside."""
+    return _load_table(spark, root, "fact_news_topic")
+
+
+def company_day_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Load the warehouse, publish it as catalog tables and build the daily company mart from them."""
+    folder = new_run_folder(spark, "warehouse")
+    warehouse.refresh_warehouse(spark, root, folder)
+    database = "mart_" + folder[-12:]
+    publish_star_schema(warehouse.WarehouseStore(spark, folder), database)
+    return mart.company_day_mart(spark, database)
 
 
 def company_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -434,9 +450,7 @@ def topic_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Load all six warehouse tables into a fresh warehouse folder and report their row counts."""
-    from marketmart.plans.warehouse import refresh_warehouse as refresh
-
-    return refresh(spark, root, new_run_folder(spark, "warehouse"))
+    return warehouse.refresh_warehouse(spark, root, new_run_folder(spark, "warehouse"))
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:

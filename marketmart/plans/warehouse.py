@@ -42,6 +42,7 @@ import datetime as dt
 import hashlib
 import uuid
 import warnings
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,6 +74,13 @@ TABLE_COLUMNS = {
     "fact_news_topic": FX.FACT_NEWS_TOPIC_COLUMNS,
 }
 
+# Keys of the dimension rows that stored facts belong to.
+STORED_KEYS = {
+    "fact_stock_price": ["company_key"],
+    "fact_company_sentiment": ["company_key", "news_key"],
+    "fact_news_topic": ["news_key"],
+}
+
 # Tables whose rejected rows live beside the loaded ones, flagged ``quarantined``.
 FLAGGED_TABLES = {"fact_stock_price"}
 
@@ -93,6 +101,9 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
+_EMPTY_LOAD = "none"
+
+
 class WarehouseStore:
     """Table versions and the load log under one root folder.
 
@@ -146,7 +157,7 @@ class WarehouseStore:
         version = self.current_version(table)
         if version is None:
             raise LookupError(f"{table} has not been loaded")
-        return self._recorded_loads(table, self.spark.read.parquet(self.path(table, version)))
+        return self.spark.read.parquet(self.path(table, version))
 
     def loads(self, table: str) -> list[str]:
         """The load folders that make up the current version (none for tables without them)."""
@@ -157,11 +168,17 @@ class WarehouseStore:
         loads = self.loads(table)
         return rows.where(F.col("load").isin(loads)) if loads else rows
 
-    def read(self, table: str) -> DataFrame:
-        rows = self._version_rows(table)
+    def in_force(self, table: str) -> str:
+        """The condition, as SQL, that picks a table's loaded rows from the files of its current version."""
         if table in FLAGGED_TABLES:
-            rows = rows.where(~F.col("quarantined"))
-        return rows.select(*TABLE_COLUMNS[table])
+            return "NOT quarantined"
+        names = ", ".join(f"'{load}'" for load in self.loads(table))
+        return f"load IN ({names})" if names else "true"
+
+    def read(self, table: str, keys: bool = False) -> DataFrame:
+        """A table's loaded rows; with ``keys``, facts have those of their dimension rows too."""
+        rows = self._version_rows(table).where(self.in_force(table))
+        return rows.select(*TABLE_COLUMNS[table], *(STORED_KEYS.get(table, []) if keys else []))
 
     def count_quarantined(self, table: str) -> int:
         if table in FLAGGED_TABLES:
@@ -225,11 +242,44 @@ def refresh_warehouse(
     spark: SparkSession, raw_root: str, warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START
 ) -> DataFrame:
     """Load the raw tables under ``raw_root`` into the warehouse; returns row counts per table."""
-    tables = {
+    return load_warehouse(spark, raw_tables(spark, raw_root), warehouse_root, calendar_start)
+
+
+def raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    """The raw tables that the warehouse is loaded from."""
+    return {
         name: read_table(spark, raw_root, name)
         for name in ("company_listings", "market_status", "daily_bars", "news_articles")
     }
-    return load_warehouse(spark, tables, warehouse_root, calendar_start)
+
+
+def load_table(spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str, table: str) -> DataFrame:
+    """Load what is new for one dimension or fact table, and for the dimensions it needs; returns its rows as stored."""
+    store = WarehouseStore(spark, warehouse_root)
+    companies = None
+    if table in ("dim_companies", "fact_stock_price", "fact_company_sentiment"):
+        _load_companies(store, raw["company_listings"], raw["market_status"])
+        companies = store.read("dim_companies")
+    if table == "fact_stock_price":
+        _load_prices(store, raw["daily_bars"], companies)
+    elif table != "dim_companies":
+        _load_news(store, raw["news_articles"], companies, {table} - {"dim_news"})
+    return store.read(table)
+
+
+def reset_facts(store: WarehouseStore) -> None:
+    """Empty the facts and the news dimension; the next load fills them again.
+
+    The calendar and the company history stay.  Earlier versions keep their files.
+    """
+    for table in ("fact_stock_price", "fact_company_sentiment", "fact_news_topic", "dim_news"):
+        version, companies = new_version(), (store.latest(table) or {}).get("companies")
+        flagged = table in FLAGGED_TABLES
+        empty = store.read(table, keys=True).where("false")
+        empty = empty.withColumn("quarantined", F.lit(False)) if flagged else empty
+        folder = {"fact_stock_price": "year=1/month=1", "dim_news": f"load={_EMPTY_LOAD}"}.get(table, f"load={_EMPTY_LOAD}/year=1")
+        _write(empty.coalesce(1), f"{store.path(table, version)}/{folder}")
+        store.record(table, version, set(), None if flagged else [_EMPTY_LOAD], companies)
 
 
 def load_warehouse(
@@ -276,7 +326,12 @@ def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFra
     store.record("dim_companies", version, snapshots - late)
 
 
-def _load_news(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame) -> None:
+def _load_news(
+    store: WarehouseStore,
+    news: DataFrame,
+    dim_companies: DataFrame | None,
+    facts: Collection[str] = ("fact_company_sentiment", "fact_news_topic"),
+) -> None:
     """Insert unseen articles, then bring the mention and topic facts up to the same batches.
 
     Facts that stood level with the dimension and refer to the current companies only get
@@ -296,21 +351,25 @@ def _load_news(store: WarehouseStore, news: DataFrame, dim_companies: DataFrame)
         }
     batches, companies = store.loaded("dim_news"), store.current_version("dim_companies")
     for table, of_companies in (("fact_company_sentiment", companies), ("fact_news_topic", None)):
+        if table not in facts:
+            continue
         record = store.latest(table)
         current = record is not None and record["companies"] == of_companies
         if current and set(record["batches"]) == batches:
             continue
         if current and set(record["batches"]) == before:
             version, loads, rows, name = record["version"], store.loads(table), articles[table], load
+            keys = store.spark.read.parquet(f"{store.path('dim_news', store.current_version('dim_news'))}/load={load}")
         else:
             # The winning rows of the loaded batches are exactly the dimension's first versions;
             # those without a publish day are the articles it refused.
             every = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches))))
             version, loads, rows, name = new_version(), [], every, load_id(batches)
+            keys = store.read("dim_news")
         if table == "fact_company_sentiment":
-            _write_sentiment(store, version, name, rows, dim_companies)
+            _write_sentiment(store, version, name, rows, dim_companies, keys)
         else:
-            _write_topics(store, version, name, rows)
+            _write_topics(store, version, name, rows, keys)
         store.record(table, version, batches, [*loads, name], of_companies)
 
 
@@ -331,15 +390,15 @@ def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str
     return store.spark.read.parquet(folder).select("news_id"), rejected
 
 
-def _write_sentiment(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_companies: DataFrame) -> None:
+def _write_sentiment(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_companies: DataFrame, dim_news: DataFrame) -> None:
     facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(articles), None, dim_companies)
-    _write(_year(facts).hint("rebalance", "year"), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
+    _write(_year(FX.lookup_news(facts, dim_news)).hint("rebalance", "year"), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
     _write(rejects, f"{store.quarantine_path('fact_company_sentiment', version)}/load={load}")
 
 
-def _write_topics(store: WarehouseStore, version: str, load: str, articles: DataFrame) -> None:
+def _write_topics(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_news: DataFrame) -> None:
     facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(articles), None)
-    _write(_year(facts).hint("rebalance", "year"), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
+    _write(_year(FX.lookup_news(facts, dim_news)).hint("rebalance", "year"), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
     _write(rejects, f"{store.quarantine_path('fact_news_topic', version)}/load={load}")
 
 
@@ -376,7 +435,7 @@ def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFram
         # Facts and the rows set aside share each month partition, told apart by
         # ``quarantined``, so replacing a month replaces both together.
         conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
-        rows = conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, (~F.col("_fits")).alias("quarantined"), "year", "month")
+        rows = conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"), "year", "month")
         _write(rows.hint("rebalance", "year", "month"), store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
     store.record("fact_stock_price", version, batches, companies=companies)
 

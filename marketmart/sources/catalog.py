@@ -1,52 +1,23 @@
-"""The star schema as catalog tables: DDL for the six warehouse tables.
+"""The star schema by name: catalog views of what the warehouse load has stored.
 
-``create_star_schema`` registers Parquet tables at a location, creating only
-those that do not exist; ``reset=True`` drops the facts and the news
-dimension first and keeps the calendar and company history, which are
-expensive to rebuild.
+A view reads exactly the recorded loads of a table's current version, so publish the
+views after every load.  The facts carry ``company_key`` and ``news_key``, the keys of the
+company version and the article they belong to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from marketmart.plans.warehouse import WAREHOUSE_TABLES, WarehouseStore
 
-# Column lists of the warehouse tables, in warehouse order.
-STAR_SCHEMA = {
-    "dim_date": "day_key INT, full_date DATE, day INT, month INT, year INT, quarter INT, week_of_year INT, "
-    "day_of_week INT, day_name STRING",
-    "dim_companies": "company_key BIGINT, company_id STRING, company_name STRING, company_ticker STRING, "
-    "company_is_delisted BOOLEAN, company_category STRING, company_currency STRING, company_location STRING, "
-    "company_exchange_name STRING, company_region_name STRING, company_industry_name STRING, "
-    "company_sic_industry STRING, company_sic_sector STRING, effective_date TIMESTAMP, end_date TIMESTAMP, "
-    "is_current BOOLEAN",
-    "dim_news": "news_key BIGINT, news_id STRING, news_title STRING, news_url STRING, news_time_published TIMESTAMP, "
-    "news_authors STRING, news_summary STRING, news_source STRING, news_overall_sentiment_score DOUBLE, "
-    "news_overall_sentiment_label STRING, update_at TIMESTAMP",
-    "fact_stock_price": "company_id STRING, effective_date TIMESTAMP, day_key INT, open_price DECIMAL(10,2), "
-    "high_price DECIMAL(10,2), low_price DECIMAL(10,2), close_price DECIMAL(10,2), volume BIGINT, "
-    "vwap DECIMAL(12,6), num_transaction BIGINT, is_otc BOOLEAN, year INT",
-    "fact_company_sentiment": "company_id STRING, effective_date TIMESTAMP, day_key INT, news_id STRING, "
-    "sentiment_score DOUBLE, sentiment_label STRING, relevance_score DOUBLE, year INT",
-    "fact_news_topic": "news_id STRING, day_key INT, topic_name STRING, topic_relevance_score DOUBLE, year INT",
-}
 
-# Facts are partitioned by year so a day's reload rewrites one partition.
-PARTITIONED = {"fact_stock_price", "fact_company_sentiment", "fact_news_topic"}
-
-# Tables dropped by a reset; the calendar and company history are kept.
-RESET_TABLES = ("fact_stock_price", "fact_company_sentiment", "fact_news_topic", "dim_news")
-
-
-def create_star_schema(spark: SparkSession, database: str, location: str, reset: bool = False) -> list[str]:
-    """Create the warehouse tables that do not exist yet; returns the table names."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location.rstrip('/')}/_database'")
-    if reset:
-        for table in RESET_TABLES:
-            spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
-    for table, columns in STAR_SCHEMA.items():
-        partition = " PARTITIONED BY (year)" if table in PARTITIONED else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({columns}) USING parquet{partition} "
-            f"LOCATION '{location.rstrip('/')}/{table}'"
+def publish_star_schema(store: WarehouseStore, database: str) -> list[str]:
+    """Point a view for each loaded warehouse table at its current rows; returns their names."""
+    store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    loaded = [table for table in WAREHOUSE_TABLES if store.current_version(table) is not None]
+    for table in loaded:
+        columns = ", ".join(store.read(table, keys=True).columns)
+        path = store.path(table, store.current_version(table))
+        store.spark.sql(
+            f"CREATE OR REPLACE VIEW {database}.{table} AS SELECT {columns} FROM parquet.`{path}` WHERE {store.in_force(table)}"
         )
-    return list(STAR_SCHEMA)
+    return loaded

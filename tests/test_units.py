@@ -6,6 +6,7 @@ All rows here are small, made-up inputs built by the tests themselves.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Row
 from pyspark.sql import functions as F
@@ -332,13 +333,16 @@ def test_check_table_rows_null_and_length(spark):
     assert got == {"A": ["too_long:company_ticker"], "B": ["null:company_currency"]}
 
 
-def test_star_schema_ddl(spark, tmp_path):
-    from marketmart.sources.catalog import create_star_schema
-
-    names = create_star_schema(spark, "mart_test", str(tmp_path / "wh"))
-    assert set(names) <= {t.name for t in spark.catalog.listTables("mart_test")}
-    create_star_schema(spark, "mart_test", str(tmp_path / "wh"), reset=True)
-    assert spark.table("mart_test.fact_stock_price").columns[-1] == "year"
+def test_archive_lines_hold_the_records_as_objects(spark, tmp_path):
+    """Made-up records with braces and escapes inside come back unchanged, and any JSON reader can use the lines."""
+    records = ['{"T":"A","t":1,"note":"a \\"}\\" b"}', '{"T":"B","t":2}', "3"]
+    rows = [(7, k, r, dt.date(2025, 3, 1 + k)) for k, r in enumerate(records)]
+    R.archive_json(spark.createDataFrame(rows, "response_id long, position int, record string, request_date date"), str(tmp_path / "a"))
+    found = sorted(tuple(r) for r in R.read_archive(spark, str(tmp_path / "a")).collect())
+    assert found == [(7, k, r, "2025", "03") for k, r in enumerate(records)]
+    lines = [json.loads(r["value"]) for r in spark.read.text(str(tmp_path / "a" / "year=2025" / "month=03")).collect()]
+    assert sorted(x["position"] for x in lines) == [0, 1, 2]
+    assert [x["record"] for x in lines if x["position"] == 0] == [json.loads(records[0])]
 
 
 def test_landing_a_batch_twice_replaces_it(spark, tmp_path):

@@ -8,8 +8,11 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from marketmart.plans import jobs, warehouse
+from marketmart.analytics.mart import company_day_mart
+from marketmart.plans import warehouse
+from marketmart.plans.inputs import Warehouse
 from marketmart.plans.warehouse import WAREHOUSE_TABLES, WarehouseStore, load_warehouse
+from marketmart.sources.catalog import publish_star_schema
 from marketmart.tables import read_table
 
 
@@ -38,8 +41,8 @@ def test_incremental_loads_equal_one_load(spark, sf001):
     a, b = WarehouseStore(spark, step), WarehouseStore(spark, whole)
     for table in WAREHOUSE_TABLES:
         assert _rows(a.read(table)) == _rows(b.read(table)), table
-    assert _rows(a.read("fact_stock_price")) == _rows(jobs.build_fact_stock_price(spark, sf001))
-    assert _rows(a.read("dim_news")) == _rows(jobs.build_dim_news(spark, sf001))
+    assert _rows(a.read("fact_stock_price")) == _rows(Warehouse(spark, sf001).fact_stock_price)
+    assert _rows(a.read("dim_news")) == _rows(Warehouse(spark, sf001).dim_news)
 
 
 @pytest.fixture(scope="module")
@@ -116,6 +119,48 @@ def test_news_and_prices_only_increment(spark, sf001):
     # No new company snapshot: the history and the sentiment version are kept and extended.
     assert store.current_version("dim_companies") == company_version
     assert store.current_version("fact_company_sentiment") == sentiment_version
-    assert _rows(store.read("fact_company_sentiment")) == _rows(jobs.build_fact_company_sentiment(spark, sf001))
-    assert _rows(store.read("fact_news_topic")) == _rows(jobs.build_fact_news_topic(spark, sf001))
-    assert _rows(store.read("fact_stock_price")) == _rows(jobs.build_fact_stock_price(spark, sf001))
+    assert _rows(store.read("fact_company_sentiment")) == _rows(Warehouse(spark, sf001).fact_company_sentiment)
+    assert _rows(store.read("fact_news_topic")) == _rows(Warehouse(spark, sf001).fact_news_topic)
+    assert _rows(store.read("fact_stock_price")) == _rows(Warehouse(spark, sf001).fact_stock_price)
+
+
+def test_star_schema_by_name(spark, smallest):
+    """Keys lead from facts to their dimension rows, the mart equals joins on ids, and a reset can be loaded again."""
+    root = tempfile.mkdtemp(prefix="wh-star-")
+    load_warehouse(spark, _raw(spark, smallest), root)
+    store = WarehouseStore(spark, root)
+    assert publish_star_schema(store, "star_test") == WAREHOUSE_TABLES
+    companies, news = spark.table("star_test.dim_companies"), spark.table("star_test.dim_news")
+    for fact in ("fact_stock_price", "fact_company_sentiment"):
+        rows = spark.table(f"star_test.{fact}")
+        assert rows.join(companies, ["company_key", "company_id", "effective_date"]).count() == rows.count() > 0
+    for fact in ("fact_company_sentiment", "fact_news_topic"):
+        rows = spark.table(f"star_test.{fact}")
+        assert rows.join(news, ["news_key", "news_id"]).count() == rows.count() > 0
+
+    days: dict[tuple, list] = {}
+    topics: dict[str, list[str]] = {}
+    for r in Warehouse(spark, smallest).fact_news_topic.collect():
+        topics.setdefault(r["news_id"], []).append(r["topic_name"])
+    for r in Warehouse(spark, smallest).fact_company_sentiment.collect():
+        days.setdefault((r["company_id"], r["day_key"]), []).append(r)
+    prices = {(r["company_id"], r["day_key"]): (r["close_price"], r["volume"]) for r in Warehouse(spark, smallest).fact_stock_price.collect()}
+    found = {(r["company_id"], r["day_key"]): r for r in company_day_mart(spark, "star_test").collect()}
+    assert found.keys() == days.keys() | prices.keys()
+    for key, row in found.items():
+        mentions = days.get(key, [])
+        carried = [t for m in mentions for t in topics.get(m["news_id"], [])]
+        assert (row["close_price"], row["volume"]) == prices.get(key, (None, None))
+        assert row["mentions"] == len(mentions)
+        assert row["top_topic"] == min(carried, key=lambda t: (-carried.count(t), t), default=None)
+        if mentions:
+            assert row["mean_sentiment"] == pytest.approx(sum(m["sentiment_score"] for m in mentions) / len(mentions))
+
+    before = {table: _rows(store.read(table)) for table in WAREHOUSE_TABLES}
+    warehouse.reset_facts(store)
+    publish_star_schema(store, "star_test")
+    kept = {table for table in WAREHOUSE_TABLES if spark.table(f"star_test.{table}").count()}
+    assert kept == {"dim_date", "dim_companies"}
+    load_warehouse(spark, _raw(spark, smallest), root)
+    store = WarehouseStore(spark, root)
+    assert {table: _rows(store.read(table)) for table in WAREHOUSE_TABLES} == before
