@@ -263,13 +263,55 @@ def test_scores_rise_with_what_training_saw(spark):
 
 
 def test_probabilities_after_each_word_sum_to_one():
-    words, codes, n = np.array([30, 20, 10]), np.array([1, 2, 3, 7]), np.array([12, 9, 20, 4])
-    single = words / 62  # the rest belongs to all other words
-    model = katz.PairModel.fit(words, single, codes, n, katz.turing_discounts({1: 5, 2: 3, 3: 1}))
-    for before in range(3):
-        seen = sum(10 ** model.log10(np.array([after]), np.log10(single[[after]]), before) for after in range(3))
-        others = 10 ** model.log10(np.array([-1]), np.log10([1 - single.sum()]), before)
-        assert seen + others == pytest.approx(1)
+    followers = np.array([[12, 9, 3, 1, 0], [20, 0, 0, 0, 0], [2, 2, 1, 0, 0], [0, 0, 0, 0, 0]])  # the last word never occurred
+    own = np.array([0.4, 0.3, 0.1, 0.1, 0.1])
+    for counts in followers:
+        few = np.array([[(counts == r).sum() for r in range(1, 6)]] * 5)
+        covered = np.full(5, own[counts > 0].sum())
+        chances = katz.pair_chances(counts, np.full(5, counts.sum()), few, covered, own, katz.turing_discounts({1: 5, 2: 3, 3: 1}))
+        assert chances.sum() == pytest.approx(1) and (chances > 0).all()
+
+
+def katz_by_brute_force(texts, trained):
+    """Scores of all texts by a model of those in ``trained``, from plain dictionaries of all pairs."""
+    single, pairs = Counter(), Counter()
+    for k in trained:
+        own = katz.tokens(texts[k])
+        single.update(own)
+        pairs.update(zip([b"", *own], own))
+    total, part = sum(single.values()), katz.turing_discounts(Counter(single.values()))
+    chance = {w: part[min(n, 6) - 1] * n / (total + 1) for w, n in single.items()}
+    new, part = 1 - sum(chance.values()), katz.turing_discounts(Counter(pairs.values()))
+    after, seconds = defaultdict(dict), defaultdict(float)
+    for (a, b), n in pairs.items():
+        after[a][b] = part[min(n, 6) - 1] * n / single[a]
+        seconds[a] += chance[b]
+    for a, found in after.items():
+        if sum(found.values()) > 1 - 1e-9:
+            after[a] = {b: p * single[a] / (single[a] + 1) for b, p in found.items()}
+    weight = {a: (1 - sum(found.values())) / (1 - seconds[a]) for a, found in after.items()}
+    out = []
+    for text in texts:
+        own = katz.tokens(text)
+        steps = zip([b"", *own], own)
+        out.append(sum(np.log10(after.get(a, {}).get(b) or weight.get(a, 1) * chance.get(b, new)) for a, b in steps))
+    return out
+
+
+def test_scores_equal_a_model_of_all_pairs(spark, odd_texts):
+    draw = random.Random(13)
+    names = [f"w{k}" for k in range(300)]
+    texts = [*odd_texts, *(" ".join(names[int(draw.random() ** 3 * 300)] for _ in range(draw.randint(0, 80))) for _ in range(300))]
+    docs = documents(spark, texts)
+    found = by_id(katz.score(docs, docs["doc_id"] % 4 != 1))
+    expected = katz_by_brute_force(texts, [k for k in range(len(texts)) if k % 4 != 1])
+    assert [found[k]["score"] for k in range(len(texts))] == pytest.approx(expected)
+
+
+def test_pairs_count_however_rare_they_are(spark):
+    docs = documents(spark, ["red apple", *["filler " * 150_000] * 10, "red apple", "apple red"])
+    found = by_id(katz.score(docs, docs["doc_id"] < 11))
+    assert found[11]["score"] > found[12]["score"] + 3
 
 
 # ------------------------------------------------------------------------------------- toxicity
