@@ -5,13 +5,17 @@ vectors pass many filters together, others hardly any.  Directions are products
 one for each half of the dimensions, so a vector finds all filters that it passes by going
 through one code's words and looking up how far down the other's sorted list it may go.  Vectors
 meet at their common filters, where their exact cosine decides.
+
+The bound is the one at which random pairs just close enough to be linked miss each other as
+seldom as wanted, whatever the number of filters.  A vector that exceeds no bound passes its best
+filter, so equal vectors always meet.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -22,32 +26,66 @@ from marketmart.llm.common import saved
 from marketmart.llm.components import components
 
 COSINE = 0.93
-FILTERS = 64  # that a vector passes on average
+RECALL = 0.999  # share of the pairs at exactly the least cosine that meet; closer ones meet more often
+_TRIALS = 2000  # random pairs that set the bound
+_BEST = 128  # code words of each half tried for a pair
 _MEETING = 1500  # vectors compared in one piece
 
 
+def random_pairs(size: int, count: int, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in all directions, and for each another one at this cosine."""
+    one, other = random.standard_normal((2, count, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(axis=1, keepdims=True) * one
+    other /= np.maximum(np.linalg.norm(other, axis=1, keepdims=True), 1e-300)
+    return one, cosine * one + math.sqrt(max(0.0, 1 - cosine**2)) * other
+
+
+def code_words(rows: int) -> int:
+    """Words for each half of the dimensions: filters keep pace with the vectors."""
+    return 1 << max(4, math.ceil(math.log2(max(rows, 2)) / 2) - 1)
+
+
 class ProductCode:
     """Filters for vectors of ``size`` dimensions; ``words`` code words for each half."""
 
-    def __init__(self, size: int, words: int, passed: int = FILTERS) -> None:
+    def __init__(self, size: int, words: int, cosine: float = COSINE, recall: float = RECALL) -> None:
         random = np.random.default_rng(size)
         self.cut = size // 2
         self.codes = []
         for width in (self.cut, size - self.cut):
             code = random.standard_normal((words, width)) if width else np.zeros((words, 0))
             self.codes.append(code / np.maximum(np.linalg.norm(code, axis=1, keepdims=True), 1e-300) * math.sqrt(width / size))
-        self.bound = NormalDist().inv_cdf(1 - passed / words**2) / math.sqrt(size)
+        # Turning all vectors alike makes any two of them a random pair, however the table's vectors are spread.
+        self.turn = np.linalg.qr(random.standard_normal((size, size)))[0]
+        meeting = [self._highest_common(np.stack(pair)) for pair in zip(*random_pairs(size, _TRIALS, cosine, random))]
+        self.bound = float(np.quantile(meeting, 1 - recall, method="lower")) - 1e-9
+
+    def _highest_common(self, pair: np.ndarray) -> float:
+        """The highest bound at which both vectors pass one filter, or slightly less: only the best words are tried."""
+        halves = []
+        for code, part in zip(self.codes, (pair[:, : self.cut], pair[:, self.cut :])):
+            products = part @ code.T
+            halves.append(products[:, np.argsort(-products.sum(axis=0))[:_BEST]])
+        return (halves[0][:, :, None] + halves[1][:, None, :]).min(axis=0).max()
 
     def passed(self, vector: np.ndarray) -> np.ndarray:
-        """The numbers of all filters whose inner product with the unit vector exceeds the bound, ascending."""
+        """The numbers of all filters whose inner product with the unit vector exceeds the bound, ascending; the best one if none does."""
         left, right = self.codes[0] @ vector[: self.cut], self.codes[1] @ vector[self.cut :]
         order = np.argsort(-right)
+        if left.max() + right[order[0]] <= self.bound:
+            return np.array([left.argmax() * len(right) + order[0]])
         rows = np.flatnonzero(left + right[order[0]] > self.bound)
         depth = np.searchsorted(-right[order], left[rows] - self.bound, "left")
         found = [row * len(right) + order[:n] for row, n in zip(rows.tolist(), depth.tolist())]
         return np.sort(np.concatenate([*found, np.zeros(0, np.int64)])).astype(np.int64)
 
 
+@cache
+def _product_code(size: int, words: int, cosine: float, recall: float) -> ProductCode:
+    return ProductCode(size, words, cosine, recall)
+
+
 def _unit(vector: object) -> np.ndarray | None:
     """The vector with length 1 in double precision; None if it is null, zero or not finite."""
     if vector is None:
@@ -84,33 +122,32 @@ def _meet(number: int, ids: np.ndarray, parts: np.ndarray, vectors: np.ndarray,
         least = nearer
 
 
-def near_duplicates(vectors: DataFrame, cosine: float = COSINE, passed: int = FILTERS) -> DataFrame:
+def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float = RECALL) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``vectors``.
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.  Vectors are compared if their labels are equal
     and not null and their sizes agree.  Null, zero and non-finite vectors link with nothing.  Ids are
-    taken to be unique; a repeated row is linked with its copy's partners only.
+    taken to be unique; a repeated row is linked with its copy's partners only.  Equal vectors are always
+    linked, and pairs at exactly ``cosine`` with probability ``recall``.
     """
-    rows = vectors.count()
-    code_words = 1 << max(4, math.ceil(math.log2(max(rows, 2)) / 2) + 1)  # filters keep pace with the vectors
+    words = code_words(vectors.count())
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes: dict[int, ProductCode] = {}
         for batch in batches:
             out = []
             for key, label, vector in zip(batch["vec_id"], batch["label"], batch["embedding"]):
                 unit = _unit(vector)
                 if unit is not None:
-                    if len(unit) not in codes:
-                        codes[len(unit)] = ProductCode(len(unit), code_words, passed)
-                    out.append((key, label, len(unit), unit.tobytes(), codes[len(unit)].passed(unit)))
+                    code = _product_code(len(unit), words, cosine, recall)
+                    out.append((key, label, len(unit), unit.tobytes(), code.passed(code.turn @ unit)))
             yield pd.DataFrame(out, columns=["vec_id", "label", "size", "unit", "passed"])
 
     compared = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").dropna(subset=["vec_id", "label"])
     decoded = saved(
-        compared.mapInPandas(decode, "vec_id long, label string, size int, unit binary, passed array<long>"), "passed-filters"
+        compared.mapInPandas(decode, "vec_id long, label string, size int, unit binary, passed array<int>"), "passed-filters"
     )
-    at_filter = decoded.withColumn("filter", F.explode("passed"))
+    # At each filter, the ones before it tell whether a pair has met already.
+    at_filter = decoded.select("*", F.posexplode("passed").alias("before", "filter")).withColumn("passed", F.slice("passed", F.lit(1), F.col("before")))
     key = ["label", "size", "filter"]
     # A filter that very many vectors pass is dealt into parts, each two of which meet in a task of their own.
     crowded = saved(at_filter.groupBy(*key).count().filter(F.col("count") > _MEETING), "crowded-filters")

@@ -34,13 +34,26 @@ def test_links_equal_all_pairs(spark, monkeypatch):
 
 
 def test_filters_found_are_all_that_exceed():
-    code = spherical.ProductCode(10, 16, 20)
+    code = spherical.ProductCode(10, 16)
     for vector in np.random.default_rng(2).standard_normal((50, 10)):
         vector /= np.linalg.norm(vector)
         every = (code.codes[0] @ vector[:5])[:, None] + (code.codes[1] @ vector[5:])[None, :]
         assert code.passed(vector).tolist() == np.flatnonzero(every.ravel() > code.bound).tolist()
 
 
+@pytest.mark.parametrize("rows", [1_000, 100_000, 1_000_000])
+def test_close_vectors_share_filters_in_tables_of_any_size(rows):
+    code = spherical.ProductCode(64, spherical.code_words(rows))
+    pairs = zip(*spherical.random_pairs(64, 3000, 0.93, np.random.default_rng(3)))
+    assert np.mean([len(np.intersect1d(code.passed(a), code.passed(b))) > 0 for a, b in pairs]) > 0.995
+
+
+def test_every_vector_passes_a_filter():
+    code = spherical.ProductCode(64, 16)
+    code.bound = 0.9  # too high for any vector
+    assert all(len(code.passed(v / np.linalg.norm(v))) == 1 for v in np.random.default_rng(4).standard_normal((50, 64)))
+
+
 @pytest.mark.parametrize("rows", [0, 1])
 def test_tiny_tables(spark, rows):
     table = spark.createDataFrame([(7, [1.0, 2.0], 1)], "vec_id long, embedding array<double>, label int").limit(rows)
