@@ -94,7 +94,8 @@ def _shortest(node: tuple) -> tuple:
     """The pattern without optional repetitions at its end: it is complete as soon as the original can be."""
     kind = node[0]
     if kind == "sequence" and node[1]:
-        return (kind, [*node[1][:-1], _shortest(node[1][-1])])
+        *earlier, last = node[1]
+        return _shortest((kind, earlier)) if last[0] == "repeat" and not last[2] else (kind, [*earlier, _shortest(last)])
     if kind == "either":
         return (kind, [_shortest(x) for x in node[1]])
     return (kind, node[1], node[2], node[2]) if kind == "repeat" and node[2] else node

@@ -38,9 +38,16 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
 )
+#: A key's block up to its END line.  Without that line: header lines, long base64 lines, and the shorter one behind them.
+_GAP = r"""[\x09-\x0D\x20"'>\x5C]"""
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(([^-]|-[^-])*-----END [A-Z ]*PRIVATE KEY-----"
+    rf"|({_GAP}*(Proc-Type|DEK-Info):[^\x0A]*\x0A)*({_GAP}*[A-Za-z0-9+/]{{16,}}=*)+({_GAP}+[A-Za-z0-9+/]+=*)?)?"
+)
 #: Formats that name their issuer: keys in PEM blocks, code hosts, chat services, signed web tokens.
 ISSUER_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 27),
+    Rule("private_key", _PRIVATE_KEY, 27),
     Rule("host_token", r"gh[opsru]_[A-Za-z0-9]+", 40),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]+", 15),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),

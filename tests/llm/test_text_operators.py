@@ -198,6 +198,27 @@ def test_redaction_keeps_everything_else(spark):
     assert [found[k]["text"] for k in range(5)] == ["clean text", "é [host_token] tail", None, "", "[assign]"]
 
 
+def test_no_part_of_a_private_key_survives(spark):
+    """The keys are random characters, made up for the test."""
+    draw = random.Random(14)
+    lines = ["".join(draw.choices("ABCDwxyz0189+/", k=n)) for n in (64, 64, 64, 22)]
+    begin, end, head = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    body = "\n".join(lines) + "=="
+    texts = [
+        f"before\n{begin}\n{body}\n{end}\nafter it",
+        f"before\n{begin}\n{head}{body}\n{end}\nafter it",
+        f"before\n{begin}\n{body}\n\n(after it)",
+        f"before\n{begin}\n{head}{body}",
+        "before\n" + f"{begin}\n{body}\n{end}\n".replace("\n", "\\n") + " after it",
+        f"before\n{begin} (after it)",
+    ]
+    found = by_id(secret_scan.redact(documents(spark, texts)))
+    for k in range(len(texts)):
+        text = found[k]["text"]
+        assert text.startswith("before\n[private_key]") and not any(x[:8] in text or x[-8:] in text for x in lines), text
+        assert "END" not in text and "DEK" not in text and ("after it" in text) == ("after it" in texts[k])
+
+
 # ------------------------------------------------------------------------------------- mixing
 
 
