@@ -23,10 +23,21 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return kept.withColumn("lang", F.col("lang_pred")).select(docs.columns)
 
 
+def _with_row(docs: DataFrame, name: str) -> DataFrame:
+    """The documents with a number of their own in ``_row``, as ids can be null or repeated."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), name)
+
+
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents with close SimHash fingerprints, keep the one with the least id."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """Of each group of documents with close SimHash fingerprints, keep the one with the least id.
+
+    Exactly one row of each group stays, also where rows share an id or have none.
+    """
+    rows = _with_row(docs, "rows-to-compare")
+    groups = simhash.near_duplicates(rows, doc_id="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("_row"))
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +47,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that each source has its share of the words."""
-    return mixing.mixed_documents(docs, saved(mixing.plan_mix(docs), "mix"))
+    rows = _with_row(docs, "rows-to-mix")
+    return mixing.mixed_documents(rows, saved(mixing.plan_mix(rows, row="_row"), "mix"), "_row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -48,14 +48,16 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
     )
 
 
-def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7) -> DataFrame:
+def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7, row: str | None = None) -> DataFrame:
     """How many words of each document (``doc_id``, ``text``, ``source``) the mix takes.
 
     Returns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, one row for each row of
     ``docs``, repeated rows included.  ``quality`` gives documents (``doc_id``) a positive ``weight``;
     others have 1.  The keys hang on ids and ``seed`` alone, so a rerun takes the same words.
+    ``row`` names a column of whole numbers that tells rows with equal or null ids apart; the plan then has it, too.
     """
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"))
+    own = [row] if row else []
+    sized = docs.select("doc_id", "source", word_count("text").alias("size"), *own)
     if quality is None:
         sized = sized.withColumn("quality", F.lit(1.0))
     else:
@@ -64,7 +66,7 @@ def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7) -
     sized = saved(sized, "sizes")
     targets = source_targets(sized)
 
-    chance = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / (1 << 52)
+    chance = (F.pmod(F.xxhash64(F.lit(seed), F.coalesce("doc_id", *own)), F.lit(1 << 52)) + 0.5) / (1 << 52)
     keyed = (
         sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
         .drop(targets["source"])
@@ -75,7 +77,7 @@ def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7) -
     sums = keyed.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
     before = F.sum("bucket_size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("bucket_size")
     sums = sums.select(F.col("source").alias("of"), F.col("bucket").alias("no"), before.alias("bucket_before"))
-    in_bucket = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    in_bucket = Window.partitionBy("source", "bucket").orderBy("key", "doc_id", "size", *own).rowsBetween(Window.unboundedPreceding, 0)
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     budget = F.floor(F.col("target") - F.col("epochs") * F.col("source_size"))
@@ -85,22 +87,23 @@ def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7) -
         .join(sums, F.col("source").eqNullSafe(F.col("of")) & (F.col("bucket") == F.col("no")))
         .withColumn("before", F.col("bucket_before") + F.col("within"))
         .withColumn("epochs", epochs)
-        .select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"))
+        .select("doc_id", "size", "source_size", "target", (F.col("epochs") * F.col("size") + part).cast("long").alias("taken"), *own)
     )
 
 
-def mixed_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, plan: DataFrame, row: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as the plan takes them; a part of a document is its first words.
 
-    Rows that share an id are repeated alike.
+    ``row`` is the column that tells the rows apart.  Rows that share its value are repeated alike, and
+    those without one are left out.
     """
-    once = plan.groupBy("doc_id").agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
+    once = plan.groupBy(row).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # each with the blanks before it
     cut = F.array_join(F.slice(words, 1, F.col("_words").cast("int")), "")
     part = F.col("_words") < F.col("_size")
     rounds = F.sequence(F.lit(0), F.ceil(F.col("_taken") / F.col("_size")).cast("int") - 1)
     mixed = (
-        docs.join(once.filter(F.col("_taken") > 0), "doc_id")
+        docs.join(once.filter(F.col("_taken") > 0), row)
         .withColumn("_round", F.explode(rounds))
         .withColumn("_words", F.least(F.col("_size"), F.col("_taken") - F.col("_round") * F.col("_size")))
         .withColumn("text", F.when(part, cut).otherwise(F.col("text")))
