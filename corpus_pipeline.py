@@ -46,9 +46,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, keep or leave out documents so that each source has its share of the words."""
+    """Repeat, keep or leave out documents so that each source has its share of the words, good ones first."""
+    quality = mixing.quality_weights(table(spark, sf_dir, "labels"))
     rows = _with_row(docs, "rows-to-mix")
-    return mixing.mixed_documents(rows, saved(mixing.plan_mix(rows, row="_row"), "mix"), "_row").select(docs.columns)
+    return mixing.mixed_documents(rows, saved(mixing.plan_mix(rows, quality, row="_row"), "mix"), "_row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

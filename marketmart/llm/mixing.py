@@ -48,6 +48,11 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_ep
     )
 
 
+def quality_weights(labels: DataFrame) -> DataFrame:
+    """``doc_id`` and ``weight`` of labelled documents: good ones tend to be taken first, bad ones last."""
+    return labels.select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0).alias("weight"))
+
+
 def plan_mix(docs: DataFrame, quality: DataFrame | None = None, seed: int = 7, row: str | None = None) -> DataFrame:
     """How many words of each document (``doc_id``, ``text``, ``source``) the mix takes.
 

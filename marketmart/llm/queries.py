@@ -20,9 +20,7 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Mix all documents' sources to weights; documents labelled good tend to be taken first."""
-    labels = table(spark, folder, "labels")
-    quality = labels.select("doc_id", F.when(F.col("quality") == 1, 2.0).when(F.col("quality") == 0, 0.5).otherwise(1.0).alias("weight"))
-    return mixing.plan_mix(table(spark, folder, "documents"), quality)
+    return mixing.plan_mix(table(spark, folder, "documents"), mixing.quality_weights(table(spark, folder, "labels")))
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

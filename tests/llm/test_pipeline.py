@@ -29,3 +29,12 @@ def test_mix_takes_rows_without_an_id(spark, tmp_path):
     rows = [(None, text("a")), (None, "two words"), (4, text("c")), (4, "now three words")]
     mixed = corpus_pipeline.mix_sources(spark, documents(spark, rows), str(tmp_path)).collect()
     assert Counter((r["doc_id"], r["text"]) for r in mixed) == Counter(rows)
+
+
+def test_mix_prefers_documents_labelled_good(spark, tmp_path):
+    labels = [(k, k % 2, 0) for k in range(200)]
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(k, "ten words " * 5, "en", "a" if k < 200 else "b", 50) for k in range(400)]
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).filter("source = 'a'").collect()
+    taken = Counter(r["doc_id"] % 2 for r in mixed)
+    assert taken[1] > 1.5 * taken[0]
