@@ -5,8 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketmart.llm import digest, katz, language, mixing, packing, repeats, secret_scan, simhash, spherical, toxicity
-from marketmart.llm.common import fold, table
+from marketmart.llm import (
+    benchmark_matches,
+    digest,
+    filter_audit,
+    katz,
+    language,
+    mixing,
+    packing,
+    ranked_search,
+    repeats,
+    secret_scan,
+    simhash,
+    spherical,
+    toxicity,
+)
+from marketmart.llm.common import fold, saved, table
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,3 +81,39 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = table(spark, folder, "documents"), fold("doc_id", 5) == 0
     index = toxicity.build_index(docs, table(spark, folder, "labels").filter(~held_out))
     return toxicity.score_documents(docs.select("doc_id", held_out.alias("held_out"), "text"), index).drop("text")
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all documents for each benchmark item and return its 50 best."""
+    return ranked_search.search(ranked_search.build_index(table(spark, folder, "documents")), table(spark, folder, "benchmark"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply five document filters in every order and count, for each language, what each step removes."""
+    judged = filter_audit.judge(table(spark, folder, "documents"))
+    return filter_audit.audit_orders(filter_audit.mask_counts(judged, table(spark, folder, "labels")))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell for every document how many of its words stand in passages of benchmark items, and of which items.
+
+    ``n_items_near`` also counts items whose passages occur only with words a little out of place.
+    """
+    index = benchmark_matches.build_index(table(spark, folder, "documents"))
+    items = saved(table(spark, folder, "benchmark").select(F.monotonically_increasing_id().alias("item"), "item_id", "text"), "items")
+    matches = saved(benchmark_matches.find_matches(index, items), "benchmark-matches")
+    name = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    of = matches.join(items.select("item", name.alias("name")), "item").groupBy("shard", "doc")
+    of = of.agg(F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("name")))).alias("names"), F.count_distinct("name").alias("near"))
+    hit = benchmark_matches.covered_words(matches.filter("exact"))
+    rows = benchmark_matches.documents(index).join(of, ["shard", "doc"], "left").join(hit, ["shard", "doc"], "left")
+    names = F.coalesce("names", F.array().cast("array<string>"))
+    return rows.select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.size(names).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", names), 256).alias("items_sha256"),
+        F.col("n_hit").isNotNull().alias("contaminated"),
+        F.coalesce("near", F.lit(0)).cast("long").alias("n_items_near"),
+    )
