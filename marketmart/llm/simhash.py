@@ -114,7 +114,7 @@ def _ball(width: int, radius: int) -> int:
 
 def close_pairs(prints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """All pairs ``a < b`` of the distinct fingerprints ``print`` that differ in at most ``distance`` bits."""
-    rows = prints.count()
+    rows = max(1, prints.count())  # without a row all plans would cost the same, those with countless probes too
     # Narrow parts need no probing but let many pairs through: weigh one against the other.
     even = {
         parts: thresholds([[rows * _ball(BITS // parts, t) * (1 + rows / 2 ** (BITS // parts) / 16) for t in range(distance + 1)]] * parts, distance)[0]

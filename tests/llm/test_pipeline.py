@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int"
@@ -38,3 +40,10 @@ def test_mix_prefers_documents_labelled_good(spark, tmp_path):
     mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path)).filter("source = 'a'").collect()
     taken = Counter(r["doc_id"] % 2 for r in mixed)
     assert taken[1] > 1.5 * taken[0]
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "7 + 7", " "]])
+def test_nothing_to_keep_gives_an_empty_result(spark, tmp_path, texts):
+    documents(spark, [(k, t or "") for k, t in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
