@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.common import saved
 
+SHARE_CHARS = 4_000_000  # about how much text one share of the documents has
 END = b""  # the token behind a text's last word, and the history of its first
 _TURING = 5  # counts up to this one are discounted
 
@@ -143,6 +144,11 @@ def _followers(pairs: np.ndarray, counts: np.ndarray, words: WordCounts) -> tupl
     return firsts, few, covered
 
 
+def count_shares(docs: DataFrame, text: str = "text", share_chars: int = SHARE_CHARS) -> int:
+    """How many shares the documents are dealt into: more text makes more shares, not larger ones."""
+    return (docs.agg(F.sum(F.length(text))).first()[0] or 0) // share_chars + 1
+
+
 def _word_table(rows: DataFrame, shares: int) -> DataFrame:
     """Each word with its training count ``n``, the shares of the documents that have it, and its ``number``."""
 
@@ -157,22 +163,25 @@ def _word_table(rows: DataFrame, shares: int) -> DataFrame:
 
     by_share = rows.repartition(shares, "share").mapInPandas(count, "share int, word binary, n long")
     counted = by_share.groupBy("word").agg(F.sum("n").alias("n"), F.collect_set("share").alias("shares"))
-    ordered = counted.repartitionByRange(shares, F.desc("n"), F.xxhash64("word")).sortWithinPartitions(F.desc("n"))
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = counted.repartitionByRange(ranges, F.desc("n"), F.xxhash64("word")).sortWithinPartitions(F.desc("n"))
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     table = saved(ordered.select("word", "n", "shares", F.spark_partition_id().alias("range"), row.alias("row")), "words")
     sizes = {r["range"]: r["count"] for r in table.groupBy("range").count().collect()}
-    begins = np.cumsum([0, *(sizes.get(k, 0) for k in range(shares))]).tolist()
+    begins = np.cumsum([0, *(sizes.get(k, 0) for k in range(max(sizes, default=0)))]).tolist()
     return table.withColumn("number", F.element_at(F.array(*map(F.lit, begins)), F.col("range") + 1) + F.col("row"))
 
 
-def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score(
+    docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text", share_chars: int = SHARE_CHARS
+) -> DataFrame:
     """Score every document by a model of those for which ``training`` holds.
 
     Returns ``doc_id``, ``training``, ``n_tokens``, ``n_known`` (tokens that occur in training), ``train_tokens``,
     ``base_score`` (add-one single words) and ``score``, both log10 probabilities of the whole text.  A null text
     counts as empty, and repeated rows count as often as they stand.
     """
-    shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = count_shares(docs, text, share_chars)
     rows = docs.select(
         F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"), F.coalesce(training, F.lit(False)).alias("training")
     ).withColumn("share", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(shares)).cast("int"))

@@ -324,9 +324,17 @@ def test_scores_equal_a_model_of_all_pairs(spark, odd_texts):
     names = [f"w{k}" for k in range(300)]
     texts = [*odd_texts, *(" ".join(names[int(draw.random() ** 3 * 300)] for _ in range(draw.randint(0, 80))) for _ in range(300))]
     docs = documents(spark, texts)
-    found = by_id(katz.score(docs, docs["doc_id"] % 4 != 1))
     expected = katz_by_brute_force(texts, [k for k in range(len(texts)) if k % 4 != 1])
-    assert [found[k]["score"] for k in range(len(texts))] == pytest.approx(expected)
+    for share_chars in (katz.SHARE_CHARS, 20_000):
+        found = by_id(katz.score(docs, docs["doc_id"] % 4 != 1, share_chars=share_chars))
+        assert [found[k]["score"] for k in range(len(texts))] == pytest.approx(expected)
+
+
+def test_more_text_makes_more_shares_of_one_size(spark):
+    docs = documents(spark, [None, *["word " * 200] * 100])
+    assert katz.count_shares(docs, share_chars=10_000) == 11
+    assert katz.count_shares(docs.union(docs).union(docs), share_chars=10_000) == 31
+    assert katz.count_shares(docs.limit(0)) == 1
 
 
 def test_pairs_count_however_rare_they_are(spark):
