@@ -118,12 +118,6 @@ def land_feed_batch(spark: SparkSession, root: str, feed: str = "bars") -> DataF
     responses = Warehouse(spark, root).raw("api_responses")
     out = new_run_folder(spark, f"landed_{feed}")
     R.land_feed(responses, feed, out)
-    ok = responses.where((F.col("http_status") == 200) & (F.col("feed") == feed))
-    landed_dates = R.read_landed(spark, out, feed).select("batch_date").distinct()
-    empty = ok.select(F.col("request_date").alias("batch_date")).distinct().join(landed_dates, "batch_date", "left_anti")
-    # One empty, typed batch per request date without records (bounded by the number of days).
-    for row in empty.collect():
-        R.land_empty_batch(spark, feed, row["batch_date"].isoformat(), out)
     return R.serialise_records(R.read_landed(spark, out, feed), feed)
 
 

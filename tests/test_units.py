@@ -20,6 +20,7 @@ from marketmart.operators import quality as Q
 from marketmart.operators import staging as S
 from marketmart.operators.keys import assign_keys
 from marketmart.plans import jobs
+from marketmart.sources import files
 from marketmart.sources import responses as R
 
 
@@ -316,14 +317,40 @@ def test_read_feed_keeps_case_distinct_fields(spark, tmp_path):
     (folder / "crawl_ohlc_2025_04_17.json").write_text('[\n  {"T": "AA", "t": 1744920000000, "c": 1.5},\n  {"T": "BB", "t": 1744920000000}\n]')
     (folder / "crawl_ohlc_2025_04_19.json").write_text("[]")
     (folder / "crawl_ohlc_2025_04_18.json").write_text('[{"T": "CC", "t": 1}]')
-    from marketmart.sources import files
-
     day = files.read_feed_batch(spark, str(tmp_path / "ohlc"), "bars", "2025-04-17").orderBy("position").collect()
     assert [(r["ticker"], r["t"], r["c"]) for r in day] == [("AA", 1744920000000, 1.5), ("BB", 1744920000000, None)]
     assert files.read_feed_batch(spark, str(tmp_path / "ohlc"), "bars", "2025-04-19").count() == 0
     assert files.read_feed_batch(spark, str(tmp_path / "missing"), "bars", "2025-04-19").count() == 0
 
 
+def test_raw_files_land_as_batches(spark, tmp_path):
+    """Made-up raw files: records with an undeclared field, elements that are no objects, an empty and a broken file."""
+    folder = tmp_path / "raw" / "bars" / "year=2025" / "month=04"
+    folder.mkdir(parents=True)
+    texts = {"17": '[\n {"T": "AA", "t": 5, "c": 1.5, "extra": {"a": [1]}},\n 3, null, "x",\n {"T": "AA", "t": 5}, {"T": "AA", "t": 5}]', "18": "[]", "19": '[{"T": "BB"', "20": '{"results": []}'}
+    for day, text in texts.items():
+        (folder / f"crawl_bars_2025_04_{day}.json").write_text(text)
+    raw, out = str(tmp_path / "raw"), str(tmp_path / "landed")
+
+    def landed(kind):
+        rows = files.read_landed_files(spark, out, "bars", kind).orderBy("batch_date", "position").collect()
+        return [(r["batch_date"].day, r["ticker"], r["t"], r["record"]) for r in rows]
+
+    files.land_files(spark, raw, "bars", out)
+    records = landed("record")
+    assert [r[:3] for r in records] == [(17, "AA", 5)] * 3
+    assert json.loads(records[0][3]) == {"T": "AA", "t": 5, "c": 1.5, "extra": {"a": [1]}}
+    assert [(r[0], r[3]) for r in landed("rejected")] == [(17, "3"), (17, "null"), (17, '"x"'), (19, '[{"T": "BB"'), (20, '{"results": []}')]
+    assert [r[0] for r in landed("file")] == [17, 18, 19, 20]
+
+    files.land_files(spark, raw, "bars", out, "2025-04-17")
+    assert landed("record") == records
+    (folder / "crawl_bars_2025_04_17.json").write_text("[]")
+    files.land_files(spark, raw, "bars", out, "2025-04-17")
+    assert landed("record") == []
+    assert [r[0] for r in landed("file")] == [17, 18, 19, 20]
+
+
 def test_check_table_rows_null_and_length(spark):
     df = spark.createDataFrame(
         [("A", "x" * 11, "USD"), ("B", "TT", None), ("C", "TT", "USD")], "company_id string, company_ticker string, company_currency string"
@@ -357,9 +384,13 @@ def test_landing_a_batch_twice_replaces_it(spark, tmp_path):
     out = str(tmp_path / "landed")
     R.land_feed(df, "bars", out)
     R.land_feed(df, "bars", out)
-    R.land_empty_batch(spark, "bars", "2025-04-19", out)
     landed = R.read_landed(spark, out, "bars")
     assert landed.count() == 2
+    assert spark.read.parquet(f"{out}/feed=bars/batch_date=2025-04-19").count() == 1  # the empty day has a typed batch
+    R.land_feed(df.where("response_id = 2").withColumn("request_date", F.lit(dt.date(2025, 4, 18))), "bars", out)
+    assert R.read_landed(spark, out, "bars").count() == 0
+    R.land_feed(df, "bars", out)
+    landed = R.read_landed(spark, out, "bars")
     records = sorted(r["record"] for r in R.serialise_records(landed, "bars").collect())
     assert records[0].startswith('{"T":"AA","t":1')
 
