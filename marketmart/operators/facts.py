@@ -79,8 +79,8 @@ def _attributes(dim: DataFrame) -> list[str]:
 
 
 def _key(resolved: DataFrame) -> list[str]:
-    """The company key, if rows were resolved against the keyed dimension."""
-    return [c for c in ["company_key"] if c in resolved.columns]
+    """The keys of the company version and the article, where rows were resolved against keyed dimensions."""
+    return [c for c in ["company_key", "news_key"] if c in resolved.columns]
 
 
 def _preference():

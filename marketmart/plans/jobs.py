@@ -162,6 +162,11 @@ def build_fact_news_topic(spark: SparkSession, root: str) -> DataFrame:
     return _load_table(spark, root, "fact_news_topic")
 
 
+def restate_company_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Apply company snapshots month by month to a loaded warehouse; what each corrected, by company month."""
+    return warehouse.restate_company_facts(spark, warehouse.raw_tables(spark, root), new_run_folder(spark, "warehouse"))
+
+
 def company_day_mart(spark: SparkSession, root: str) -> DataFrame:
     """Load the warehouse, publish it as catalog tables and build the daily company mart from them."""
     folder = new_run_folder(spark, "warehouse")

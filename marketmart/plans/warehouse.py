@@ -1,39 +1,41 @@
-"""The published warehouse: six tables loaded in order, incrementally, with a load log.
+"""The published warehouse: six tables loaded in order, incrementally, and published together.
 
 Layout under the warehouse root::
 
-    _loads/                                   load log (append-only Parquet)
+    _commits/                                       one record for each load, naming the folders of all tables
     dim_date/v=<version>/
-    dim_companies/v=<version>/
-    dim_news/v=<version>/load=<load>/         one folder per load of new articles
+    dim_companies/v=<version>/                      versions that a newer snapshot undid are flagged ``withdrawn``
+    dim_news/v=<version>/load=<load>/
+    mentions/v=<version>/load=<load>/               tickers mentioned by loaded articles, with or without a company
     fact_company_sentiment/v=<version>/load=<load>/year=YYYY/
     fact_news_topic/v=<version>/load=<load>/year=YYYY/
-    fact_stock_price/v=<version>/year=YYYY/month=MM/   rows set aside flagged ``quarantined``
-    _quarantine/<table>/v=<version>/...       rows set aside by the other tables
+    fact_stock_price/v=<version>/load=<load>/year=YYYY/   rows set aside flagged ``quarantined``
+    _restated/<table>/v=<version>/restated_by=<load>/     company months whose facts in earlier loads no longer hold
+    _quarantine/<table>/v=<version>/...             rows set aside by the other tables
 
 How each table grows:
 
 * The calendar and the company history are small and are rebuilt whole, into
-  a new version folder, when their input changes.  A company snapshot older
-  than the latest loaded one is refused.
+  a new version folder, when their input changes.  A company version keeps the
+  key it was once given, also while a newer snapshot of the same month undoes it.
+  A company snapshot older than the latest loaded month comes too late for the
+  history: its rows are set aside and the load carries on without it.
 * News is insert-only: a load reads only the raw rows of delivery days not
   loaded yet (a pushed-down ``batch_date`` filter), keeps the articles whose
-  content id the dimension does not hold, and writes them with their mention
-  and topic facts to a folder named after the load's batches.  Rerunning the
-  same load overwrites that folder.  Only load folders that the log names are
-  read, so what a stopped load left behind never counts.
-* Price facts are partitioned by year and month.  A load recomputes only the
-  months its bars fall in, from the raw bars of those months (a pushed-down
-  range on ``t``), and replaces exactly those partitions.
+  content id the dimension does not hold, and writes them with their mentions
+  and facts to a folder of its own.
+* New bars can correct old ones.  A load builds the facts of the months its bars
+  fall in (a pushed-down range on ``t``), compares them with the stored ones, and
+  writes the company months that differ.
 * A new company snapshot can change which company a ticker means on any day.
-  Company-keyed facts record the company version they were built with and are
-  rebuilt into a new version when it is no longer the current one.
-* A company snapshot older than the latest loaded one comes too late for the
-  history: its rows are set aside and the load carries on without it.
-
-Each table's work follows from its own log record, and a record is written only
-after the data it names.  So a load may stop anywhere: running it again does what
-is missing.
+  Comparing the days on which each company held each ticker tells which companies
+  it may touch.  Their facts are built again, compared, and written where a
+  company month differs; all other company months stay as they are.
+
+No file changes once it is written, and nothing counts before the load's record
+names it.  So a reader sees either all of a load or nothing, and a load that
+stopped anywhere is repeated by running it again.  A table with many loads is
+merged into one folder.
 """
 
 from __future__ import annotations
@@ -42,9 +44,9 @@ import datetime as dt
 import hashlib
 import uuid
 import warnings
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,19 +83,22 @@ STORED_KEYS = {
     "fact_news_topic": ["news_key"],
 }
 
-# Tables whose rejected rows live beside the loaded ones, flagged ``quarantined``.
-FLAGGED_TABLES = {"fact_stock_price"}
+# Tables with rows that do not count: a flag tells which.
+FLAGS = {"fact_stock_price": "quarantined", "dim_companies": "withdrawn"}
+
+MOST_LOADS = 40  # a table with more is merged
 
-LOG_SCHEMA = T.StructType(
+TABLE_STATE = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
         T.StructField("version", T.StringType()),
         T.StructField("batches", T.ArrayType(T.StringType())),
         T.StructField("loads", T.ArrayType(T.StringType())),
+        T.StructField("restated", T.ArrayType(T.StringType())),
         T.StructField("companies", T.StringType()),
-        T.StructField("loaded_at", T.TimestampType()),
     ]
 )
+LOG_SCHEMA = T.StructType([T.StructField("tables", T.ArrayType(TABLE_STATE)), T.StructField("loaded_at", T.TimestampType())])
 
 
 def _missing(exc: Exception) -> bool:
@@ -101,27 +106,28 @@ def _missing(exc: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text
 
 
-_EMPTY_LOAD = "none"
+def _quoted(names: Collection[str]) -> str:
+    return ", ".join(f"'{name}'" for name in names)
 
 
 class WarehouseStore:
-    """Table versions and the load log under one root folder.
+    """The state of all tables under one root folder, as of the last load when it is first asked for.
 
-    The log is read once per store and kept in step with every record, so a
-    refresh lists the log folder once, not once per table.
+    Loads note what they wrote with ``record`` and publish it with ``commit``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self._latest = None
+        self._noted = False
 
     @property
     def log_path(self) -> str:
-        return f"{self.root}/_loads"
+        return f"{self.root}/_commits"
 
     def log(self) -> DataFrame:
-        """All load records (empty when nothing was loaded yet)."""
+        """The records of all loads (empty when nothing was loaded yet)."""
         try:
             return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
         except Exception as exc:
@@ -131,9 +137,8 @@ class WarehouseStore:
 
     def _records(self) -> dict:
         if self._latest is None:
-            # One row per table: the latest of its load records.
-            latest = self.log().groupBy("table_name").agg(F.max_by(F.struct(*LOG_SCHEMA.names), "loaded_at").alias("r"))
-            self._latest = {row["table_name"]: row["r"].asDict() for row in latest.collect()}
+            last = self.log().agg(F.max_by("tables", "loaded_at")).first()[0]
+            self._latest = {state["table_name"]: state.asDict() for state in last or []}
         return self._latest
 
     def latest(self, table: str) -> dict | None:
@@ -149,12 +154,16 @@ class WarehouseStore:
     def quarantine_path(self, table: str, version: str) -> str:
         return f"{self.root}/_quarantine/{table}/v={version}"
 
+    def restated_path(self, table: str, version: str) -> str:
+        return f"{self.root}/_restated/{table}/v={version}"
+
     def current_version(self, table: str) -> str | None:
         record = self.latest(table)
         return record["version"] if record is not None else None
 
-    def _version_rows(self, table: str) -> DataFrame:
-        version = self.current_version(table)
+    def version_rows(self, table: str, version: str | None = None) -> DataFrame:
+        """All stored rows of a version, whether they still hold or not."""
+        version = version or self.current_version(table)
         if version is None:
             raise LookupError(f"{table} has not been loaded")
         return self.spark.read.parquet(self.path(table, version))
@@ -162,56 +171,83 @@ class WarehouseStore:
     def loads(self, table: str) -> list[str]:
         """The load folders that make up the current version (none for tables without them)."""
         record = self.latest(table)
-        return list(record["loads"] or []) if record is not None else []
-
-    def _recorded_loads(self, table: str, rows: DataFrame) -> DataFrame:
-        loads = self.loads(table)
-        return rows.where(F.col("load").isin(loads)) if loads else rows
+        return list(record["loads"]) if record is not None else []
+
+    def next_load(self, table: str, batches: Collection[str]) -> str:
+        """A name that sorts behind those of the table's loads; running a stopped load again gives the same one."""
+        number = max((int(name.split("-")[0]) for name in self.loads(table)), default=0) + 1
+        return f"{number:06d}-{hashlib.sha256(','.join(sorted(batches)).encode()).hexdigest()[:8]}"
+
+    def _holds(self, table: str) -> str:
+        """The condition, as SQL, for rows of recorded loads that no later load replaced."""
+        record, conditions = self.latest(table), ["true"]
+        if record["loads"]:
+            conditions.append(f"load IN ({_quoted(record['loads'])})")
+        if record["restated"]:
+            conditions.append(
+                f"NOT EXISTS (SELECT 1 FROM parquet.`{self.restated_path(table, record['version'])}` WHERE restated_by IN ({_quoted(record['restated'])})"
+                " AND restated_company = company_id AND restated_month = day_key DIV 100 AND restated_by > load)"
+            )
+        return " AND ".join(conditions)
 
     def in_force(self, table: str) -> str:
         """The condition, as SQL, that picks a table's loaded rows from the files of its current version."""
-        if table in FLAGGED_TABLES:
-            return "NOT quarantined"
-        names = ", ".join(f"'{load}'" for load in self.loads(table))
-        return f"load IN ({names})" if names else "true"
+        return self._holds(table) + (f" AND NOT {FLAGS[table]}" if table in FLAGS else "")
+
+    def held_rows(self, table: str) -> DataFrame:
+        """The current rows with all stored columns, flagged ones included."""
+        return self.version_rows(table).where(self._holds(table))
 
     def read(self, table: str, keys: bool = False) -> DataFrame:
         """A table's loaded rows; with ``keys``, facts have those of their dimension rows too."""
-        rows = self._version_rows(table).where(self.in_force(table))
+        rows = self.version_rows(table).where(self.in_force(table))
         return rows.select(*TABLE_COLUMNS[table], *(STORED_KEYS.get(table, []) if keys else []))
 
-    def count_quarantined(self, table: str) -> int:
-        if table in FLAGGED_TABLES:
-            return self._version_rows(table).where(F.col("quarantined")).count()
-        version = self.current_version(table)
+    def quarantined(self, table: str) -> DataFrame | None:
+        """The rows set aside by the loads of a table without a flag for them, if there are any."""
         try:
-            return self._recorded_loads(table, self.spark.read.parquet(self.quarantine_path(table, version))).count()
+            rows = self.spark.read.parquet(self.quarantine_path(table, self.current_version(table)))
         except Exception as exc:
             if _missing(exc):
-                return 0
+                return None
             raise
+        return rows.where(F.col("load").isin(self.loads(table))) if self.loads(table) else rows
+
+    def count_quarantined(self, table: str) -> int:
+        if FLAGS.get(table) == "quarantined":
+            return self.held_rows(table).where("quarantined").count()
+        rows = self.quarantined(table)
+        return rows.count() if rows is not None else 0
 
     def record(
-        self, table: str, version: str, batches: set[str], loads: list[str] | None = None, companies: str | None = None
+        self,
+        table: str,
+        version: str,
+        batches: Collection[str],
+        loads: Collection[str] = (),
+        restated: Collection[str] = (),
+        companies: str | None = None,
     ) -> None:
-        """Record a loaded version (after its data is written).
+        """Note the state of a table, after its data is written.
 
-        ``loads`` names its load folders, ``companies`` the company version its rows refer to.
+        ``loads`` names its load folders and ``restated`` those that replaced company months of earlier ones;
+        ``companies`` is the version of the company history that its rows refer to.
         """
-        row = (table, version, sorted(batches), loads, companies, dt.datetime.now())
-        self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        self._records()[table] = dict(zip(LOG_SCHEMA.names, row))
+        self._records()[table] = dict(zip(TABLE_STATE.names, (table, version, sorted(batches), list(loads), list(restated), companies)))
+        self._noted = True
+
+    def commit(self) -> None:
+        """Publish all noted states with one record."""
+        if self._noted:
+            row = ([tuple(state.values()) for state in self._records().values()], dt.datetime.now())
+            self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            self._noted = False
 
 
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
-def load_id(batches: set[str]) -> str:
-    """A name for a load that depends only on its batches, so a rerun writes the same folder."""
-    return hashlib.sha256(",".join(sorted(batches)).encode()).hexdigest()[:16]
-
-
 def _dates(df: DataFrame, col: str) -> set[str]:
     """Distinct dates of a column as ISO strings (one per batch: bounded by the time span)."""
     return {r[0].isoformat() for r in df.select(col).distinct().collect() if r[0] is not None}
@@ -225,19 +261,17 @@ def _year(df: DataFrame) -> DataFrame:
     return df.withColumn("year", (F.col("day_key") / 10000).cast("int"))
 
 
-def _year_month(df: DataFrame) -> DataFrame:
-    return _year(df).withColumn("month", (F.col("day_key") / 100 % 100).cast("int"))
-
-
-def _write(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     writer = df.write.mode("overwrite")
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _write_facts(facts: DataFrame, store: WarehouseStore, table: str, version: str, load: str) -> None:
+    _write(_year(facts).hint("rebalance", "year"), f"{store.path(table, version)}/load={load}", ["year"])
+
+
 def refresh_warehouse(
     spark: SparkSession, raw_root: str, warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START
 ) -> DataFrame:
@@ -256,14 +290,13 @@ def raw_tables(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
 def load_table(spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str, table: str) -> DataFrame:
     """Load what is new for one dimension or fact table, and for the dimensions it needs; returns its rows as stored."""
     store = WarehouseStore(spark, warehouse_root)
-    companies = None
     if table in ("dim_companies", "fact_stock_price", "fact_company_sentiment"):
-        _load_companies(store, raw["company_listings"], raw["market_status"])
-        companies = store.read("dim_companies")
+        load_companies(store, raw["company_listings"], raw["market_status"])
     if table == "fact_stock_price":
-        _load_prices(store, raw["daily_bars"], companies)
+        load_prices(store, raw["daily_bars"])
     elif table != "dim_companies":
-        _load_news(store, raw["news_articles"], companies, {table} - {"dim_news"})
+        load_news(store, raw["news_articles"], {table} - {"dim_news"})
+    store.commit()
     return store.read(table)
 
 
@@ -272,27 +305,23 @@ def reset_facts(store: WarehouseStore) -> None:
 
     The calendar and the company history stay.  Earlier versions keep their files.
     """
-    for table in ("fact_stock_price", "fact_company_sentiment", "fact_news_topic", "dim_news"):
-        version, companies = new_version(), (store.latest(table) or {}).get("companies")
-        flagged = table in FLAGGED_TABLES
-        empty = store.read(table, keys=True).where("false")
-        empty = empty.withColumn("quarantined", F.lit(False)) if flagged else empty
-        folder = {"fact_stock_price": "year=1/month=1", "dim_news": f"load={_EMPTY_LOAD}"}.get(table, f"load={_EMPTY_LOAD}/year=1")
-        _write(empty.coalesce(1), f"{store.path(table, version)}/{folder}")
-        store.record(table, version, set(), None if flagged else [_EMPTY_LOAD], companies)
+    for table in ("fact_stock_price", "fact_company_sentiment", "fact_news_topic", "mentions", "dim_news"):
+        version, load = new_version(), store.next_load(table, [])
+        empty = store.version_rows(table).where("false").drop("load", "year").coalesce(1)
+        _write(empty, f"{store.path(table, version)}/load={load}" + ("/year=1" if table.startswith("fact") else ""))
+        store.record(table, version, [], [load], companies=store.latest(table)["companies"])
+    store.commit()
 
 
 def load_warehouse(
-    spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START
+    spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str, calendar_start: str = DEFAULT_CALENDAR_START, most_loads: int = MOST_LOADS
 ) -> DataFrame:
     """Load calendar, company history, news and the three facts, dimensions first, loading
-    only what the log does not hold yet.
+    only what no earlier load holds.
 
     Returns one row per table: table_name, row_count, quarantined.
     """
     store = WarehouseStore(spark, warehouse_root)
-    listings, markets = raw["company_listings"], raw["market_status"]
-    bars, news = raw["daily_bars"], raw["news_articles"]
 
     # Calendar: one batch, its start date.
     if calendar_start not in store.loaded("dim_date"):
@@ -300,14 +329,32 @@ def load_warehouse(
         _write(S.build_calendar(spark, calendar_start), store.path("dim_date", version))
         store.record("dim_date", version, {calendar_start})
 
-    _load_companies(store, listings, markets)
-    dim_companies = store.read("dim_companies")
-    _load_news(store, news, dim_companies)
-    _load_prices(store, bars, dim_companies)
+    load_companies(store, raw["company_listings"], raw["market_status"])
+    load_news(store, raw["news_articles"])
+    load_prices(store, raw["daily_bars"])
+    merge_loads(store, most_loads)
+    store.commit()
     return load_counts(store)
 
 
-def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFrame) -> None:
+def merge_loads(store: WarehouseStore, most: int) -> None:
+    """Write the current rows of each table with more than ``most`` loads to one folder of a new version."""
+    for table in ("dim_news", "mentions", "fact_company_sentiment", "fact_news_topic", "fact_stock_price"):
+        record = store.latest(table)
+        if record is None or len(record["loads"]) <= most:
+            continue
+        version, load = new_version(), store.next_load(table, record["batches"])
+        rows, rejects = store.held_rows(table).drop("load"), store.quarantined(table)
+        _write(rows, f"{store.path(table, version)}/load={load}", ["year"] if "year" in rows.columns else None)
+        if rejects is not None:
+            _write(rejects.drop("load"), f"{store.quarantine_path(table, version)}/load={load}")
+        store.record(table, version, record["batches"], [load], companies=record["companies"])
+
+
+# --------------------------------------------------------------------------- companies
+
+
+def load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFrame) -> None:
     """Rebuild the company history when new monthly snapshots arrived."""
     snapshots = _dates(S.latest_snapshot_per_month(listings).select("snapshot_date"), "snapshot_date")
     done = store.loaded("dim_companies")
@@ -317,65 +364,176 @@ def _load_companies(store: WarehouseStore, listings: DataFrame, markets: DataFra
         aside = listings.where(F.col("snapshot_date").isin(*_as_dates(late)))
         _write(aside, f"{store.root}/_quarantine/late_company_snapshots")
         listings = listings.where(~F.coalesce(F.col("snapshot_date").isin(*_as_dates(late)), F.lit(False)))
-    if not snapshots - done - late:
-        return
+    if snapshots - done - late:
+        store_companies(store, S.stage_companies(listings, markets).checkpoint(), snapshots - late)
+
+
+def store_companies(store: WarehouseStore, staged: DataFrame, snapshots: set[str]) -> None:
+    """Store the history of all staged months as a new version."""
     version = new_version()
-    staged = S.stage_companies(listings, markets).checkpoint()
     _write(D.quarantine_companies(staged)[1], store.quarantine_path("dim_companies", version))
-    _write(D.build_dim_companies(staged), store.path("dim_companies", version))
-    store.record("dim_companies", version, snapshots - late)
+    _write(_with_lasting_keys(store, D.company_versions(staged).checkpoint()), store.path("dim_companies", version))
+    store.record("dim_companies", version, snapshots)
+
 
+def _with_lasting_keys(store: WarehouseStore, versions: DataFrame) -> DataFrame:
+    """Company versions with the keys they were given by earlier loads; only new ones get new keys.
 
-def _load_news(
-    store: WarehouseStore,
-    news: DataFrame,
-    dim_companies: DataFrame | None,
-    facts: Collection[str] = ("fact_company_sentiment", "fact_news_topic"),
-) -> None:
+    Versions that are no longer part of the history stay, flagged, so that their keys are never given away.
+    """
+    order = ["effective_date", "company_id", "company_region_name"]
+    columns = [*D.DIM_COMPANY_COLUMNS, F.lit(False).alias("withdrawn")]
+    if store.current_version("dim_companies") is None:
+        return assign_keys(versions, order, "company_key").select(columns)
+    issued = store.version_rows("dim_companies")
+    offset = issued.agg(F.max("company_key")).first()[0] or 0
+    known = versions.join(issued.select(*order, "company_key"), order).select(columns)
+    new = assign_keys(versions.join(issued, order, "left_anti"), order, "company_key", offset).select(columns)
+    gone = issued.join(versions, order, "left_anti").withColumn("withdrawn", F.lit(True))
+    return known.unionByName(new).unionByName(gone)
+
+
+def touched_companies(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The companies whose facts may differ between two states of the history, and all tickers they ever held.
+
+    A ticker can mean another company version on some day only if the versions holding it, or their days, differ.
+    """
+    spans = [
+        FX.company_validity(dim).select(
+            F.col("_ticker").alias("ticker"), "company_id", "company_key", "company_is_delisted", "effective_date", "_valid_from", "_valid_to"
+        )
+        for dim in (before, after)
+    ]
+    changed = spans[0].subtract(spans[1]).union(spans[1].subtract(spans[0])).select("ticker").distinct()
+    held = spans[0].union(spans[1]).select("ticker", "company_id").distinct().checkpoint()
+    companies = held.join(changed, "ticker", "left_semi").select("company_id").distinct().checkpoint()
+    return companies, held.join(companies, "company_id", "left_semi").select("ticker").distinct()
+
+
+def _follow_companies(store: WarehouseStore, table: str, facts: Callable[[DataFrame], DataFrame]) -> None:
+    """Correct a fact table for what changed in the company history since it was built.
+
+    ``facts`` builds the facts of the tickers it is given.
+    """
+    record, companies = store.latest(table), store.current_version("dim_companies")
+    if record is None or record["companies"] == companies:
+        return
+    before = store.version_rows("dim_companies", record["companies"]).where("NOT withdrawn")
+    touched, tickers = touched_companies(before, store.read("dim_companies"))
+    if not touched.isEmpty():
+        fresh = facts(tickers).join(touched, "company_id", "left_semi")
+        _replace_differing(store, table, fresh, store.held_rows(table).join(touched, "company_id", "left_semi"), record["batches"])
+    record = store.latest(table)
+    store.record(table, record["version"], record["batches"], record["loads"], record["restated"], companies)
+
+
+def _replace_differing(store: WarehouseStore, table: str, fresh: DataFrame, stored: DataFrame, batches: Collection[str]) -> None:
+    """Write the company months in which ``fresh`` facts differ from the ``stored`` ones, and note which they are."""
+    record = store.latest(table)
+    columns = [*TABLE_COLUMNS[table], *STORED_KEYS[table], *([FLAGS[table]] if table in FLAGS else [])]
+    fresh, month = fresh.select(columns).checkpoint(), F.expr("day_key DIV 100").cast("int")
+
+    def summed(rows: DataFrame, name: str) -> DataFrame:
+        # Equal sets of rows have equal sums of digests.
+        digests = F.struct(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
+        return rows.groupBy(F.col("company_id").alias("restated_company"), month.alias("restated_month")).agg(digests.alias(name))
+
+    both = summed(fresh, "fresh").join(summed(stored, "stored"), ["restated_company", "restated_month"], "full")
+    load = store.next_load(table, batches)
+    path = f"{store.restated_path(table, record['version'])}/restated_by={load}"
+    as_of = F.lit(max(store.loaded("dim_companies"))).cast("date").alias("snapshot_date")
+    _write(both.where("NOT fresh <=> stored").select("restated_company", "restated_month", as_of).coalesce(1), path)
+    differing = store.spark.read.parquet(path)
+    if differing.isEmpty():
+        return
+    same_unit = (F.col("company_id") == F.col("restated_company")) & (month == F.col("restated_month"))
+    _write_facts(fresh.join(differing, same_unit, "left_semi"), store, table, record["version"], load)
+    store.record(table, record["version"], record["batches"], [*record["loads"], load], [*record["restated"], load], record["companies"])
+
+
+def restated_facts(store: WarehouseStore, table: str, key: str) -> DataFrame:
+    """What each correction changed, per company month: facts added, removed, and changed under the same ``key``.
+
+    Returns snapshot_date (the latest company snapshot at that time), fact_table, company_id, month_start, added,
+    removed and changed.
+    """
+    record = store.latest(table)
+    unit = ["restated_company", "restated_month"]
+    # Before a correction, a company month had what was written since the correction before it.
+    since = F.coalesce(F.lag("restated_by").over(Window.partitionBy(*unit).orderBy("restated_by")), F.lit(""))
+    restated = store.spark.read.parquet(store.restated_path(table, record["version"])).where(F.col("restated_by").isin(record["restated"]))
+    restated = restated.withColumn("since", since)
+    rows = store.version_rows(table).where(F.col("load").isin(record["loads"])).where(f"NOT {FLAGS[table]}" if table in FLAGS else "true")
+    rows = rows.select(*dict.fromkeys(["company_id", "day_key", key, "load"]), F.xxhash64(*TABLE_COLUMNS[table]).alias("digest"))
+    in_unit = (F.col("company_id") == F.col("restated_company")) & (F.expr("day_key DIV 100") == F.col("restated_month"))
+    sides = rows.join(restated, in_unit & F.col("load").between(F.col("since"), F.col("restated_by")))
+    after = F.col("load") == F.col("restated_by")
+    facts = sides.groupBy("snapshot_date", *unit, key).agg(
+        F.max(F.when(~after, F.col("digest"))).alias("old"), F.max(F.when(after, F.col("digest"))).alias("new")
+    )
+    counts = {"added": "old IS NULL", "removed": "new IS NULL", "changed": "old != new"}
+    report = facts.groupBy("snapshot_date", *unit).agg(*(F.count_if(F.expr(condition)).alias(name) for name, condition in counts.items()))
+    month_start = F.to_date(F.col("restated_month").cast("string"), "yyyyMM")
+    return report.where("added + removed + changed > 0").select(
+        "snapshot_date", F.lit(table).alias("fact_table"), F.col("restated_company").alias("company_id"), month_start.alias("month_start"), *counts
+    )
+
+
+def restate_company_facts(spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
+    """Load all bars and articles with the first company month, then apply the later months one by one.
+
+    Each month is one load: it corrects the facts it affects and is published with them.  Returns ``restated_facts``.
+    """
+    store = WarehouseStore(spark, warehouse_root)
+    staged = S.stage_companies(raw["company_listings"], raw["market_status"]).checkpoint()
+    months = sorted(_dates(staged, "snapshot_date"))
+    for k, day in enumerate(months, 1):
+        store_companies(store, staged.where(F.col("snapshot_date") <= F.lit(day).cast("date")), set(months[:k]))
+        load_news(store, raw["news_articles"], ["fact_company_sentiment"])
+        load_prices(store, raw["daily_bars"])
+        store.commit()
+    return restated_facts(store, "fact_stock_price", "day_key").unionByName(restated_facts(store, "fact_company_sentiment", "news_id"))
+
+
+# --------------------------------------------------------------------------- news
+
+
+def load_news(store: WarehouseStore, news: DataFrame, facts: Collection[str] = ("fact_company_sentiment", "fact_news_topic")) -> None:
     """Insert unseen articles, then bring the mention and topic facts up to the same batches.
 
-    Facts that stood level with the dimension and refer to the current companies only get
-    the new articles.  All others (never loaded, left behind by a stopped load, or built with
-    an earlier company history) are rebuilt from every loaded batch.
+    Facts that stood level with the dimension only get the new articles.  Others are built from every loaded batch.
     """
+    if "fact_company_sentiment" in facts:
+        _follow_companies(store, "fact_company_sentiment", lambda tickers: _sentiment(store, store.held_rows("mentions").join(tickers, "ticker", "left_semi"))[0])
     before = store.loaded("dim_news")
     new_batches = _dates(news, "batch_date") - before
-    winners, load, articles = None, load_id(new_batches), {}
+    winners, articles = None, {}
     if new_batches:
         winners = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(new_batches)))).checkpoint()
-        inserted, rejected = _insert_news(store, winners, new_batches, load)
+        inserted, rejected = _insert_news(store, winners, new_batches)
         # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
         articles = {
             "fact_company_sentiment": winners.join(inserted, "news_id", "left_semi"),
             "fact_news_topic": winners.join(inserted.unionByName(rejected.select("news_id")), "news_id", "left_semi"),
         }
-    batches, companies = store.loaded("dim_news"), store.current_version("dim_companies")
-    for table, of_companies in (("fact_company_sentiment", companies), ("fact_news_topic", None)):
-        if table not in facts:
-            continue
+    batches = store.loaded("dim_news")
+    for table, write in (("fact_company_sentiment", _write_sentiment), ("fact_news_topic", _write_topics)):
         record = store.latest(table)
-        current = record is not None and record["companies"] == of_companies
-        if current and set(record["batches"]) == batches:
+        if table not in facts or (record is not None and set(record["batches"]) == batches):
             continue
-        if current and set(record["batches"]) == before:
-            version, loads, rows, name = record["version"], store.loads(table), articles[table], load
-            keys = store.spark.read.parquet(f"{store.path('dim_news', store.current_version('dim_news'))}/load={load}")
+        if record is not None and set(record["batches"]) == before:
+            rows, keys = articles[table], store.version_rows("dim_news").where(F.col("load") == store.loads("dim_news")[-1])
         else:
             # The winning rows of the loaded batches are exactly the dimension's first versions;
             # those without a publish day are the articles it refused.
-            every = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches))))
-            version, loads, rows, name = new_version(), [], every, load_id(batches)
-            keys = store.read("dim_news")
-        if table == "fact_company_sentiment":
-            _write_sentiment(store, version, name, rows, dim_companies, keys)
-        else:
-            _write_topics(store, version, name, rows, keys)
-        store.record(table, version, batches, [*loads, name], of_companies)
+            record = None
+            rows, keys = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(batches)))), store.read("dim_news")
+        write(store, record, rows, keys, batches)
 
 
-def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str], load: str) -> tuple[DataFrame, DataFrame]:
+def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str]) -> tuple[DataFrame, DataFrame]:
     """Write the articles the dimension lacks; returns their ids, and the rows it refuses."""
-    version = store.current_version("dim_news") or new_version()
+    version, load = store.current_version("dim_news") or new_version(), store.next_load("dim_news", new_batches)
     ok, rejected = D.quarantine_news(S.project_news(winners))
     offset = 0
     if store.current_version("dim_news") is not None:
@@ -390,18 +548,38 @@ def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str
     return store.spark.read.parquet(folder).select("news_id"), rejected
 
 
-def _write_sentiment(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_companies: DataFrame, dim_news: DataFrame) -> None:
-    facts, rejects = FX.build_fact_company_sentiment_with_rejects(S.explode_mentions(articles), None, dim_companies)
-    _write(_year(FX.lookup_news(facts, dim_news)).hint("rebalance", "year"), f"{store.path('fact_company_sentiment', version)}/load={load}", ["year"])
+def _append(store: WarehouseStore, table: str, record: dict | None, batches: set[str], companies: str | None = None) -> tuple[str, str]:
+    """Note one more load of a table, in a new version if ``record`` is None; returns the version and the load's name."""
+    version = record["version"] if record else new_version()
+    load = store.next_load(table, batches)
+    store.record(table, version, batches, [*(record["loads"] if record else []), load], record["restated"] if record else [], companies)
+    return version, load
+
+
+def _sentiment(store: WarehouseStore, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return FX.build_fact_company_sentiment_with_rejects(mentions, None, store.read("dim_companies"))
+
+
+def _write_sentiment(store: WarehouseStore, record: dict | None, articles: DataFrame, dim_news: DataFrame, batches: set[str]) -> None:
+    version, load = _append(store, "mentions", store.latest("mentions") if record else None, batches)
+    folder = f"{store.path('mentions', version)}/load={load}"
+    _write(FX.lookup_news(S.explode_mentions(articles), dim_news), folder)
+    facts, rejects = _sentiment(store, store.spark.read.parquet(folder))
+    version, load = _append(store, "fact_company_sentiment", record, batches, store.current_version("dim_companies"))
+    _write_facts(facts, store, "fact_company_sentiment", version, load)
     _write(rejects, f"{store.quarantine_path('fact_company_sentiment', version)}/load={load}")
 
 
-def _write_topics(store: WarehouseStore, version: str, load: str, articles: DataFrame, dim_news: DataFrame) -> None:
+def _write_topics(store: WarehouseStore, record: dict | None, articles: DataFrame, dim_news: DataFrame, batches: set[str]) -> None:
     facts, rejects = FX.build_fact_news_topic_with_rejects(S.explode_topics(articles), None)
-    _write(_year(FX.lookup_news(facts, dim_news)).hint("rebalance", "year"), f"{store.path('fact_news_topic', version)}/load={load}", ["year"])
+    version, load = _append(store, "fact_news_topic", record, batches)
+    _write_facts(FX.lookup_news(facts, dim_news), store, "fact_news_topic", version, load)
     _write(rejects, f"{store.quarantine_path('fact_news_topic', version)}/load={load}")
 
 
+# --------------------------------------------------------------------------- prices
+
+
 def month_range_ms(months: list[str]) -> tuple[int, int]:
     """Epoch-millisecond bounds, with a day of margin on each side, around the given yyyy-MM months."""
     epoch = dt.datetime(1970, 1, 1)
@@ -411,14 +589,21 @@ def month_range_ms(months: list[str]) -> tuple[int, int]:
     return int((first - epoch).total_seconds() * 1000), int((after - epoch).total_seconds() * 1000)
 
 
-def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFrame) -> None:
-    """Replace the price-fact months touched by new bar batches (every month after a company change)."""
-    batches = _dates(bars, "batch_date")
-    new_batches = batches - store.loaded("fact_stock_price")
-    record, companies = store.latest("fact_stock_price"), store.current_version("dim_companies")
-    version = record["version"] if record is not None else None
-    if record is None or record["companies"] != companies:
-        version, scope = new_version(), bars
+def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
+    """Bring the price facts up to the company history and to new bars, which may correct old ones."""
+
+    def facts(rows: DataFrame) -> DataFrame:
+        # Facts and the rows set aside are told apart by ``quarantined``, so a company month holds both.
+        conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(rows), store.read("dim_companies"), unique=True))
+        return conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"))
+
+    table = "fact_stock_price"
+    _follow_companies(store, table, lambda tickers: facts(bars.join(tickers, "ticker", "left_semi")))
+    batches, record = _dates(bars, "batch_date"), store.latest(table)
+    new_batches = batches - store.loaded(table)
+    if record is None:
+        version, load = _append(store, table, None, batches, store.current_version("dim_companies"))
+        _write_facts(facts(bars), store, table, version, load)
     elif new_batches:
         fresh = bars.where(F.col("batch_date").isin(*_as_dates(new_batches)))
         month = F.date_format(C.epoch_day("t"), "yyyy-MM")
@@ -427,17 +612,10 @@ def _load_prices(store: WarehouseStore, bars: DataFrame, dim_companies: DataFram
             low, high = month_range_ms(months)
             # The range on t reaches the Parquet scan; the month test is exact.
             scope = bars.where((F.col("t") >= low) & (F.col("t") < high)).where(month.isin(*months))
-        else:
-            scope = None
-    else:
-        return
-    if scope is not None:
-        # Facts and the rows set aside share each month partition, told apart by
-        # ``quarantined``, so replacing a month replaces both together.
-        conformed = _year_month(FX.conform_bars(FX.lookup_as_of(S.stage_bars(scope), dim_companies, unique=True)))
-        rows = conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"), "year", "month")
-        _write(rows.hint("rebalance", "year", "month"), store.path("fact_stock_price", version), ["year", "month"], dynamic=True)
-    store.record("fact_stock_price", version, batches, companies=companies)
+            stored = store.held_rows(table).where(F.expr("day_key DIV 100").isin([int(m.replace("-", "")) for m in months]))
+            _replace_differing(store, table, facts(scope), stored, new_batches)
+        record = store.latest(table)
+        store.record(table, record["version"], batches, record["loads"], record["restated"], record["companies"])
 
 
 def load_counts(store: WarehouseStore) -> DataFrame:

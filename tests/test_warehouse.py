@@ -9,6 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketmart.analytics.mart import company_day_mart
+from marketmart.operators import dimensions as D
+from marketmart.operators import facts as FX
+from marketmart.operators import staging as S
 from marketmart.plans import warehouse
 from marketmart.plans.inputs import Warehouse
 from marketmart.plans.warehouse import WAREHOUSE_TABLES, WarehouseStore, load_warehouse
@@ -164,3 +167,75 @@ def test_star_schema_by_name(spark, smallest):
     load_warehouse(spark, _raw(spark, smallest), root)
     store = WarehouseStore(spark, root)
     assert {table: _rows(store.read(table)) for table in WAREHOUSE_TABLES} == before
+
+
+def test_company_months_are_corrected_as_snapshots_arrive(spark, smallest):
+    """Each month leaves the facts that a full load would give, reports exactly the differences, and keeps the rest."""
+    raw = _raw(spark, smallest)
+    days = sorted(r[0] for r in raw["company_listings"].select("snapshot_date").distinct().collect())
+    days = [*days[:2], *[d for d in days if (d.year, d.month) == (2024, 6)], days[-1]]  # June has two snapshots
+    raw["company_listings"] = raw["company_listings"].where(F.col("snapshot_date").isin(days)).checkpoint()
+    root = tempfile.mkdtemp(prefix="wh-restate-")
+    found = {tuple(r)[:4]: tuple(r)[4:] for r in warehouse.restate_company_facts(spark, raw, root).collect()}
+
+    bars, mentions = S.stage_bars(raw["daily_bars"]).cache(), S.explode_mentions(S.article_winners(raw["news_articles"])).cache()
+    staged, expected, before = S.stage_companies(raw["company_listings"], raw["market_status"]).cache(), {}, None
+    for day in sorted({r[0] for r in staged.select("snapshot_date").collect()}):
+        versions = D.company_versions(staged.where(F.col("snapshot_date") <= F.lit(day)))
+        now = {
+            "fact_stock_price": {(r["company_id"], r["day_key"]): r for r in FX.build_fact_stock_price(bars, versions).collect()},
+            "fact_company_sentiment": {(r["company_id"], r["news_id"]): r for r in FX.build_fact_company_sentiment(mentions, None, versions).collect()},
+        }
+        for table in now if before else ():
+            old, new = before[table], now[table]
+            for key in old.keys() | new.keys():
+                if old.get(key) != new.get(key):
+                    kind = 0 if key not in old else 1 if key not in new else 2
+                    # An article's day never changes, so both rows are in one month.
+                    month = dt.datetime.strptime(str((old.get(key) or new[key])["day_key"])[:6], "%Y%m").date()
+                    expected.setdefault((day, table, key[0], month), [0, 0, 0])[kind] += 1
+        before = now
+    assert found == {unit: tuple(counts) for unit, counts in expected.items()}
+    assert len(found) > 0
+
+    store = WarehouseStore(spark, root)
+    for table, rows in before.items():
+        assert _rows(store.read(table)) == sorted(map(tuple, rows.values()), key=repr)
+        written = store.version_rows(table).where(F.col("load").isin(store.latest(table)["restated"]))
+        units = {(r["company_id"], r["day_key"] // 100) for r in written.select("company_id", "day_key").distinct().collect()}
+        assert units <= {(company, int(f"{month:%Y%m}")) for _, name, company, month in found if name == table}
+
+
+def test_company_keys_last(spark, smallest):
+    """A second snapshot of a month undoes versions of the first; no key changes its version or is given again."""
+    raw = _raw(spark, smallest)
+    root = tempfile.mkdtemp(prefix="wh-keys-")
+    issued = {}
+    for cut in (dt.date(2024, 6, 10), dt.date(2024, 7, 1), dt.date(2024, 9, 1)):
+        store = WarehouseStore(spark, root)
+        warehouse.load_companies(store, raw["company_listings"].where(F.col("snapshot_date") < F.lit(cut)), raw["market_status"])
+        store.commit()
+        rows = store.version_rows("dim_companies").collect()
+        keys = {r["company_key"]: (r["company_id"], r["company_region_name"], r["effective_date"]) for r in rows}
+        assert len(keys) == len(rows)
+        assert issued.items() <= keys.items()
+        issued = keys
+        versions = D.company_versions(S.stage_companies(raw["company_listings"].where(F.col("snapshot_date") < F.lit(cut)), raw["market_status"]))
+        assert _rows(store.read("dim_companies").drop("company_key")) == _rows(versions)
+    assert any(r["withdrawn"] for r in rows)
+
+
+def test_many_loads_are_merged(spark, smallest):
+    raw, root = _raw(spark, smallest), tempfile.mkdtemp(prefix="wh-merge-")
+    for cut in (dt.date(2025, 1, 1), dt.date(2025, 2, 1), dt.date(2025, 3, 1)):
+        part = {name: rows.where(F.col("batch_date") < F.lit(cut)) if "batch_date" in rows.columns else rows for name, rows in raw.items()}
+        load_warehouse(spark, part, root)
+    store = WarehouseStore(spark, root)
+    before, counts = {table: _rows(store.read(table, keys=True)) for table in WAREHOUSE_TABLES}, _rows(warehouse.load_counts(store))
+    assert len(store.loads("fact_stock_price")) == 3
+    load_warehouse(spark, part, root, most_loads=2)
+    merged = WarehouseStore(spark, root)
+    assert {len(merged.loads(table)) for table in WAREHOUSE_TABLES} == {0, 1}
+    assert {table: _rows(merged.read(table, keys=True)) for table in WAREHOUSE_TABLES} == before
+    assert _rows(warehouse.load_counts(merged)) == counts
+    assert {table: _rows(store.read(table, keys=True)) for table in WAREHOUSE_TABLES} == before  # an open reader sees no change
