@@ -121,6 +121,7 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self._latest = None
         self._noted = False
+        self._touched = {}
 
     @property
     def log_path(self) -> str:
@@ -219,6 +220,15 @@ class WarehouseStore:
         rows = self.quarantined(table)
         return rows.count() if rows is not None else 0
 
+    def touched_since(self, version: str) -> tuple[DataFrame, DataFrame] | None:
+        """``touched_companies`` of the company history since ``version``; None if there are none."""
+        change = version, self.current_version("dim_companies")
+        if change not in self._touched:
+            before = self.version_rows("dim_companies", version).where("NOT withdrawn")
+            touched = touched_companies(before, self.read("dim_companies"))
+            self._touched[change] = None if touched[0].isEmpty() else touched
+        return self._touched[change]
+
     def record(
         self,
         table: str,
@@ -405,7 +415,7 @@ def touched_companies(before: DataFrame, after: DataFrame) -> tuple[DataFrame, D
         for dim in (before, after)
     ]
     changed = spans[0].subtract(spans[1]).union(spans[1].subtract(spans[0])).select("ticker").distinct()
-    held = spans[0].union(spans[1]).select("ticker", "company_id").distinct().checkpoint()
+    held = spans[0].union(spans[1]).select("ticker", "company_id").distinct()
     companies = held.join(changed, "ticker", "left_semi").select("company_id").distinct().checkpoint()
     return companies, held.join(companies, "company_id", "left_semi").select("ticker").distinct()
 
@@ -418,9 +428,9 @@ def _follow_companies(store: WarehouseStore, table: str, facts: Callable[[DataFr
     record, companies = store.latest(table), store.current_version("dim_companies")
     if record is None or record["companies"] == companies:
         return
-    before = store.version_rows("dim_companies", record["companies"]).where("NOT withdrawn")
-    touched, tickers = touched_companies(before, store.read("dim_companies"))
-    if not touched.isEmpty():
+    since = store.touched_since(record["companies"])
+    if since:
+        touched, tickers = since
         fresh = facts(tickers).join(touched, "company_id", "left_semi")
         _replace_differing(store, table, fresh, store.held_rows(table).join(touched, "company_id", "left_semi"), record["batches"])
     record = store.latest(table)
@@ -489,8 +499,12 @@ def restate_company_facts(spark: SparkSession, raw: dict[str, DataFrame], wareho
     months = sorted(_dates(staged, "snapshot_date"))
     for k, day in enumerate(months, 1):
         store_companies(store, staged.where(F.col("snapshot_date") <= F.lit(day).cast("date")), set(months[:k]))
-        load_news(store, raw["news_articles"], ["fact_company_sentiment"])
-        load_prices(store, raw["daily_bars"])
+        if k == 1:
+            load_news(store, raw["news_articles"], ["fact_company_sentiment"])
+            load_prices(store, raw["daily_bars"])
+        else:
+            correct_sentiment(store)
+            correct_prices(store, raw["daily_bars"])
         store.commit()
     return restated_facts(store, "fact_stock_price", "day_key").unionByName(restated_facts(store, "fact_company_sentiment", "news_id"))
 
@@ -504,7 +518,7 @@ def load_news(store: WarehouseStore, news: DataFrame, facts: Collection[str] = (
     Facts that stood level with the dimension only get the new articles.  Others are built from every loaded batch.
     """
     if "fact_company_sentiment" in facts:
-        _follow_companies(store, "fact_company_sentiment", lambda tickers: _sentiment(store, store.held_rows("mentions").join(tickers, "ticker", "left_semi"))[0])
+        correct_sentiment(store)
     before = store.loaded("dim_news")
     new_batches = _dates(news, "batch_date") - before
     winners, articles = None, {}
@@ -531,6 +545,15 @@ def load_news(store: WarehouseStore, news: DataFrame, facts: Collection[str] = (
         write(store, record, rows, keys, batches)
 
 
+def correct_sentiment(store: WarehouseStore) -> None:
+    """Bring the sentiment facts up to the company history, from the stored mentions."""
+
+    def facts(tickers: DataFrame) -> DataFrame:
+        return _sentiment(store, store.held_rows("mentions").join(tickers, "ticker", "left_semi"))[0]
+
+    _follow_companies(store, "fact_company_sentiment", facts)
+
+
 def _insert_news(store: WarehouseStore, winners: DataFrame, new_batches: set[str]) -> tuple[DataFrame, DataFrame]:
     """Write the articles the dimension lacks; returns their ids, and the rows it refuses."""
     version, load = store.current_version("dim_news") or new_version(), store.next_load("dim_news", new_batches)
@@ -589,21 +612,26 @@ def month_range_ms(months: list[str]) -> tuple[int, int]:
     return int((first - epoch).total_seconds() * 1000), int((after - epoch).total_seconds() * 1000)
 
 
-def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
-    """Bring the price facts up to the company history and to new bars, which may correct old ones."""
+def _price_facts(store: WarehouseStore, bars: DataFrame) -> DataFrame:
+    """Price facts and, flagged ``quarantined``, those set aside, so that a company month holds both."""
+    conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(bars), store.read("dim_companies"), unique=True))
+    return conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"))
+
 
-    def facts(rows: DataFrame) -> DataFrame:
-        # Facts and the rows set aside are told apart by ``quarantined``, so a company month holds both.
-        conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(rows), store.read("dim_companies"), unique=True))
-        return conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"))
+def correct_prices(store: WarehouseStore, bars: DataFrame) -> None:
+    """Bring the price facts up to the company history."""
+    _follow_companies(store, "fact_stock_price", lambda tickers: _price_facts(store, bars.join(tickers, "ticker", "left_semi")))
 
+
+def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
+    """Bring the price facts up to the company history and to new bars, which may correct old ones."""
+    correct_prices(store, bars)
     table = "fact_stock_price"
-    _follow_companies(store, table, lambda tickers: facts(bars.join(tickers, "ticker", "left_semi")))
     batches, record = _dates(bars, "batch_date"), store.latest(table)
     new_batches = batches - store.loaded(table)
     if record is None:
         version, load = _append(store, table, None, batches, store.current_version("dim_companies"))
-        _write_facts(facts(bars), store, table, version, load)
+        _write_facts(_price_facts(store, bars), store, table, version, load)
     elif new_batches:
         fresh = bars.where(F.col("batch_date").isin(*_as_dates(new_batches)))
         month = F.date_format(C.epoch_day("t"), "yyyy-MM")
@@ -613,7 +641,7 @@ def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
             # The range on t reaches the Parquet scan; the month test is exact.
             scope = bars.where((F.col("t") >= low) & (F.col("t") < high)).where(month.isin(*months))
             stored = store.held_rows(table).where(F.expr("day_key DIV 100").isin([int(m.replace("-", "")) for m in months]))
-            _replace_differing(store, table, facts(scope), stored, new_batches)
+            _replace_differing(store, table, _price_facts(store, scope), stored, new_batches)
         record = store.latest(table)
         store.record(table, record["version"], batches, record["loads"], record["restated"], record["companies"])
 
