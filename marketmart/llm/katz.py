@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from marketmart.llm.common import saved
 
-SHARE_CHARS = 4_000_000  # about how much text one share of the documents has
+SHARE_CHARS = 8_000_000  # about how much text one share of the documents has
 END = b""  # the token behind a text's last word, and the history of its first
 _TURING = 5  # counts up to this one are discounted
 
