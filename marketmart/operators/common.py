@@ -54,3 +54,8 @@ def distinct_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 def split_matched(joined: DataFrame, probe: str) -> tuple[DataFrame, DataFrame]:
     """After an outer join, (rows that matched, rows that did not) by a column of the other side."""
     return joined.where(F.col(probe).isNotNull()), joined.where(F.col(probe).isNull())
+
+
+def row_digest(df: DataFrame) -> Column:
+    """A digest that tells a row's values from all others, so that whole rows need not be shuffled to compare them."""
+    return F.md5(F.to_json(F.struct(*df.columns)))

@@ -54,6 +54,7 @@ from marketmart.functions import columns as C
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
 from marketmart.operators import staging as S
+from marketmart.operators.common import distinct_keys, restrict_to_keys, split_matched
 from marketmart.operators.keys import assign_keys
 from marketmart.plans.inputs import DEFAULT_CALENDAR_START
 from marketmart.tables import read_table
@@ -397,10 +398,10 @@ def _with_lasting_keys(store: WarehouseStore, versions: DataFrame) -> DataFrame:
         return assign_keys(versions, order, "company_key").select(columns)
     issued = store.version_rows("dim_companies")
     offset = issued.agg(F.max("company_key")).first()[0] or 0
-    known = versions.join(issued.select(*order, "company_key"), order).select(columns)
-    new = assign_keys(versions.join(issued, order, "left_anti"), order, "company_key", offset).select(columns)
+    known, new = split_matched(versions.join(issued.select(*order, "company_key"), order, "left"), "company_key")
+    new = assign_keys(new.drop("company_key"), order, "company_key", offset)
     gone = issued.join(versions, order, "left_anti").withColumn("withdrawn", F.lit(True))
-    return known.unionByName(new).unionByName(gone)
+    return known.select(columns).unionByName(new.select(columns)).unionByName(gone)
 
 
 def touched_companies(before: DataFrame, after: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -414,10 +415,10 @@ def touched_companies(before: DataFrame, after: DataFrame) -> tuple[DataFrame, D
         )
         for dim in (before, after)
     ]
-    changed = spans[0].subtract(spans[1]).union(spans[1].subtract(spans[0])).select("ticker").distinct()
-    held = spans[0].union(spans[1]).select("ticker", "company_id").distinct()
-    companies = held.join(changed, "ticker", "left_semi").select("company_id").distinct().checkpoint()
-    return companies, held.join(companies, "company_id", "left_semi").select("ticker").distinct()
+    changed = spans[0].subtract(spans[1]).union(spans[1].subtract(spans[0]))
+    held = distinct_keys(spans[0].union(spans[1]), ["ticker", "company_id"])
+    companies = distinct_keys(restrict_to_keys(held, changed, ["ticker"]), ["company_id"]).checkpoint()
+    return companies, distinct_keys(restrict_to_keys(held, companies, ["company_id"]), ["ticker"])
 
 
 def _follow_companies(store: WarehouseStore, table: str, facts: Callable[[DataFrame], DataFrame]) -> None:
@@ -431,8 +432,8 @@ def _follow_companies(store: WarehouseStore, table: str, facts: Callable[[DataFr
     since = store.touched_since(record["companies"])
     if since:
         touched, tickers = since
-        fresh = facts(tickers).join(touched, "company_id", "left_semi")
-        _replace_differing(store, table, fresh, store.held_rows(table).join(touched, "company_id", "left_semi"), record["batches"])
+        fresh = restrict_to_keys(facts(tickers), touched, ["company_id"])
+        _replace_differing(store, table, fresh, restrict_to_keys(store.held_rows(table), touched, ["company_id"]), record["batches"])
     record = store.latest(table)
     store.record(table, record["version"], record["batches"], record["loads"], record["restated"], companies)
 
@@ -549,7 +550,7 @@ def correct_sentiment(store: WarehouseStore) -> None:
     """Bring the sentiment facts up to the company history, from the stored mentions."""
 
     def facts(tickers: DataFrame) -> DataFrame:
-        return _sentiment(store, store.held_rows("mentions").join(tickers, "ticker", "left_semi"))[0]
+        return _sentiment(store, restrict_to_keys(store.held_rows("mentions"), tickers, ["ticker"]))[0]
 
     _follow_companies(store, "fact_company_sentiment", facts)
 
@@ -620,7 +621,7 @@ def _price_facts(store: WarehouseStore, bars: DataFrame) -> DataFrame:
 
 def correct_prices(store: WarehouseStore, bars: DataFrame) -> None:
     """Bring the price facts up to the company history."""
-    _follow_companies(store, "fact_stock_price", lambda tickers: _price_facts(store, bars.join(tickers, "ticker", "left_semi")))
+    _follow_companies(store, "fact_stock_price", lambda tickers: _price_facts(store, restrict_to_keys(bars, tickers, ["ticker"])))
 
 
 def load_prices(store: WarehouseStore, bars: DataFrame) -> None:

@@ -323,6 +323,12 @@ def test_read_feed_keeps_case_distinct_fields(spark, tmp_path):
     assert files.read_feed_batch(spark, str(tmp_path / "missing"), "bars", "2025-04-19").count() == 0
 
 
+def test_counting_distinct_articles_shuffles_no_text(spark, smallest):
+    plan = jobs.check_unique(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+    assert "summary" in plan
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "summary" in line or "functions=[count(1)]" in line and "summary" in line]
+
+
 def test_raw_files_land_as_batches(spark, tmp_path):
     """Made-up raw files: records with an undeclared field, elements that are no objects, an empty and a broken file."""
     folder = tmp_path / "raw" / "bars" / "year=2025" / "month=04"
@@ -386,6 +392,8 @@ def test_landing_a_batch_twice_replaces_it(spark, tmp_path):
     R.land_feed(df, "bars", out)
     landed = R.read_landed(spark, out, "bars")
     assert landed.count() == 2
+    assert R.read_batch(spark, out, "bars", "2025-04-18").count() == 2
+    assert R.read_batch(spark, out, "bars", "2025-04-19").columns == landed.columns
     assert spark.read.parquet(f"{out}/feed=bars/batch_date=2025-04-19").count() == 1  # the empty day has a typed batch
     R.land_feed(df.where("response_id = 2").withColumn("request_date", F.lit(dt.date(2025, 4, 18))), "bars", out)
     assert R.read_landed(spark, out, "bars").count() == 0
