@@ -235,7 +235,8 @@ def ticker_history(dim_companies: DataFrame) -> DataFrame:
     Tickers are reused after a company vanishes, so a ticker maps to a
     company only together with a date.  Consecutive versions of one company
     with the same ticker are merged into one holding (gaps-and-islands over the
-    company's versions).
+    company's versions).  A holding ends at the latest when another company
+    takes the ticker, as a vanished company's last version stays open.
     """
     w = Window.partitionBy("company_id", "company_region_name").orderBy("effective_date")
     marked = dim_companies.withColumn(
@@ -246,13 +247,14 @@ def ticker_history(dim_companies: DataFrame) -> DataFrame:
         F.max("end_date").alias("_last_end"),
         F.max(F.col("end_date").isNull().cast("int")).alias("_open"),
     )
-    return held.select(
-        F.col("company_ticker").alias("ticker"),
-        "company_id",
-        "company_region_name",
-        "held_from",
-        F.when(F.col("_open") == 1, F.lit(None).cast("timestamp")).otherwise(F.col("_last_end")).alias("held_until"),
+    held = held.withColumn("_end", F.when(F.col("_open") == 0, F.col("_last_end")))
+    others = held.select(F.col("company_ticker").alias("_ticker"), F.col("company_id").alias("_other"), F.col("held_from").alias("_taken"))
+    taken = (
+        (F.col("company_ticker") == F.col("_ticker")) & (F.col("company_id") != F.col("_other")) & (F.col("held_from") < F.col("_taken"))
     )
+    holding = [F.col("company_ticker").alias("ticker"), "company_id", "company_region_name", "held_from"]
+    ends = held.join(others, taken, "left").groupBy(*holding, "_end").agg(F.min("_taken").alias("_taken"))
+    return ends.select("ticker", "company_id", "company_region_name", "held_from", F.least("_end", "_taken").alias("held_until"))
 
 
 # --------------------------------------------------------------------------- reference SQL
@@ -361,8 +363,14 @@ m AS (
     SELECT *, sum(new_run) OVER (PARTITION BY company_id, company_region_name ORDER BY effective_date
                                  ROWS UNBOUNDED PRECEDING) AS run
     FROM f
+),
+h AS (
+    SELECT company_ticker AS ticker, company_id, company_region_name, min(effective_date) AS held_from,
+           CASE WHEN bool_or(end_date IS NULL) THEN NULL ELSE max(end_date) END AS own_end
+    FROM m GROUP BY company_ticker, company_id, company_region_name, run
 )
-SELECT company_ticker AS ticker, company_id, company_region_name, min(effective_date) AS held_from,
-       CASE WHEN bool_or(end_date IS NULL) THEN NULL ELSE max(end_date) END AS held_until
-FROM m GROUP BY company_ticker, company_id, company_region_name, run
+SELECT ticker, company_id, company_region_name, held_from,
+       least(own_end, (SELECT min(o.held_from) FROM h o
+                       WHERE o.ticker = h.ticker AND o.company_id <> h.company_id AND o.held_from > h.held_from)) AS held_until
+FROM h
 """

@@ -12,7 +12,7 @@ from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketmart.analytics import models
+from marketmart.analytics import companies, models
 from marketmart.functions import columns as C
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
@@ -323,6 +323,21 @@ def test_read_feed_keeps_case_distinct_fields(spark, tmp_path):
     assert files.read_feed_batch(spark, str(tmp_path / "missing"), "bars", "2025-04-19").count() == 0
 
 
+def test_a_ticker_ends_with_its_next_holder(spark):
+    """Made-up history: A vanishes and B takes its ticker; C changes its ticker and takes it back."""
+    days = [dt.datetime(2025, month, 1) for month in range(1, 6)]
+    rows = [("A", "T1", days[0], None), ("B", "T1", days[2], None), ("C", "T2", days[0], days[1]), ("C", "T3", days[1], days[3]), ("C", "T2", days[3], None)]
+    schema = "company_id string, company_ticker string, effective_date timestamp, end_date timestamp"
+    found = companies.ticker_history(spark.createDataFrame(rows, schema).withColumn("company_region_name", F.lit("US"))).collect()
+    assert {(r["ticker"], r["company_id"], r["held_from"], r["held_until"]) for r in found} == {
+        ("T1", "A", days[0], days[2]),
+        ("T1", "B", days[2], None),
+        ("T2", "C", days[0], days[1]),
+        ("T3", "C", days[1], days[3]),
+        ("T2", "C", days[3], None),
+    }
+
+
 def test_counting_distinct_articles_shuffles_no_text(spark, smallest):
     plan = jobs.check_unique(spark, smallest)._jdf.queryExecution().executedPlan().toString()
     assert "summary" in plan
