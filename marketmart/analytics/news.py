@@ -45,19 +45,14 @@ def market_sentiment(dim_news: DataFrame, band: float = 0.15) -> DataFrame:
     )
 
 
-def topics_with_sentiment(fact_news_topic: DataFrame, dim_news: DataFrame) -> DataFrame:
-    """Topic facts with their article's overall score."""
-    return fact_news_topic.join(
-        dim_news.select("news_id", F.col("news_overall_sentiment_score").alias("score")), "news_id"
-    )
-
+def top_topics(scored_topics: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` topics per month by summed relevance, with relevance-weighted sentiment.
 
-def top_topics(fact_news_topic: DataFrame, dim_news: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` topics per month by summed relevance, with relevance-weighted sentiment."""
+    ``scored_topics`` are topic facts with their article's overall ``score``.
+    """
     rel = F.col("topic_relevance_score")
     monthly = (
-        topics_with_sentiment(fact_news_topic, dim_news)
-        .withColumn("month_start", C.month_start(C.key_to_date("day_key")))
+        scored_topics.withColumn("month_start", C.month_start(C.key_to_date("day_key")))
         .groupBy("month_start", "topic_name")
         .agg(
             F.sum(rel).alias("total_relevance"),
@@ -148,11 +143,13 @@ def sector_sentiment(fact_company_sentiment: DataFrame, dim_companies: DataFrame
     )
 
 
-def topic_sentiment_trend(fact_news_topic: DataFrame, dim_news: DataFrame) -> DataFrame:
-    """Weekly article count and mean sentiment per topic, with the change from its previous week."""
+def topic_sentiment_trend(scored_topics: DataFrame) -> DataFrame:
+    """Weekly article count and mean sentiment per topic, with the change from its previous week.
+
+    ``scored_topics`` are topic facts with their article's overall ``score``.
+    """
     weekly = (
-        topics_with_sentiment(fact_news_topic, dim_news)
-        .withColumn("week_start", C.week_start(C.key_to_date("day_key")))
+        scored_topics.withColumn("week_start", C.week_start(C.key_to_date("day_key")))
         .groupBy("topic_name", "week_start")
         .agg(F.count(F.lit(1)).alias("articles"), F.avg("score").alias("mean_score"))
     )

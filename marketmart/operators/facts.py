@@ -231,8 +231,10 @@ def build_fact_company_sentiment(mentions: DataFrame, dim_news: DataFrame | None
     return facts.select(*FACT_COMPANY_SENTIMENT_COLUMNS)
 
 
-def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """Topic facts and the topic rows quarantined (orphan article, NULL name, relevance or day).
+def build_fact_news_topic_with_rejects(
+    topics: DataFrame, dim_news: DataFrame | None, *carried: str
+) -> tuple[DataFrame, DataFrame]:
+    """Topic facts, with columns ``carried`` along, and the topic rows quarantined (orphan article, NULL name, relevance or day).
 
     ``dim_news=None``: the topics come from the articles the dimension is built
     from, so an article is loaded exactly when it has a publish day.
@@ -250,14 +252,14 @@ def build_fact_news_topic_with_rejects(topics: DataFrame, dim_news: DataFrame |
     rejects = flagged.where(~ok).drop("_known")
     first = keep_first(flagged.where(ok), ["news_id", "topic_name"], [F.col("position").asc()])
     facts = first.select(
-        "news_id", F.col("news_day_key").alias("day_key"), "topic_name", "topic_relevance_score"
+        "news_id", F.col("news_day_key").alias("day_key"), "topic_name", "topic_relevance_score", *carried
     )
     return facts, rejects
 
 
-def build_fact_news_topic(topics: DataFrame, dim_news: DataFrame | None) -> DataFrame:
+def build_fact_news_topic(topics: DataFrame, dim_news: DataFrame | None, *carried: str) -> DataFrame:
     """Topic facts: one row per article and topic."""
-    return build_fact_news_topic_with_rejects(topics, dim_news)[0]
+    return build_fact_news_topic_with_rejects(topics, dim_news, *carried)[0]
 
 
 # --------------------------------------------------------------------------- reference SQL

@@ -298,10 +298,13 @@ def explode_mentions(winners: DataFrame) -> DataFrame:
     )
 
 
-def explode_topics(winners: DataFrame) -> DataFrame:
-    """One row per article and topic entry of ``article_winners`` rows, relevance parsed."""
+def explode_topics(winners: DataFrame, *carried: str) -> DataFrame:
+    """One row per article and topic entry of ``article_winners`` rows, relevance parsed.
+
+    ``carried`` names columns of the article to have beside its topics.
+    """
     exploded = winners.select(
-        "news_id", "news_day_key", F.posexplode("topics").alias("position", "t")
+        "news_id", "news_day_key", *carried, F.posexplode("topics").alias("position", "t")
     ).where(F.col("t").isNotNull())
     return exploded.select(
         "news_id",
@@ -309,6 +312,7 @@ def explode_topics(winners: DataFrame) -> DataFrame:
         F.col("position").cast("int").alias("position"),
         F.col("t.topic").alias("topic_name"),
         C.parse_number("t.relevance_score").alias("topic_relevance_score"),
+        *carried,
     )
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
@@ -91,6 +92,12 @@ class Warehouse:
     def fact_news_topic(self) -> DataFrame:
         return FX.build_fact_news_topic(self.topics, None)
 
+    @cached_property
+    def scored_topics(self) -> DataFrame:
+        """Topic facts with their article's overall ``score``, from one deduplication of the articles."""
+        winners = self.article_winners.withColumn("score", F.col("overall_sentiment_score"))
+        return FX.build_fact_news_topic(S.explode_topics(winners, "score"), None, "score")
+
     # ---------------------------------------------------------------- calendar
     def dim_date(self, start: str = DEFAULT_CALENDAR_START) -> DataFrame:
         return S.build_calendar(self.spark, start)

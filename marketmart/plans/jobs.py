@@ -325,8 +325,7 @@ def market_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def top_topics(spark: SparkSession, root: str) -> DataFrame:
     """Top topics per month with relevance-weighted sentiment."""
-    w = Warehouse(spark, root)
-    return AN.top_topics(w.fact_news_topic, w.news_rows)
+    return AN.top_topics(Warehouse(spark, root).scored_topics)
 
 
 def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
@@ -347,8 +346,7 @@ def sector_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_sentiment_trend(spark: SparkSession, root: str) -> DataFrame:
     """Weekly articles and sentiment per topic with week-over-week change."""
-    w = Warehouse(spark, root)
-    return AN.topic_sentiment_trend(w.fact_news_topic, w.news_rows)
+    return AN.topic_sentiment_trend(Warehouse(spark, root).scored_topics)
 
 
 def news_price_impact(spark: SparkSession, root: str) -> DataFrame:

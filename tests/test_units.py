@@ -338,6 +338,12 @@ def test_a_ticker_ends_with_its_next_holder(spark):
     }
 
 
+def test_topic_analyses_read_the_articles_once(spark, smallest):
+    for job in (jobs.top_topics, jobs.topic_sentiment_trend):
+        plan = job(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parquet") == 1
+
+
 def test_counting_distinct_articles_shuffles_no_text(spark, smallest):
     plan = jobs.check_unique(spark, smallest)._jdf.queryExecution().executedPlan().toString()
     assert "summary" in plan
