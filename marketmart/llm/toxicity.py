@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the words whose presence depends on the label.
-An inverted index keeps each word's weights in all examples, and its greatest weight in each
-block of examples.  Those maxima bound the cosine that a block can hold, so a search reads blocks
-from the best bound down and stops when no block can beat the neighbours found: the result is
-exact.  The neighbours vote with weights that fall with their distance.
+Examples and documents are TF-IDF vectors of all their words.  A word whose presence depends on the
+label weighs more, by as much as it depends.  An inverted index keeps each word's weights in all examples,
+and its greatest weight in each block of examples.  Those maxima bound the cosine that a block can hold,
+so a search reads blocks from the best bound down and stops when no block can beat the neighbours found:
+the result is exact.  The neighbours vote with weights that fall with their distance.
 """
 
 from __future__ import annotations
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from marketmart.llm.common import saved
 
 _WORD = re.compile(r"[^\W\d_]+")
-EXAMPLES = 20_000
+EXAMPLES = 8_000
 NEIGHBOURS = 25
-#: Chi-squared value from which on a word counts as depending on the label: one in a hundred million by chance.
-DEPENDENT = 33.0
+_SEEN = 5  # examples that must hold a word before its dependence on the label counts
 _BLOCK = 64
 _FIRST_BLOCKS = 8  # read before any can be ruled out; each later step reads up to four times as many
 
@@ -44,11 +43,24 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES)
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # `most` rows of two numbers
 
 
-def telling_words(examples: DataFrame, least: float = DEPENDENT) -> dict[str, float]:
-    """The words that depend on the label, with their inverse document frequency.
+class WordWeights:
+    """The words of the examples, each with a number and a weight."""
 
-    Counts the documents with and without each word on both sides and keeps the words whose
-    chi-squared statistic is at least ``least``.
+    def __init__(self, weights: dict[str, float]) -> None:
+        self.number = {word: k for k, word in enumerate(sorted(weights))}
+        self.weights = np.array([weights[word] for word in self.number])
+
+    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers and weights; both empty without a known word."""
+        known = sorted((self.number[w], n) for w, n in counts.items() if w in self.number)
+        terms, tf = np.array(known, np.int64).reshape(-1, 2).T
+        return terms, (1 + np.log(tf)) * self.weights[terms]
+
+
+def word_weights(examples: DataFrame) -> WordWeights:
+    """Inverse document frequency times dependence on the label, for every word of the examples.
+
+    The dependence is the chi-squared statistic of the word's presence and the label, 1 at least.
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,14 +70,15 @@ def telling_words(examples: DataFrame, least: float = DEPENDENT) -> dict[str, fl
                 yield pd.DataFrame({"word": list(found), "bad": [n * int(toxic) for n in found.values()], "n": list(found.values())})
 
     sides = examples.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
-    total, bad = sides["n"], sides["bad"] or 0
-    if not 0 < bad < total:
-        return {}
+    total, share = sides["n"], (sides["bad"] or 0) / max(1, sides["n"])
     counts = examples.mapInPandas(count, "word string, bad long, n long").groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))
-    expected = F.col("n") * (bad / total)
-    spread = expected * (1 - bad / total) * (1 - (F.col("n") - 1) / total)
-    kept = counts.filter((F.col("n") >= 5) & ((F.col("bad") - expected) ** 2 >= least * spread)).toPandas()
-    return {word: float(np.log((1 + total) / (1 + n))) + 1 for word, n in zip(kept["word"], kept["n"])}
+    found = counts.toArrow().to_pandas()
+    expected = found["n"] * share
+    spread = expected * (1 - share) * (1 - (found["n"] - 1) / max(1, total))
+    known = (found["n"] >= _SEEN) & (spread > 0)
+    dependence = ((found["bad"] - expected) ** 2 / spread.where(known, 1.0)).where(known, 1.0).clip(lower=1.0)
+    weights = (np.log((1 + total) / (1 + found["n"])) + 1) * dependence
+    return WordWeights(dict(zip(found["word"], weights.astype(float))))
 
 
 def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -77,15 +90,16 @@ def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 class NeighbourIndex:
     """Exact search for the nearest examples, and their vote."""
 
-    def __init__(self, idf: dict[str, float], ids: list[int], labels: list[float], vectors: list[dict[str, int]]) -> None:
-        self.number = {word: k for k, word in enumerate(sorted(idf))}
-        self.idf = np.array([idf[word] for word in sorted(idf)])
-        self.prior = float(np.mean(labels)) if labels else 0.0
-        rows = [(self.vector(v), i, y) for v, i, y in zip(vectors, ids, labels)]
-        rest = [y for v, _, y in rows if v is None]
-        self.without = (sum(rest) + self.prior) / (len(rest) + 1)  # share of toxic examples with no telling word
+    def __init__(self, known: WordWeights, ids: list[int], labels: list[float], vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+        self.known = known
+        self.prior = float(np.mean(labels)) if len(labels) else 0.0
+        lengths = np.array([np.linalg.norm(values) for _, values in vectors])
+        # A text without words is a vector of length 0, and the shortest vectors are its neighbours.
+        shortest = [labels[k] for k in np.argsort(lengths, kind="stable")[:NEIGHBOURS]]
+        self.without = (sum(shortest) + self.prior) / (len(shortest) + 1)
+        rows = [((terms, values / (size or 1.0)), i, y) for (terms, values), size, i, y in zip(vectors, lengths, ids, labels)]
         # Examples with the same strongest words share blocks, which keeps the blocks' bounds tight.
-        rows = sorted((r for r in rows if r[0] is not None), key=lambda r: (r[0][0][np.argsort(-r[0][1])].tolist(), r[1]))
+        rows = sorted((r for r in rows if len(r[0][0])), key=lambda r: (r[0][0][np.argsort(-r[0][1])].tolist(), r[1]))
         self.ids, self.labels = [r[1] for r in rows], np.array([r[2] for r in rows], float)
         # Postings by word: its examples in order and their weights, and its greatest weight in each block that has it.
         sizes = [len(terms) for (terms, _), _, _ in rows]
@@ -99,20 +113,11 @@ class NeighbourIndex:
         np.maximum.at(self.highest, where, self.weights)
         self.part_begins = np.append(0, np.cumsum(np.bincount(where, minlength=len(place))))  # a word's postings in one block
         self.in_block = place % max(self.blocks, 1)
-        self.block_begins = np.searchsorted(place // max(self.blocks, 1), np.arange(len(idf) + 1))
-        self.seen: dict[tuple, tuple[float, str]] = {}
-
-    def vector(self, counts: dict[str, int]) -> tuple[np.ndarray, np.ndarray] | None:
-        """Word numbers and weights of unit length; None without a telling word."""
-        known = sorted((self.number[w], n) for w, n in counts.items() if w in self.number)
-        if not known:
-            return None
-        terms, tf = map(np.array, zip(*known))
-        values = (1 + np.log(tf)) * self.idf[terms]
-        return terms, values / np.linalg.norm(values)
+        self.block_begins = np.searchsorted(place // max(self.blocks, 1), np.arange(len(known.weights) + 1))
 
     def nearest(self, terms: np.ndarray, values: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``most`` nearest examples; of equally near ones the first."""
+        values = values / np.linalg.norm(values)
         sizes = self.block_begins[terms + 1] - self.block_begins[terms]
         parts, shares = _spread(self.block_begins[terms], sizes), np.repeat(values, sizes)
         blocks = self.in_block[parts]
@@ -143,43 +148,37 @@ class NeighbourIndex:
 
     def score(self, text: str | None) -> tuple[float, str]:
         """The weighted share of toxic neighbours, and the nearest ones as ``id:label:cosine``."""
-        found = self.vector(words(text))
-        if found is None:
+        terms, values = self.known.vector(words(text))
+        if not len(terms):
             return self.without, ""
-        key = (found[0].tobytes(), found[1].tobytes())
-        if key not in self.seen:
-            places, cosines = self.nearest(*found)
-            votes = 1 / (1.05 - cosines)
-            score = float((votes @ self.labels[places] + self.prior) / (votes.sum() + 1))
-            evidence = ",".join(f"{self.ids[p]}:{self.labels[p]:.0f}:{c:.3f}" for p, c in zip(places[:3], cosines[:3]))
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            self.seen[key] = (score, evidence)
-        return self.seen[key]
+        places, cosines = self.nearest(terms, values)
+        votes = 1 / (1.05 - cosines)
+        score = float((votes @ self.labels[places] + self.prior) / (votes.sum() + 1))
+        return score, ",".join(f"{self.ids[p]}:{self.labels[p]:.0f}:{c:.3f}" for p, c in zip(places[:3], cosines[:3]))
 
 
 def build_index(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> NeighbourIndex:
-    """The index over at most about ``most`` labelled documents; only their telling words come to the driver."""
+    """The index over at most about ``most`` labelled documents; only their word counts come to the driver."""
     examples = saved(labelled_examples(docs, labels, most), "examples")
-    idf = telling_words(examples)
+    known = word_weights(examples)
+    shared = examples.sparkSession.sparkContext.broadcast(known)
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["counts"] = [{w: n for w, n in words(x).items() if w in idf} for x in batch.pop("text")]
-            yield batch
+            vectors = [shared.value.vector(words(text)) for text in batch["text"]]
+            yield batch[["doc_id", "toxic"]].assign(terms=[t for t, _ in vectors], weights=[w for _, w in vectors])
 
-    schema = "doc_id long, toxic double, counts map<string,int>"
-    rows = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double"), "text").mapInPandas(
-        lambda batches: (b[["doc_id", "toxic", "counts"]] for b in project(batches)), schema
-    ).orderBy("doc_id").collect()
-    return NeighbourIndex(idf, [r["doc_id"] for r in rows], [r["toxic"] for r in rows], [r["counts"] for r in rows])
+    schema = "doc_id long, toxic double, terms array<long>, weights array<double>"
+    rows = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double"), "text").mapInPandas(project, schema)
+    found = rows.orderBy("doc_id").toArrow().to_pandas()
+    return NeighbourIndex(known, found["doc_id"].tolist(), found["toxic"].tolist(), list(zip(found["terms"], found["weights"])))
 
 
 def score_documents(docs: DataFrame, index: NeighbourIndex, text: str = "text") -> DataFrame:
     """Add ``score``, ``predicted`` and ``evidence`` to each row, from its whole text.
 
-    Texts without a telling word, empty and null ones included, get the share of toxic examples among
-    those without one.  Columns that already have one of these names are replaced.
+    Texts without a word of the examples, empty and null ones included, get one score, from the examples
+    with the least to them, and no evidence.  Columns that already have one of these names are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     rest = docs.drop("score", "predicted", "evidence")

@@ -358,21 +358,22 @@ def test_toxicity_on_held_out_texts(spark):
     found = by_id(toxicity.score_documents(docs, index))
     assert [found[k]["predicted"] for k in range(600, 800)] == toxic[600:]
     assert found[800]["score"] == found[801]["score"] < 0.1
-    assert found[600]["evidence"].count(":") == 6
+    assert all(found[k]["evidence"].count(":") == 6 for k in range(800))  # also where no insult stands
 
 
 def test_block_search_equals_full_search():
     draw = np.random.default_rng(11)
     names = [f"t{k}" for k in range(12)]
     vectors = [{names[k]: int(draw.integers(1, 4)) for k in draw.choice(12, draw.integers(1, 5), replace=False)} for _ in range(700)]
-    index = toxicity.NeighbourIndex({n: 1 + k / 5 for k, n in enumerate(names)}, list(range(700)), [0.0] * 700, vectors)
+    known = toxicity.WordWeights({n: 1 + k / 5 for k, n in enumerate(names)})
+    index = toxicity.NeighbourIndex(known, list(range(700)), [0.0] * 700, [known.vector(v) for v in vectors])
     dense = np.zeros((700, 12))
     for row, vector in zip(dense, vectors):
-        terms, values = index.vector(vector)
-        row[terms] = values
+        terms, values = known.vector(vector)
+        row[terms] = values / np.linalg.norm(values)
     for vector in vectors[:80]:
-        terms, values = index.vector(vector)
-        cosines = np.sort(dense[:, terms] @ values)[::-1][:25]
+        terms, values = known.vector(vector)
+        cosines = np.sort(dense[:, terms] @ values / np.linalg.norm(values))[::-1][:25]
         assert np.allclose(index.nearest(terms, values)[1], cosines[cosines > 0])
 
 
