@@ -7,8 +7,8 @@ through one code's words and looking up how far down the other's sorted list it
 meet at their common filters, where their exact cosine decides.
 
 The bound is the one at which random pairs just close enough to be linked miss each other as
-seldom as wanted, whatever the number of filters.  A vector that exceeds no bound passes its best
-filter, so equal vectors always meet.
+seldom as wanted, whatever the number of filters.  A vector that exceeds no bound passes its best filter.
+Equal vectors are one vector with a number of copies, so copies add no comparisons.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ RECALL = 0.999  # share of the pairs at exactly the least cosine that meet; clos
 _TRIALS = 2000  # random pairs that set the bound
 _BEST = 128  # code words of each half tried for a pair
 _MEETING = 1500  # vectors compared in one piece
+_COMMON = 1000  # a vector with more copies than this part of the rows is common; there are fewer such vectors than this
 
 
 def random_pairs(size: int, count: int, cosine: float, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
@@ -95,9 +96,10 @@ def _unit(vector: object) -> np.ndarray | None:
     return values / size if len(values) and np.isfinite(size) and size > 0 else None
 
 
-def _meet(number: int, ids: np.ndarray, parts: np.ndarray, vectors: np.ndarray, passed: list[np.ndarray], cosine: float) -> pd.DataFrame | None:
+def _meet(number: int, ids: np.ndarray, copies: np.ndarray, parts: np.ndarray, vectors: np.ndarray, passed: list[np.ndarray], cosine: float) -> pd.DataFrame | None:
     """Links among vectors that share filter ``number``: per vector how many are counted here, and the least linked one.
 
+    A link to a vector counts once for each of its copies.
     A pair that shares several filters is counted at the first of them.  Vectors of two parts are
     compared between the parts; those of one part with each other.
     """
@@ -108,11 +110,12 @@ def _meet(number: int, ids: np.ndarray, parts: np.ndarray, vectors: np.ndarray,
     if not close.any():
         return None
     linked = close.any(axis=1)
-    close, ids, passed = close[np.ix_(linked, linked)], ids[linked], [p[: np.searchsorted(p, number)] for p, x in zip(passed, linked) if x]
+    close, ids, copies = close[np.ix_(linked, linked)], ids[linked], copies[linked]
+    passed = [p[: np.searchsorted(p, number)] for p, x in zip(passed, linked) if x]
     earlier, where = np.unique(np.concatenate(passed), return_inverse=True)
     table = np.zeros((len(ids), max(1, len(earlier))), np.float32)
     table[np.repeat(np.arange(len(ids)), [len(p) for p in passed]), where] = 1
-    counted = (close & (table @ table.T == 0)).sum(axis=1)
+    counted = (close & (table @ table.T == 0)) @ copies
     least = np.arange(len(ids))  # ids are ascending
     while True:
         nearer = np.minimum(least, np.where(close, least[None, :], len(ids)).min(axis=1))
@@ -127,25 +130,30 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float =
 
     ``vectors`` has ``vec_id``, ``embedding`` and ``label``.  Vectors are compared if their labels are equal
     and not null and their sizes agree.  Null, zero and non-finite vectors link with nothing.  Ids are
-    taken to be unique; a repeated row is linked with its copy's partners only.  Equal vectors are always
+    taken to be unique; a repeated row counts as one vector.  Equal vectors are always
     linked, and pairs at exactly ``cosine`` with probability ``recall``.
     """
-    words = code_words(vectors.count())
+    rows = vectors.count()
+    words = code_words(rows)
+
+    def normalise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            units = [_unit(vector) for vector in batch["embedding"]]
+            batch["size"] = [0 if unit is None else len(unit) for unit in units]
+            batch["unit"] = [b"" if unit is None else unit.tobytes() for unit in units]
+            yield batch.loc[batch["size"] > 0, ["vec_id", "label", "size", "unit"]]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
-            for key, label, vector in zip(batch["vec_id"], batch["label"], batch["embedding"]):
-                unit = _unit(vector)
-                if unit is not None:
-                    code = _product_code(len(unit), words, cosine, recall)
-                    out.append((key, label, len(unit), unit.tobytes(), code.passed(code.turn @ unit)))
-            yield pd.DataFrame(out, columns=["vec_id", "label", "size", "unit", "passed"])
+            units = [np.frombuffer(unit) for unit in batch["unit"]]
+            codes = [_product_code(len(unit), words, cosine, recall) for unit in units]
+            yield batch.assign(passed=[code.passed(code.turn @ unit) for code, unit in zip(codes, units)])
 
     compared = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("string"), "embedding").dropna(subset=["vec_id", "label"])
-    decoded = saved(
-        compared.mapInPandas(decode, "vec_id long, label string, size int, unit binary, passed array<int>"), "passed-filters"
-    )
+    units = saved(compared.mapInPandas(normalise, "vec_id long, label string, size int, unit binary"), "unit-vectors")
+    different = units.groupBy("label", "size", "unit").agg(F.min("vec_id").alias("vec_id"), F.count_distinct("vec_id").alias("copies"))
+    schema = "label string, size int, unit binary, vec_id long, copies long, passed array<int>"
+    decoded = saved(different.mapInPandas(decode, schema), "passed-filters")
     # At each filter, the ones before it tell whether a pair has met already.
     at_filter = decoded.select("*", F.posexplode("passed").alias("before", "filter")).withColumn("passed", F.slice("passed", F.lit(1), F.col("before")))
     key = ["label", "size", "filter"]
@@ -160,7 +168,7 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float =
         .withColumn("other", F.explode(others))
         .withColumn("low", F.least("part", "other"))
         .withColumn("high", F.greatest("part", "other"))
-        .select(*key, "low", "high", "part", "vec_id", "unit", "passed")
+        .select(*key, "low", "high", "part", "vec_id", "copies", "unit", "passed")
     )
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -182,25 +190,49 @@ def near_duplicates(vectors: DataFrame, cosine: float = COSINE, recall: float =
     )
     counts = links.groupBy("vec_id").agg(F.sum("links").alias("n_links"))
     groups = components(links.select("vec_id", "least")).select(F.col("node").alias("vec_id"), F.col("component").alias("component_id"))
+    linked = (
+        decoded.select("label", F.md5("unit").alias("digest"), "vec_id", "copies")
+        .join(counts, "vec_id", "left")
+        .join(groups, "vec_id", "left")
+        .select(
+            "label",
+            "digest",
+            "copies",
+            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+    )
     own = F.coalesce("component_id", "vec_id")
     return (
         vectors.select(F.col("vec_id").cast("long"))
-        .join(counts, "vec_id", "left")
-        .join(groups, "vec_id", "left")
+        .join(_of_each_copy(units, saved(linked, "linked-vectors"), rows), "vec_id", "left")
         .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), own.alias("component_id"), (own == F.col("vec_id")).alias("kept"))
     )
 
 
+def _of_each_copy(units: DataFrame, linked: DataFrame, rows: int) -> DataFrame:
+    """``vec_id``, ``n_links`` and ``component_id`` of every vector, from those of its first copy.
+
+    Vectors with very many copies are few, so their results go to the copies where these are.
+    """
+    key = ["label", "digest"]
+    copies = units.select("vec_id", "label", F.md5("unit").alias("digest"))
+    common = F.col("copies") * _COMMON > rows
+    few = F.broadcast(linked.filter(common))  # less than _COMMON rows
+    found = copies.join(few, key).unionByName(copies.join(few, key, "left_anti").join(linked.filter(~common), key))
+    return found.groupBy("vec_id").agg(F.max("n_links").alias("n_links"), F.min("component_id").alias("component_id"))
+
+
 def _meetings(batch: pd.DataFrame, begins: np.ndarray, cosine: float) -> Iterator[pd.DataFrame]:
     """The links of all filters that are complete: from each begin to the next."""
-    ids, parts = batch["vec_id"].to_numpy(), batch["part"].to_numpy()
+    ids, copies, parts = batch["vec_id"].to_numpy(), batch["copies"].to_numpy(), batch["part"].to_numpy()
     filters, units, passed = batch["filter"].to_numpy(), batch["unit"].to_numpy(), batch["passed"].to_numpy()
     found = []
     for begin, end in zip(begins[:-1].tolist(), begins[1:].tolist()):
         if end - begin > 1:
             vectors = np.frombuffer(b"".join(units[begin:end])).reshape(end - begin, -1)
             order = slice(begin, end)
-            links = _meet(filters[begin], ids[order], parts[order], vectors, list(passed[order]), cosine)
+            links = _meet(filters[begin], ids[order], copies[order], parts[order], vectors, list(passed[order]), cosine)
             if links is not None:
                 found.append(links)
     if found:

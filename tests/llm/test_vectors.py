@@ -33,6 +33,18 @@ def test_links_equal_all_pairs(spark, monkeypatch):
     assert all(found[1000 + k]["n_links"] == 0 and found[1000 + k]["kept"] for k in range(len(odd)))
 
 
+def test_many_copies_of_one_vector(spark):
+    draw = np.random.default_rng(5)
+    first = draw.standard_normal(16)
+    near = first + draw.standard_normal(16) * 0.02
+    vectors = [near, *[first] * 3000, -first, near]
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(vectors)] + [(1, first.tolist(), 1)]  # one row comes twice
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = [tuple(r) for r in spherical.near_duplicates(table).orderBy("vec_id").collect()]
+    linked = [(k, 3001, 0, k == 0) for k in [0, 1, *range(1, 3001), 3002]]
+    assert found == sorted([*linked, (3001, 0, 3001, True)])
+
+
 def test_filters_found_are_all_that_exceed():
     code = spherical.ProductCode(10, 16)
     for vector in np.random.default_rng(2).standard_normal((50, 10)):
