@@ -2,16 +2,19 @@
 
 Examples and documents are TF-IDF vectors of all their words.  A word whose presence depends on the
 label weighs more, by as much as it depends.  An inverted index keeps each word's weights in all examples,
-and its greatest weight in each block of examples.  Those maxima bound the cosine that a block can hold,
-so a search reads blocks from the best bound down and stops when no block can beat the neighbours found:
-the result is exact.  The neighbours vote with weights that fall with their distance.
+and its greatest weight in each block of examples.  Words that many examples hold are kept as full rows, and
+one matrix product adds up their part of the cosines for many texts at once.  That part and the maxima of the
+other words bound the cosine that a block can hold, so a search reads blocks from the best bound down and stops
+when no block can beat the neighbours found: the result is exact.  The neighbours vote with weights that fall
+with their distance.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,8 @@ EXAMPLES = 8_000
 NEIGHBOURS = 25
 _SEEN = 5  # examples that must hold a word before its dependence on the label counts
 _BLOCK = 64
+_COMMON = 32  # words in one of so many examples are kept as full rows
+_TEXTS = 128  # texts searched at once
 _FIRST_BLOCKS = 8  # read before any can be ruled out; each later step reads up to four times as many
 
 
@@ -101,13 +106,18 @@ class NeighbourIndex:
         # Examples with the same strongest words share blocks, which keeps the blocks' bounds tight.
         rows = sorted((r for r in rows if len(r[0][0])), key=lambda r: (r[0][0][np.argsort(-r[0][1])].tolist(), r[1]))
         self.ids, self.labels = [r[1] for r in rows], np.array([r[2] for r in rows], float)
-        # Postings by word: its examples in order and their weights, and its greatest weight in each block that has it.
         sizes = [len(terms) for (terms, _), _, _ in rows]
         terms = np.concatenate([np.zeros(0, np.int64), *(v[0] for v, _, _ in rows)])
-        order = np.argsort(terms, kind="stable")
-        self.examples = np.repeat(np.arange(len(rows)), sizes)[order]
-        self.weights = np.concatenate([np.zeros(0), *(v[1] for v, _, _ in rows)])[order]
+        examples, weights = np.repeat(np.arange(len(rows)), sizes), np.concatenate([np.zeros(0), *(v[1] for v, _, _ in rows)])
         self.blocks = -(-len(rows) // _BLOCK)
+        common = np.bincount(terms, minlength=len(known.weights)) * _COMMON >= max(1, len(rows))
+        self.row = np.where(common, np.cumsum(common) - 1, -1)  # a common word's row, -1 for others
+        full = common[terms]
+        self.full = self.row[terms[full]], examples[full], weights[full]
+        # Postings of the other words: their examples in order and their weights, and the greatest weight in each block.
+        terms, examples, weights = terms[~full], examples[~full], weights[~full]
+        order = np.argsort(terms, kind="stable")
+        self.examples, self.weights = examples[order], weights[order]
         place, where = np.unique(terms[order] * max(self.blocks, 1) + self.examples // _BLOCK, return_inverse=True)
         self.highest = np.zeros(len(place))
         np.maximum.at(self.highest, where, self.weights)
@@ -115,13 +125,32 @@ class NeighbourIndex:
         self.in_block = place % max(self.blocks, 1)
         self.block_begins = np.searchsorted(place // max(self.blocks, 1), np.arange(len(known.weights) + 1))
 
-    def nearest(self, terms: np.ndarray, values: np.ndarray, most: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``most`` nearest examples; of equally near ones the first."""
-        values = values / np.linalg.norm(values)
+    @cached_property
+    def common(self) -> np.ndarray:
+        """The common words' weights in all examples; made where texts are searched, as it is large."""
+        table = np.zeros((self.row.max(initial=-1) + 1, self.blocks * _BLOCK))
+        rows, examples, weights = self.full
+        table[rows, examples] = weights
+        return table
+
+    def nearest(self, vectors: list[tuple[np.ndarray, np.ndarray]], most: int = NEIGHBOURS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each vector, places and cosines of the ``most`` nearest examples; of equally near ones the first."""
+        for begin in range(0, len(vectors), _TEXTS):
+            units = [(terms, values / (np.linalg.norm(values) or 1.0)) for terms, values in vectors[begin : begin + _TEXTS]]
+            asked = np.zeros((len(units), len(self.common)))
+            for row, (terms, values) in zip(asked, units):
+                full = self.row[terms] >= 0
+                row[self.row[terms[full]]] = values[full]
+            for sums, (terms, values) in zip(asked @ self.common, units):
+                rare = self.row[terms] < 0
+                yield self._best(sums, terms[rare], values[rare], most)
+
+    def _best(self, sums: np.ndarray, terms: np.ndarray, values: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples, given the common words' part of all cosines and the other words."""
         sizes = self.block_begins[terms + 1] - self.block_begins[terms]
         parts, shares = _spread(self.block_begins[terms], sizes), np.repeat(values, sizes)
         blocks = self.in_block[parts]
-        bounds = np.bincount(blocks, shares * self.highest[parts], self.blocks)
+        bounds = sums.reshape(-1, _BLOCK).max(axis=1) + np.bincount(blocks, shares * self.highest[parts], self.blocks)
         order = np.argsort(-bounds, kind="stable")
         order = order[: np.count_nonzero(bounds)]
         best, cosines = np.zeros(0, np.int64), np.zeros(0)
@@ -139,22 +168,26 @@ class NeighbourIndex:
             begins = self.part_begins[parts[chosen]]
             sizes = self.part_begins[parts[chosen] + 1] - begins
             postings = _spread(begins, sizes)
-            found = np.bincount(self.examples[postings], np.repeat(shares[chosen], sizes) * self.weights[postings])
+            found = sums * np.repeat(read, _BLOCK)
+            found += np.bincount(self.examples[postings], np.repeat(shares[chosen], sizes) * self.weights[postings], len(sums))
             near = np.flatnonzero((found >= least) & (found > 0))
+            if len(near) > most:  # only those that reach the last place, equals included
+                near = near[found[near] >= np.partition(found[near], -most)[-most] - 1e-12]
             best, cosines = np.concatenate([best, near]), np.concatenate([cosines, found[near]])
             first = np.lexsort((best, -cosines.round(12)))[:most]
             best, cosines = best[first], cosines[first]
         return best, cosines
 
-    def score(self, text: str | None) -> tuple[float, str]:
-        """The weighted share of toxic neighbours, and the nearest ones as ``id:label:cosine``."""
-        terms, values = self.known.vector(words(text))
-        if not len(terms):
-            return self.without, ""
-        places, cosines = self.nearest(terms, values)
-        votes = 1 / (1.05 - cosines)
-        score = float((votes @ self.labels[places] + self.prior) / (votes.sum() + 1))
-        return score, ",".join(f"{self.ids[p]}:{self.labels[p]:.0f}:{c:.3f}" for p, c in zip(places[:3], cosines[:3]))
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, str]]:
+        """For each text the weighted share of toxic neighbours, and the nearest ones as ``id:label:cosine``."""
+        vectors = [self.known.vector(words(text)) for text in texts]
+        for (terms, _), (places, cosines) in zip(vectors, self.nearest(vectors)):
+            if not len(terms):
+                yield self.without, ""
+                continue
+            votes = 1 / (1.05 - cosines)
+            score = float((votes @ self.labels[places] + self.prior) / (votes.sum() + 1))
+            yield score, ",".join(f"{self.ids[p]}:{self.labels[p]:.0f}:{c:.3f}" for p, c in zip(places[:3], cosines[:3]))
 
 
 def build_index(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> NeighbourIndex:
@@ -168,9 +201,10 @@ def build_index(docs: DataFrame, labels: DataFrame, most: int = EXAMPLES) -> Nei
             vectors = [shared.value.vector(words(text)) for text in batch["text"]]
             yield batch[["doc_id", "toxic"]].assign(terms=[t for t, _ in vectors], weights=[w for _, w in vectors])
 
-    schema = "doc_id long, toxic double, terms array<long>, weights array<double>"
+    schema = "doc_id long, toxic double, terms array<int>, weights array<double>"
     rows = examples.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double"), "text").mapInPandas(project, schema)
     found = rows.orderBy("doc_id").toArrow().to_pandas()
+    shared.unpersist()
     return NeighbourIndex(known, found["doc_id"].tolist(), found["toxic"].tolist(), list(zip(found["terms"], found["weights"])))
 
 
@@ -185,7 +219,7 @@ def score_documents(docs: DataFrame, index: NeighbourIndex, text: str = "text")
 
     def score(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            yield pd.DataFrame([shared.value.score(x) for x in batch], columns=["score", "evidence"])
+            yield pd.DataFrame(list(shared.value.score(batch)), columns=["score", "evidence"])
 
     found = rest.withColumn("_found", F.pandas_udf(score, "score double, evidence string")(F.col(text)))
     return found.select(

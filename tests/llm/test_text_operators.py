@@ -363,18 +363,20 @@ def test_toxicity_on_held_out_texts(spark):
 
 def test_block_search_equals_full_search():
     draw = np.random.default_rng(11)
-    names = [f"t{k}" for k in range(12)]
-    vectors = [{names[k]: int(draw.integers(1, 4)) for k in draw.choice(12, draw.integers(1, 5), replace=False)} for _ in range(700)]
+    names = [f"t{k}" for k in range(200)]
+    share = 1 / np.arange(1, 201)  # few common words and many rare ones
+    chosen = [draw.choice(200, draw.integers(1, 9), replace=False, p=share / share.sum()) for _ in range(700)]
+    vectors = [{names[k]: int(draw.integers(1, 4)) for k in words} for words in chosen]
     known = toxicity.WordWeights({n: 1 + k / 5 for k, n in enumerate(names)})
     index = toxicity.NeighbourIndex(known, list(range(700)), [0.0] * 700, [known.vector(v) for v in vectors])
-    dense = np.zeros((700, 12))
+    assert 0 < len(index.common) < 100
+    dense = np.zeros((700, 200))
     for row, vector in zip(dense, vectors):
         terms, values = known.vector(vector)
         row[terms] = values / np.linalg.norm(values)
-    for vector in vectors[:80]:
-        terms, values = known.vector(vector)
-        cosines = np.sort(dense[:, terms] @ values / np.linalg.norm(values))[::-1][:25]
-        assert np.allclose(index.nearest(terms, values)[1], cosines[cosines > 0])
+    for row, (_, found) in zip(dense, index.nearest([known.vector(v) for v in vectors])):
+        cosines = np.sort(dense @ row)[::-1][:25]
+        assert np.allclose(found, cosines[cosines > 0])
 
 
 def test_without_both_labels_all_scores_are_alike(spark):
