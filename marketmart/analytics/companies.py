@@ -11,7 +11,7 @@ from marketmart.analytics.news import current_attributes
 from marketmart.analytics.prices import daily_returns
 from marketmart.functions import columns as C
 from marketmart.operators.dimensions import DIM_COMPANIES_SQL
-from marketmart.operators.facts import COMPANY_VALIDITY_SQL, FACT_COMPANY_SENTIMENT_SQL, FACT_STOCK_PRICE_SQL
+from marketmart.operators.facts import COMPANY_VALIDITY_SQL, FACT_COMPANY_SENTIMENT_SQL, FACT_STOCK_PRICE_SQL, lookup_as_of
 from marketmart.operators.staging import STAGED_BARS_SQL
 
 
@@ -86,13 +86,12 @@ def sector_performance(monthly_ohlc: DataFrame, dim_companies: DataFrame) -> Dat
     return grouped.select("month_start", "sector", "industry", "level", "companies", "mean_return", "total_volume")
 
 
-def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
-    """Daily value, return and drawdown per portfolio, each holding priced at its last close.
+def priced_positions(holdings: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
+    """One row per position and trading day on which it is held and priced, with the ticker's last ``close``.
 
     Positions are expanded to the trading days they are held (their own date
-    range, no range join), each needed (ticker, day) is priced once by carrying
-    the ticker's last close forward inside its own series, and values are
-    summed per portfolio and day.
+    range, no range join), and each needed (ticker, day) is priced once by carrying
+    the ticker's last close forward inside its own series.
     """
     positions = holdings.dropDuplicates().where(F.col("shares").isNotNull())
     days = staged_bars.select("day_key").distinct()
@@ -105,7 +104,7 @@ def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close
     start = F.greatest(F.col("opened_on"), first)
     end = F.least(F.date_sub(F.coalesce("closed_on", F.date_add(last, 1)), 1), last)
     held = positions.where(start <= end).select(
-        "portfolio_id", "ticker", "shares", F.explode(F.sequence(start, end)).alias("_d")
+        *positions.columns, F.explode(F.sequence(start, end)).alias("_d")
     )
     held = held.withColumn("day_key", C.date_to_key("_d")).drop("_d").join(days, "day_key", "left_semi")
     needed = held.select("ticker", "day_key").distinct()
@@ -119,8 +118,13 @@ def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close
         .where((F.col("_kind") == 1) & F.col("close").isNotNull())
         .select("ticker", "day_key", "close")
     )
+    return held.join(priced, ["ticker", "day_key"])
+
+
+def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
+    """Daily value, return and drawdown per portfolio, each holding priced at its last close."""
     values = (
-        held.join(priced, ["ticker", "day_key"])
+        priced_positions(holdings, staged_bars, max_close)
         .groupBy("portfolio_id", "day_key")
         .agg(F.sum(F.col("shares") * F.col("close")).alias("value"))
     )
@@ -135,6 +139,51 @@ def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close
     )
 
 
+def portfolio_attribution(holdings: DataFrame, staged_bars: DataFrame, versions: DataFrame) -> DataFrame:
+    """Monthly result of each portfolio by sector: value and weight at the month's end, gain and contribution.
+
+    A position counts for the sector that its company had on the day; tickers of no known company form a
+    group of their own, with a NULL sector.  The gain of a day is the change of the close since the trading day
+    before, if the position was held on both.  A contribution is the gain's share of the portfolio's mean
+    value in the month, so a month's contributions add up to the portfolio's return on it.
+    """
+    position = Window.partitionBy(*holdings.columns).orderBy("day_key")
+    change = F.coalesce(F.col("close") - F.lag("close").over(position), F.lit(0.0))
+    held = (
+        priced_positions(holdings, staged_bars)
+        .withColumn("gain", F.col("shares") * change)
+        .groupBy("portfolio_id", "ticker", "day_key")
+        .agg(F.sum(F.col("shares") * F.col("close")).alias("value"), F.sum("gain").alias("gain"))
+    )
+    sectors = lookup_as_of(held.select("ticker", "day_key").distinct(), versions, unique=True).select(
+        "ticker", "day_key", F.col("company_sic_sector").alias("sector")
+    )
+    ends = staged_bars.select("day_key").distinct().groupBy(C.month_start(C.key_to_date(F.col("day_key"))).alias("month_start")).agg(F.max("day_key").alias("_end"))
+    daily = (
+        held.join(sectors, ["ticker", "day_key"], "left")
+        .withColumn("month_start", C.month_start(C.key_to_date(F.col("day_key"))))
+        .join(ends, "month_start")
+        .withColumn("_end_value", F.when(F.col("day_key") == F.col("_end"), F.col("value")).otherwise(0.0))
+    )
+    month = ["portfolio_id", "month_start"]
+    whole = daily.groupBy(*month).agg(
+        F.sum("_end_value").alias("_whole"), (F.sum("value") / F.count_distinct("day_key")).alias("_mean")
+    )
+    return (
+        daily.groupBy(*month, "sector")
+        .agg(F.sum("_end_value").alias("end_value"), F.sum("gain").alias("gain"))
+        .join(whole, month)
+        .select(
+            *month,
+            "sector",
+            "end_value",
+            C.safe_ratio(F.col("end_value"), F.col("_whole")).alias("weight"),
+            "gain",
+            C.safe_ratio(F.col("gain"), F.col("_mean")).alias("contribution"),
+        )
+    )
+
+
 # --------------------------------------------------------------------------- peer correlation
 
 # Companies per block when correlating a sector's companies block by block.
@@ -310,6 +359,50 @@ FROM vals
 WINDOW w AS (PARTITION BY portfolio_id ORDER BY day_key)
 """
 
+PORTFOLIO_ATTRIBUTION_SQL = f"""
+WITH bars AS ({STAGED_BARS_SQL}),
+days AS (
+    SELECT day_key, lag(day_key) OVER (ORDER BY day_key) AS day_before, day_key // 100 AS month,
+           day_key = max(day_key) OVER (PARTITION BY day_key // 100) AS is_end
+    FROM (SELECT DISTINCT day_key FROM bars)
+),
+held AS (
+    SELECT p.*, d.*, d.day_before >= CAST(strftime(p.opened_on, '%Y%m%d') AS INTEGER) AS held_before
+    FROM (SELECT DISTINCT * FROM portfolio_holdings WHERE shares IS NOT NULL) p JOIN days d
+      ON d.day_key >= CAST(strftime(p.opened_on, '%Y%m%d') AS INTEGER)
+     AND (p.closed_on IS NULL OR d.day_key < CAST(strftime(p.closed_on, '%Y%m%d') AS INTEGER))
+),
+closes AS (SELECT ticker, day_key, close_price FROM bars WHERE close_price < 1e8),
+priced AS (
+    SELECT h.*, b.close_price AS close FROM held h ASOF JOIN closes b ON h.ticker = b.ticker AND h.day_key >= b.day_key
+),
+compared AS (
+    SELECT h.*, b.close_price AS close_before
+    FROM priced h ASOF LEFT JOIN closes b ON h.ticker = b.ticker AND h.day_before >= b.day_key
+),
+sectors AS (
+    SELECT t.ticker, t.day_key, v.company_sic_sector AS sector
+    FROM (SELECT DISTINCT ticker, day_key FROM priced) t JOIN ({COMPANY_VALIDITY_SQL}) v
+      ON v.company_ticker = t.ticker AND t.day_key >= v.valid_from AND (v.valid_to IS NULL OR t.day_key < v.valid_to)
+    QUALIFY row_number() OVER (
+        PARTITION BY t.ticker, t.day_key
+        ORDER BY v.company_is_delisted ASC NULLS LAST, v.effective_date DESC, v.company_id, v.company_region_name) = 1
+),
+months AS (
+    SELECT portfolio_id, month, sum(shares * close) / count(DISTINCT day_key) AS mean_value,
+           sum(shares * close) FILTER (is_end) AS whole
+    FROM priced GROUP BY ALL
+),
+parts AS (
+    SELECT portfolio_id, month, sector, coalesce(sum(shares * close) FILTER (is_end), 0) AS end_value,
+           sum(CASE WHEN held_before AND close_before IS NOT NULL THEN shares * (close - close_before) ELSE 0 END) AS gain
+    FROM compared LEFT JOIN sectors USING (ticker, day_key) GROUP BY ALL
+)
+SELECT portfolio_id, CAST(strptime(CAST(month * 100 + 1 AS VARCHAR), '%Y%m%d') AS DATE) AS month_start, sector, end_value,
+       end_value / nullif(whole, 0) AS weight, gain, gain / nullif(mean_value, 0) AS contribution
+FROM parts JOIN months USING (portfolio_id, month)
+"""
+
 SECTOR_PERFORMANCE_SQL = f"""
 WITH f AS ({FACT_STOCK_PRICE_SQL}),
 m AS (

@@ -381,6 +381,12 @@ def portfolio_performance(spark: SparkSession, root: str) -> DataFrame:
     return AC.portfolio_performance(w.raw("portfolio_holdings"), w.staged_bars)
 
 
+def portfolio_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly gain, weight and contribution of each sector in each portfolio."""
+    w = Warehouse(spark, root)
+    return AC.portfolio_attribution(w.raw("portfolio_holdings"), w.staged_bars, w.company_versions)
+
+
 def sector_peer_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Return correlation of company pairs within each sector."""
     w = Warehouse(spark, root)
