@@ -9,7 +9,7 @@ one, then the latest effective date, then the smallest company id and region.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketmart.functions import columns as C
@@ -148,8 +148,8 @@ def apply_defaults(df: DataFrame, table: str, as_of=None) -> DataFrame:
     return df
 
 
-def conform_bars(resolved: DataFrame, fill_otc: bool = True) -> DataFrame:
-    """Warehouse types for resolved bars, plus ``_fits`` telling whether every value fits its type."""
+def conform_bars(resolved: DataFrame, fill_otc: bool = True, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Warehouse types for resolved bars, with columns ``carried`` along, plus ``_fits`` telling whether every value fits its type."""
     measures = [
         C.round_decimal("open_price", 10, 2).alias("open_price"),
         C.round_decimal("high_price", 10, 2).alias("high_price"),
@@ -160,7 +160,7 @@ def conform_bars(resolved: DataFrame, fill_otc: bool = True) -> DataFrame:
         F.coalesce("num_transaction", F.lit(0).cast("bigint")).alias("num_transaction"),
         (F.coalesce("is_otc", F.lit(False)) if fill_otc else F.col("is_otc")).alias("is_otc"),
     ]
-    out = resolved.select("company_id", "effective_date", "day_key", *_key(resolved), *measures)
+    out = resolved.select("company_id", "effective_date", "day_key", *_key(resolved), *carried, *measures)
     fits = F.lit(True)
     for c in ("open_price", "high_price", "low_price", "close_price", "volume", "vwap"):
         fits = fits & F.col(c).isNotNull()
@@ -186,7 +186,8 @@ def build_fact_stock_price(staged_bars: DataFrame, dim_companies: DataFrame, ver
     return build_fact_stock_price_with_rejects(staged_bars, dim_companies, versions)[0]
 
 
-def _mention_required():
+def mention_required() -> Column:
+    """Whether a mention has all values that its fact needs."""
     return (
         F.col("relevance_score").isNotNull()
         & F.col("sentiment_score").isNotNull()
@@ -208,7 +209,7 @@ def build_fact_company_sentiment_with_rejects(
         known = mentions.where(F.col("news_day_key").isNotNull())
     else:
         known = mentions.join(dim_news.select("news_id"), "news_id", "left_semi")
-    ok = _mention_required()
+    ok = mention_required()
     rejects = known.where(~ok)
     resolved = lookup_as_of(known.where(ok), dim_companies, day="news_day_key")
     first = keep_first(resolved, ["company_id", "news_id"], [F.col("position").asc()])

@@ -282,10 +282,10 @@ def stage_news(raw: DataFrame) -> DataFrame:
     return project_news(article_winners(raw))
 
 
-def explode_mentions(winners: DataFrame) -> DataFrame:
-    """One row per article and ticker entry of ``article_winners`` rows, scores parsed."""
+def explode_mentions(winners: DataFrame, *carried: str) -> DataFrame:
+    """One row per article and ticker entry of ``article_winners`` rows, scores parsed, with columns ``carried`` along."""
     exploded = winners.select(
-        "news_id", "news_day_key", F.posexplode("ticker_sentiment").alias("position", "m")
+        "news_id", "news_day_key", *carried, F.posexplode("ticker_sentiment").alias("position", "m")
     ).where(F.col("m").isNotNull())
     return exploded.select(
         "news_id",
@@ -295,6 +295,7 @@ def explode_mentions(winners: DataFrame) -> DataFrame:
         C.parse_number("m.relevance_score").alias("relevance_score"),
         C.parse_number("m.ticker_sentiment_score").alias("sentiment_score"),
         F.col("m.ticker_sentiment_label").alias("sentiment_label"),
+        *carried,
     )
 
 

@@ -235,6 +235,12 @@ def news_slot_coverage(spark: SparkSession, root: str) -> DataFrame:
     return Q.news_slot_coverage(Warehouse(spark, root).staged_news)
 
 
+def reconcile_loads(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every delivered bar, article and mention, per feed and delivery day."""
+    w = Warehouse(spark, root)
+    return Q.reconcile_loads(w.raw("daily_bars"), w.staged_bars, w.raw("news_articles"), w.article_winners, w.company_versions)
+
+
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """How late bar and news rows arrive per delivery day."""
     w = Warehouse(spark, root)
