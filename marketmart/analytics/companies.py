@@ -86,45 +86,58 @@ def sector_performance(monthly_ohlc: DataFrame, dim_companies: DataFrame) -> Dat
     return grouped.select("month_start", "sector", "industry", "level", "companies", "mean_return", "total_volume")
 
 
-def priced_positions(holdings: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
-    """One row per position and trading day on which it is held and priced, with the ticker's last ``close``.
+def carried_closes(tickers: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
+    """One row per ticker of ``tickers`` and trading day from its first bar on, with its last ``close``.
 
-    Positions are expanded to the trading days they are held (their own date
-    range, no range join), and each needed (ticker, day) is priced once by carrying
-    the ticker's last close forward inside its own series.
+    ``day_before`` is the trading day before and ``close_before`` the last close on it, NULL if there is none.
     """
-    positions = holdings.dropDuplicates().where(F.col("shares").isNotNull())
-    days = staged_bars.select("day_key").distinct()
-    # The first and last trading day bound positions opened before the span
-    # or still open (two scalars).
-    first_key, last_key = days.agg(F.min("day_key"), F.max("day_key")).first()
-    if first_key is None:
-        first_key = last_key = 19700101
-    first, last = C.key_to_date(F.lit(first_key)), C.key_to_date(F.lit(last_key))
-    start = F.greatest(F.col("opened_on"), first)
-    end = F.least(F.date_sub(F.coalesce("closed_on", F.date_add(last, 1)), 1), last)
-    held = positions.where(start <= end).select(
-        *positions.columns, F.explode(F.sequence(start, end)).alias("_d")
-    )
-    held = held.withColumn("day_key", C.date_to_key("_d")).drop("_d").join(days, "day_key", "left_semi")
-    needed = held.select("ticker", "day_key").distinct()
+    # One row per trading day: the table is bounded by the calendar.
+    days = F.broadcast(staged_bars.select("day_key").distinct())
     bars = staged_bars.where(F.col("close_price") < max_close).select("ticker", "day_key", "close_price")
-    stacked = needed.select("ticker", "day_key", F.lit(1).alias("_kind"), F.lit(None).cast("double").alias("close_price")).unionByName(
-        bars.select("ticker", "day_key", F.lit(0).alias("_kind"), "close_price")
+    series = Window.partitionBy("ticker").orderBy("day_key")
+    return (
+        tickers.select("ticker").distinct().crossJoin(days)
+        .join(bars, ["ticker", "day_key"], "left")
+        .withColumn("close", F.last("close_price", ignorenulls=True).over(series.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("day_before", F.lag("day_key").over(series))
+        .withColumn("close_before", F.lag("close").over(series))
+        .where(F.col("close").isNotNull())
+        .drop("close_price")
     )
-    upto = Window.partitionBy("ticker").orderBy("day_key", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    priced = (
-        stacked.withColumn("close", F.last("close_price", ignorenulls=True).over(upto))
-        .where((F.col("_kind") == 1) & F.col("close").isNotNull())
-        .select("ticker", "day_key", "close")
+
+
+def open_positions(holdings: DataFrame) -> DataFrame:
+    """Each position once, with its days as day keys: held from ``_from`` up to, not including, ``_to`` (NULL: still held)."""
+    return (
+        holdings.dropDuplicates()
+        .where(F.col("shares").isNotNull())
+        .select(
+            "portfolio_id",
+            "ticker",
+            "shares",
+            F.coalesce(C.date_to_key("opened_on"), F.lit(0)).alias("_from"),
+            C.date_to_key("closed_on").alias("_to"),
+        )
     )
-    return held.join(priced, ["ticker", "day_key"])
+
+
+def priced_positions(positions: DataFrame, closes: DataFrame) -> DataFrame:
+    """One row per position and trading day on which it is held and priced, with the columns of ``closes``.
+
+    Positions meet their ticker's days in the join itself.  Expanded to days beforehand they would be many times
+    as large as the planner takes them for, and be broadcast.
+    """
+    # By day as well as ticker, so that the days of a ticker that many portfolios hold are dealt over tasks.
+    dealt = closes.repartition("ticker", "day_key")
+    held = (F.col("day_key") >= F.col("_from")) & (F.col("_to").isNull() | (F.col("day_key") < F.col("_to")))
+    return dealt.join(positions.withColumnRenamed("ticker", "_ticker"), (F.col("ticker") == F.col("_ticker")) & held).drop("_ticker")
 
 
 def portfolio_performance(holdings: DataFrame, staged_bars: DataFrame, max_close: float = 1e8) -> DataFrame:
     """Daily value, return and drawdown per portfolio, each holding priced at its last close."""
+    positions = open_positions(holdings)
     values = (
-        priced_positions(holdings, staged_bars, max_close)
+        priced_positions(positions, carried_closes(positions, staged_bars, max_close))
         .groupBy("portfolio_id", "day_key")
         .agg(F.sum(F.col("shares") * F.col("close")).alias("value"))
     )
@@ -147,41 +160,37 @@ def portfolio_attribution(holdings: DataFrame, staged_bars: DataFrame, versions:
     before, if the position was held on both.  A contribution is the gain's share of the portfolio's mean
     value in the month, so a month's contributions add up to the portfolio's return on it.
     """
-    position = Window.partitionBy(*holdings.columns).orderBy("day_key")
-    change = F.coalesce(F.col("close") - F.lag("close").over(position), F.lit(0.0))
-    held = (
-        priced_positions(holdings, staged_bars)
-        .withColumn("gain", F.col("shares") * change)
-        .groupBy("portfolio_id", "ticker", "day_key")
-        .agg(F.sum(F.col("shares") * F.col("close")).alias("value"), F.sum("gain").alias("gain"))
-    )
-    sectors = lookup_as_of(held.select("ticker", "day_key").distinct(), versions, unique=True).select(
+    positions = open_positions(holdings)
+    closes = carried_closes(positions, staged_bars)
+    sectors = lookup_as_of(closes.select("ticker", "day_key"), versions, unique=True).select(
         "ticker", "day_key", F.col("company_sic_sector").alias("sector")
     )
-    ends = staged_bars.select("day_key").distinct().groupBy(C.month_start(C.key_to_date(F.col("day_key"))).alias("month_start")).agg(F.max("day_key").alias("_end"))
-    daily = (
-        held.join(sectors, ["ticker", "day_key"], "left")
-        .withColumn("month_start", C.month_start(C.key_to_date(F.col("day_key"))))
-        .join(ends, "month_start")
-        .withColumn("_end_value", F.when(F.col("day_key") == F.col("_end"), F.col("value")).otherwise(0.0))
-    )
-    month = ["portfolio_id", "month_start"]
-    whole = daily.groupBy(*month).agg(
-        F.sum("_end_value").alias("_whole"), (F.sum("value") / F.count_distinct("day_key")).alias("_mean")
-    )
-    return (
-        daily.groupBy(*month, "sector")
-        .agg(F.sum("_end_value").alias("end_value"), F.sum("gain").alias("gain"))
-        .join(whole, month)
-        .select(
-            *month,
-            "sector",
-            "end_value",
-            C.safe_ratio(F.col("end_value"), F.col("_whole")).alias("weight"),
-            "gain",
-            C.safe_ratio(F.col("gain"), F.col("_mean")).alias("contribution"),
+    month_start = C.month_start(C.key_to_date(F.col("day_key"))).alias("month_start")
+    ends = staged_bars.select("day_key").distinct().groupBy(month_start).agg(F.max("day_key").alias("_end"))
+    closes = closes.join(sectors, ["ticker", "day_key"], "left").withColumn("month_start", month_start).join(F.broadcast(ends), "month_start")
+    value = F.col("shares") * F.col("close")
+    held_before = F.col("day_before") >= F.col("_from")
+    parts = (
+        priced_positions(positions, closes)
+        .groupBy("portfolio_id", "month_start", "sector")
+        .agg(
+            F.sum(F.when(F.col("day_key") == F.col("_end"), value).otherwise(0.0)).alias("end_value"),
+            F.sum(F.when(held_before & F.col("close_before").isNotNull(), F.col("shares") * (F.col("close") - F.col("close_before"))).otherwise(0.0)).alias("gain"),
+            F.sum(value).alias("_value"),
+            F.bit_or(F.expr("shiftleft(1L, day_key % 100)")).alias("_days"),  # one bit for each day of the month
         )
     )
+    month = Window.partitionBy("portfolio_id", "month_start")
+    mean = F.sum("_value").over(month) / F.bit_count(F.bit_or("_days").over(month))
+    return parts.select(
+        "portfolio_id",
+        "month_start",
+        "sector",
+        "end_value",
+        C.safe_ratio(F.col("end_value"), F.sum("end_value").over(month)).alias("weight"),
+        "gain",
+        C.safe_ratio(F.col("gain"), mean).alias("contribution"),
+    )
 
 
 # --------------------------------------------------------------------------- peer correlation

@@ -492,3 +492,21 @@ def test_label_model_predicts_articles_with_an_unknown_label(spark):
     )
     found = models.sentiment_label_model(staged).collect()
     assert [(r["news_id"], r["predicted_label"]) for r in found] == [("new", "Bullish")]
+
+
+def _broadcast_explodes(df) -> int:
+    """How many expansions of a date range into days the plan broadcasts."""
+    depth, found = None, 0
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at <= depth:
+            depth = None
+        if "BroadcastExchange" in line and depth is None:
+            depth = at
+        found += depth is not None and "Generate explode(sequence" in line
+    return found
+
+
+def test_portfolios_never_broadcast_positions_expanded_to_days(spark, smallest):
+    for job in (jobs.portfolio_attribution,):
+        assert _broadcast_explodes(job(spark, smallest)) == 0
