@@ -508,5 +508,5 @@ def _broadcast_explodes(df) -> int:
 
 
 def test_portfolios_never_broadcast_positions_expanded_to_days(spark, smallest):
-    for job in (jobs.portfolio_attribution,):
+    for job in (jobs.portfolio_performance, jobs.portfolio_attribution):
         assert _broadcast_explodes(job(spark, smallest)) == 0
