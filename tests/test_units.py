@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from marketmart.analytics import companies, models
 from marketmart.functions import columns as C
+from marketmart.operators import common
 from marketmart.operators import dimensions as D
 from marketmart.operators import facts as FX
 from marketmart.operators import quality as Q
@@ -510,3 +511,27 @@ def _broadcast_explodes(df) -> int:
 def test_portfolios_never_broadcast_positions_expanded_to_days(spark, smallest):
     for job in (jobs.portfolio_performance, jobs.portfolio_attribution):
         assert _broadcast_explodes(job(spark, smallest)) == 0
+
+
+def test_only_repeated_keys_are_sorted_and_shuffled(spark, monkeypatch):
+    """Made-up rows: every third key twice.  A tiny bit table marks other keys by chance, too; the result stays exact."""
+    rows = [(f"k{i}", version) for i in range(300) for version in ((2, 1) if i % 3 == 0 else (5,))]
+    df = spark.createDataFrame(rows, "key string, version int")
+    expected = sorted((f"k{i}", 1 if i % 3 == 0 else 5) for i in range(300))
+    for bits in (common.REPEAT_BITS, 64, 128):
+        monkeypatch.setattr(common, "REPEAT_BITS", bits)
+        first = common.keep_first_of_rare_repeats(df, "key", [F.col("version").asc()])
+        assert sorted(map(tuple, first.collect())) == expected
+
+
+def test_articles_that_arrive_once_are_not_shuffled(spark, smallest):
+    """One of the two ways that articles take to the winners has no exchange of their text."""
+    winners = S.article_winners(spark.read.parquet(f"{smallest}/news_articles.parquet"))
+    once = winners._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "summary" in once and "row_number" not in once
+
+
+def test_models_read_features_that_are_stored_once(spark, smallest):
+    for job in (jobs.next_day_direction_model,):
+        plan = job(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
+        assert "row_number" not in plan
