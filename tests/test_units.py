@@ -532,6 +532,6 @@ def test_articles_that_arrive_once_are_not_shuffled(spark, smallest):
 
 
 def test_models_read_features_that_are_stored_once(spark, smallest):
-    for job in (jobs.next_day_direction_model,):
+    for job in (jobs.next_day_direction_model, jobs.topic_clusters):
         plan = job(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
         assert "row_number" not in plan
