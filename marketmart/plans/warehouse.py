@@ -57,6 +57,7 @@ from marketmart.operators import staging as S
 from marketmart.operators.common import distinct_keys, restrict_to_keys, split_matched
 from marketmart.operators.keys import assign_keys
 from marketmart.plans.inputs import DEFAULT_CALENDAR_START
+from marketmart.session import stored
 from marketmart.tables import read_table
 
 WAREHOUSE_TABLES = [
@@ -524,7 +525,7 @@ def load_news(store: WarehouseStore, news: DataFrame, facts: Collection[str] = (
     new_batches = _dates(news, "batch_date") - before
     winners, articles = None, {}
     if new_batches:
-        winners = S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(new_batches)))).checkpoint()
+        winners = stored(S.article_winners(news.where(F.col("batch_date").isin(*_as_dates(new_batches)))), "article_winners")
         inserted, rejected = _insert_news(store, winners, new_batches)
         # Topics of articles the dimension refused (no publish day) are quarantined as orphans.
         articles = {
