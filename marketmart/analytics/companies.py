@@ -93,7 +93,8 @@ def carried_closes(tickers: DataFrame, staged_bars: DataFrame, max_close: float
     """
     # One row per trading day: the table is bounded by the calendar.
     days = F.broadcast(staged_bars.select("day_key").distinct())
-    bars = staged_bars.where(F.col("close_price") < max_close).select("ticker", "day_key", "close_price")
+    # Bars are many but compress well, so the planner may take them for small enough to broadcast.
+    bars = staged_bars.where(F.col("close_price") < max_close).select("ticker", "day_key", "close_price").hint("merge")
     series = Window.partitionBy("ticker").orderBy("day_key")
     return (
         tickers.select("ticker").distinct().crossJoin(days)

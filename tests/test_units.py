@@ -535,3 +535,11 @@ def test_models_read_features_that_are_stored_once(spark, smallest):
     for job in (jobs.next_day_direction_model, jobs.topic_clusters):
         plan = job(spark, smallest)._jdf.queryExecution().optimizedPlan().toString()
         assert "row_number" not in plan
+
+
+def test_portfolios_never_broadcast_bars(spark, smallest):
+    """However small the files are, closes meet the trading days by a shuffle; only the days themselves are broadcast."""
+    for job in (jobs.portfolio_performance, jobs.portfolio_attribution):
+        plan = job(spark, smallest)._jdf.queryExecution().executedPlan().toString()
+        closes = [line for line in plan.splitlines() if "Join [ticker" in line and "day_key" in line and "LeftOuter" in line]
+        assert closes and all("SortMergeJoin" in line for line in closes)
