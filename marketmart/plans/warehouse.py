@@ -46,7 +46,7 @@ import uuid
 import warnings
 from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,6 +123,7 @@ class WarehouseStore:
         self.root = root.rstrip("/")
         self._latest = None
         self._noted = False
+        self._closed = []
         self._touched = {}
 
     @property
@@ -248,13 +249,21 @@ class WarehouseStore:
         self._records()[table] = dict(zip(TABLE_STATE.names, (table, version, sorted(batches), list(loads), list(restated), companies)))
         self._noted = True
 
-    def commit(self) -> None:
-        """Publish all noted states with one record."""
+    def close_load(self) -> None:
+        """End a load: what is noted from now on belongs to the next one.  ``commit`` publishes both."""
         if self._noted:
-            row = ([tuple(state.values()) for state in self._records().values()], dt.datetime.now())
-            self.spark.createDataFrame([row], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            self._closed.append([tuple(state.values()) for state in self._records().values()])
             self._noted = False
 
+    def commit(self) -> None:
+        """Publish all noted states, with one record for each load."""
+        self.close_load()
+        if self._closed:
+            now = dt.datetime.now()
+            rows = [(states, now + dt.timedelta(microseconds=k)) for k, states in enumerate(self._closed)]
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+            self._closed = []
+
 
 def new_version() -> str:
     return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S") + "-" + uuid.uuid4().hex[:8]
@@ -439,18 +448,22 @@ def _follow_companies(store: WarehouseStore, table: str, facts: Callable[[DataFr
     store.record(table, record["version"], record["batches"], record["loads"], record["restated"], companies)
 
 
-def _replace_differing(store: WarehouseStore, table: str, fresh: DataFrame, stored: DataFrame, batches: Collection[str]) -> None:
-    """Write the company months in which ``fresh`` facts differ from the ``stored`` ones, and note which they are."""
-    record = store.latest(table)
-    columns = [*TABLE_COLUMNS[table], *STORED_KEYS[table], *([FLAGS[table]] if table in FLAGS else [])]
-    fresh, month = fresh.select(columns).checkpoint(), F.expr("day_key DIV 100").cast("int")
+def _stored_columns(table: str) -> list[str]:
+    return [*TABLE_COLUMNS[table], *STORED_KEYS[table], *([FLAGS[table]] if table in FLAGS else [])]
+
 
-    def summed(rows: DataFrame, name: str) -> DataFrame:
-        # Equal sets of rows have equal sums of digests.
-        digests = F.struct(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)")))
-        return rows.groupBy(F.col("company_id").alias("restated_company"), month.alias("restated_month")).agg(digests.alias(name))
+def _month_digests(facts: DataFrame, table: str, name: str, *by: str) -> DataFrame:
+    """A digest of the facts of each company month (and ``by``); equal sets of rows have equal sums of digests."""
+    digests = F.struct(F.count("*"), F.sum(F.xxhash64(*_stored_columns(table)).cast("decimal(38,0)")))
+    month = F.expr("day_key DIV 100").cast("int")
+    return facts.groupBy(*by, F.col("company_id").alias("restated_company"), month.alias("restated_month")).agg(digests.alias(name))
 
-    both = summed(fresh, "fresh").join(summed(stored, "stored"), ["restated_company", "restated_month"], "full")
+
+def _replace_differing(store: WarehouseStore, table: str, fresh: DataFrame, stored: DataFrame, batches: Collection[str]) -> None:
+    """Write the company months in which ``fresh`` facts differ from the ``stored`` ones, and note which they are."""
+    record, month = store.latest(table), F.expr("day_key DIV 100").cast("int")
+    fresh = fresh.select(_stored_columns(table)).checkpoint()
+    both = _month_digests(fresh, table, "fresh").join(_month_digests(stored, table, "stored"), ["restated_company", "restated_month"], "full")
     load = store.next_load(table, batches)
     path = f"{store.restated_path(table, record['version'])}/restated_by={load}"
     as_of = F.lit(max(store.loaded("dim_companies"))).cast("date").alias("snapshot_date")
@@ -473,7 +486,9 @@ def restated_facts(store: WarehouseStore, table: str, key: str) -> DataFrame:
     unit = ["restated_company", "restated_month"]
     # Before a correction, a company month had what was written since the correction before it.
     since = F.coalesce(F.lag("restated_by").over(Window.partitionBy(*unit).orderBy("restated_by")), F.lit(""))
-    restated = store.spark.read.parquet(store.restated_path(table, record["version"])).where(F.col("restated_by").isin(record["restated"]))
+    schema = "restated_company string, restated_month int, snapshot_date date, restated_by string"
+    restated = store.spark.read.schema(schema).parquet(store.restated_path(table, record["version"]))
+    restated = restated.where(F.col("restated_by").isin(record["restated"]))
     restated = restated.withColumn("since", since)
     rows = store.version_rows(table).where(F.col("load").isin(record["loads"])).where(f"NOT {FLAGS[table]}" if table in FLAGS else "true")
     rows = rows.select(*dict.fromkeys(["company_id", "day_key", key, "load"]), F.xxhash64(*TABLE_COLUMNS[table]).alias("digest"))
@@ -492,25 +507,113 @@ def restated_facts(store: WarehouseStore, table: str, key: str) -> DataFrame:
 
 
 def restate_company_facts(spark: SparkSession, raw: dict[str, DataFrame], warehouse_root: str) -> DataFrame:
-    """Load all bars and articles with the first company month, then apply the later months one by one.
+    """Load all bars and articles with the first company month, then apply the later months in order.
 
     Each month is one load: it corrects the facts it affects and is published with them.  Returns ``restated_facts``.
     """
     store = WarehouseStore(spark, warehouse_root)
     staged = S.stage_companies(raw["company_listings"], raw["market_status"]).checkpoint()
     months = sorted(_dates(staged, "snapshot_date"))
-    for k, day in enumerate(months, 1):
-        store_companies(store, staged.where(F.col("snapshot_date") <= F.lit(day).cast("date")), set(months[:k]))
-        if k == 1:
-            load_news(store, raw["news_articles"], ["fact_company_sentiment"])
-            load_prices(store, raw["daily_bars"])
-        else:
-            correct_sentiment(store)
-            correct_prices(store, raw["daily_bars"])
-        store.commit()
+    store_companies(store, staged.where(F.col("snapshot_date") == F.lit(months[0]).cast("date")), {months[0]})
+    load_news(store, raw["news_articles"], ["fact_company_sentiment"])
+    load_prices(store, raw["daily_bars"])
+    store.close_load()
+    apply_months(store, staged, months, raw["daily_bars"])
+    store.commit()
     return restated_facts(store, "fact_stock_price", "day_key").unionByName(restated_facts(store, "fact_company_sentiment", "news_id"))
 
 
+def apply_months(store: WarehouseStore, staged: DataFrame, months: list[str], bars: DataFrame) -> None:
+    """Apply all company months after the first, which is loaded, as one load each.
+
+    The months do not wait for each other.  A version that starts in a month is the same in all later
+    ones, but for its end, so the final history tells how it stood after each month.  Facts are
+    built for every month in which a company's tickers may have changed their meaning, all in the same jobs.
+    """
+    spark, first = store.spark, F.lit(months[0]).cast("date")
+    versions = {day: new_version() for day in months[1:]}
+    steps = spark.createDataFrame([(day, versions.get(day)) for day in months], "as_of string, v string")
+    steps = F.broadcast(steps.withColumn("as_of", F.col("as_of").cast("date")))
+    final = stored(_with_lasting_keys(store, D.company_versions(staged).checkpoint()), "company_history")
+    starts, ends = F.to_date("effective_date"), F.to_date("end_date")
+    history = final.join(steps, starts <= F.col("as_of")).withColumn("end_date", F.when(ends <= F.col("as_of"), F.col("end_date")))
+    history = history.withColumn("is_current", F.col("end_date").isNull())
+    rejected = D.quarantine_companies(staged)[1].join(steps, F.col("snapshot_date") <= F.col("as_of"))
+    for rows, folder in ((history, "dim_companies"), (rejected, "_quarantine/dim_companies")):
+        rows.where("v IS NOT NULL").drop("as_of").repartition("v").write.mode("append").partitionBy("v").parquet(f"{store.root}/{folder}")
+
+    # A ticker can change its meaning in the months in which a version holding it starts or ends.
+    held = distinct_keys(final, ["company_ticker", "company_id"])
+    turns = final.select("company_ticker", F.explode(F.array(starts, ends)).alias("as_of")).where(F.col("as_of") > first)
+    touched = distinct_keys(held.join(turns, "company_ticker"), ["company_id", "as_of"])
+    touched = stored(touched.union(touched.select("company_id", first)).distinct(), "touched_companies")
+    tickers = distinct_keys(held.join(touched, "company_id").withColumnRenamed("company_ticker", "ticker"), ["ticker", "as_of"])
+
+    # Companies and tickers of different months must not meet, so their names start with the month.
+    def dated(name: str) -> Column:
+        return F.concat(F.col("as_of").cast("string"), F.col(name))
+
+    companies = history.withColumns({name: dated(name) for name in ("company_id", "company_ticker")})
+
+    def in_each_month(rows: DataFrame) -> DataFrame:
+        return rows.join(tickers, "ticker").withColumn("ticker", dated("ticker")).drop("as_of")
+
+    facts = {
+        "fact_company_sentiment": FX.build_fact_company_sentiment_with_rejects(in_each_month(store.held_rows("mentions")), None, companies)[0],
+        "fact_stock_price": _price_facts(in_each_month(S.stage_bars(restrict_to_keys(bars, tickers, ["ticker"]))), companies),
+    }
+    corrections = {table: _corrections(table, rows, touched) for table, rows in facts.items()}
+    changed = {table: _dates(differing, "snapshot_date") for table, (_, differing) in corrections.items()}
+    names = {table: [] for table in facts}
+    for k, day in enumerate(months[1:], 2):
+        store.record("dim_companies", versions[day], months[:k])
+        for table in facts:
+            record, load = store.latest(table), []
+            if day in changed[table]:
+                load = [store.next_load(table, record["batches"])]
+                names[table].append((day, *load))
+            loads, restated = [*record["loads"], *load], [*record["restated"], *load]
+            store.record(table, record["version"], record["batches"], loads, restated, versions[day])
+        store.close_load()
+    for table, (fresh, differing) in corrections.items():
+        _write_corrections(store, table, fresh, differing, names[table])
+
+
+def _corrections(table: str, facts: DataFrame, touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The facts of ``touched`` companies after each month, and the company months that differ from the state before.
+
+    The ids of companies in ``facts`` start with the month.
+    """
+    undated = {"as_of": F.substring("company_id", 1, 10).cast("date"), "company_id": F.expr("substring(company_id, 11)")}
+    fresh = facts.select(_stored_columns(table)).withColumns(undated)
+    fresh = stored(restrict_to_keys(fresh, touched, ["company_id", "as_of"]), "facts_by_month")
+    digests = _month_digests(fresh, table, "digest", "as_of")
+    # A company month may also be without facts after some months.
+    states = distinct_keys(digests, ["restated_company", "restated_month"]).join(
+        touched.withColumnRenamed("company_id", "restated_company"), "restated_company"
+    )
+    states = states.join(digests, ["restated_company", "restated_month", "as_of"], "left")
+    w = Window.partitionBy("restated_company", "restated_month").orderBy("as_of")
+    states = states.withColumn("before", F.lag("digest").over(w)).withColumn("first", F.row_number().over(w) == 1)
+    differing = states.where("NOT first AND NOT digest <=> before")
+    return fresh, stored(differing.select("restated_company", "restated_month", F.col("as_of").alias("snapshot_date")), "differing")
+
+
+def _write_corrections(store: WarehouseStore, table: str, fresh: DataFrame, differing: DataFrame, names: list[tuple[str, str]]) -> None:
+    """Write the ``differing`` company months, each to the load that ``names`` gives for its month."""
+    loads = store.spark.createDataFrame(names, "day string, load string").select(F.col("day").cast("date").alias("snapshot_date"), "load")
+    differing, version = differing.join(F.broadcast(loads), "snapshot_date"), store.latest(table)["version"]
+    units = differing.withColumnRenamed("load", "restated_by").repartition("restated_by")
+    units.write.mode("append").partitionBy("restated_by").parquet(store.restated_path(table, version))
+    same_unit = (
+        (F.col("company_id") == F.col("restated_company"))
+        & (F.expr("day_key DIV 100") == F.col("restated_month"))
+        & (F.col("as_of") == F.col("snapshot_date"))
+    )
+    rows = _year(fresh.join(differing, same_unit).select(*_stored_columns(table), "load"))
+    rows.hint("rebalance", "load", "year").write.mode("append").partitionBy("load", "year").parquet(store.path(table, version))
+
+
 # --------------------------------------------------------------------------- news
 
 
@@ -551,7 +654,8 @@ def correct_sentiment(store: WarehouseStore) -> None:
     """Bring the sentiment facts up to the company history, from the stored mentions."""
 
     def facts(tickers: DataFrame) -> DataFrame:
-        return _sentiment(store, restrict_to_keys(store.held_rows("mentions"), tickers, ["ticker"]))[0]
+        mentions = restrict_to_keys(store.held_rows("mentions"), tickers, ["ticker"])
+        return FX.build_fact_company_sentiment_with_rejects(mentions, None, store.read("dim_companies"))[0]
 
     _follow_companies(store, "fact_company_sentiment", facts)
 
@@ -581,15 +685,11 @@ def _append(store: WarehouseStore, table: str, record: dict | None, batches: set
     return version, load
 
 
-def _sentiment(store: WarehouseStore, mentions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return FX.build_fact_company_sentiment_with_rejects(mentions, None, store.read("dim_companies"))
-
-
 def _write_sentiment(store: WarehouseStore, record: dict | None, articles: DataFrame, dim_news: DataFrame, batches: set[str]) -> None:
     version, load = _append(store, "mentions", store.latest("mentions") if record else None, batches)
     folder = f"{store.path('mentions', version)}/load={load}"
     _write(FX.lookup_news(S.explode_mentions(articles), dim_news), folder)
-    facts, rejects = _sentiment(store, store.spark.read.parquet(folder))
+    facts, rejects = FX.build_fact_company_sentiment_with_rejects(store.spark.read.parquet(folder), None, store.read("dim_companies"))
     version, load = _append(store, "fact_company_sentiment", record, batches, store.current_version("dim_companies"))
     _write_facts(facts, store, "fact_company_sentiment", version, load)
     _write(rejects, f"{store.quarantine_path('fact_company_sentiment', version)}/load={load}")
@@ -614,15 +714,19 @@ def month_range_ms(months: list[str]) -> tuple[int, int]:
     return int((first - epoch).total_seconds() * 1000), int((after - epoch).total_seconds() * 1000)
 
 
-def _price_facts(store: WarehouseStore, bars: DataFrame) -> DataFrame:
+def _price_facts(staged_bars: DataFrame, companies: DataFrame) -> DataFrame:
     """Price facts and, flagged ``quarantined``, those set aside, so that a company month holds both."""
-    conformed = FX.conform_bars(FX.lookup_as_of(S.stage_bars(bars), store.read("dim_companies"), unique=True))
+    conformed = FX.conform_bars(FX.lookup_as_of(staged_bars, companies, unique=True))
     return conformed.select(*FX.FACT_STOCK_PRICE_COLUMNS, "company_key", (~F.col("_fits")).alias("quarantined"))
 
 
 def correct_prices(store: WarehouseStore, bars: DataFrame) -> None:
     """Bring the price facts up to the company history."""
-    _follow_companies(store, "fact_stock_price", lambda tickers: _price_facts(store, restrict_to_keys(bars, tickers, ["ticker"])))
+
+    def facts(tickers: DataFrame) -> DataFrame:
+        return _price_facts(S.stage_bars(restrict_to_keys(bars, tickers, ["ticker"])), store.read("dim_companies"))
+
+    _follow_companies(store, "fact_stock_price", facts)
 
 
 def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
@@ -633,7 +737,7 @@ def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
     new_batches = batches - store.loaded(table)
     if record is None:
         version, load = _append(store, table, None, batches, store.current_version("dim_companies"))
-        _write_facts(_price_facts(store, bars), store, table, version, load)
+        _write_facts(_price_facts(S.stage_bars(bars), store.read("dim_companies")), store, table, version, load)
     elif new_batches:
         fresh = bars.where(F.col("batch_date").isin(*_as_dates(new_batches)))
         month = F.date_format(C.epoch_day("t"), "yyyy-MM")
@@ -643,7 +747,7 @@ def load_prices(store: WarehouseStore, bars: DataFrame) -> None:
             # The range on t reaches the Parquet scan; the month test is exact.
             scope = bars.where((F.col("t") >= low) & (F.col("t") < high)).where(month.isin(*months))
             stored = store.held_rows(table).where(F.expr("day_key DIV 100").isin([int(m.replace("-", "")) for m in months]))
-            _replace_differing(store, table, _price_facts(store, scope), stored, new_batches)
+            _replace_differing(store, table, _price_facts(S.stage_bars(scope), store.read("dim_companies")), stored, new_batches)
         record = store.latest(table)
         store.record(table, record["version"], batches, record["loads"], record["restated"], record["companies"])
 

@@ -206,6 +206,23 @@ def test_company_months_are_corrected_as_snapshots_arrive(spark, smallest):
         assert units <= {(company, int(f"{month:%Y%m}")) for _, name, company, month in found if name == table}
 
 
+def test_company_months_are_applied_together(spark, smallest):
+    """The number of Spark jobs does not grow with the months, each month is a load, and loading them again changes nothing."""
+    raw, root = _raw(spark, smallest), tempfile.mkdtemp(prefix="wh-months-")
+    months = S.stage_companies(raw["company_listings"], raw["market_status"]).select("snapshot_date").distinct().count()
+    assert months > 20
+    spark.sparkContext.setJobGroup(root, "restate")
+    warehouse.restate_company_facts(spark, raw, root)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(root))
+    spark.sparkContext.setJobGroup("after", "")
+    assert 0 < jobs < 12 * months
+    store = WarehouseStore(spark, root)
+    assert store.log().count() == months
+    loads = store.loads("fact_stock_price")
+    assert _rows(warehouse.load_table(spark, raw, root, "fact_stock_price")) == _rows(store.read("fact_stock_price"))
+    assert WarehouseStore(spark, root).loads("fact_stock_price") == loads
+
+
 def test_company_keys_last(spark, smallest):
     """A second snapshot of a month undoes versions of the first; no key changes its version or is given again."""
     raw = _raw(spark, smallest)
